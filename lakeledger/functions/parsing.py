@@ -44,45 +44,31 @@ def parse_amount(text: Column) -> Column:
     """Parse an amount with the feed's number grammar; NULL when the text is not a number.
 
     Values are the nearest double: '-0' gives -0.0, underflow 0.0, overflow infinity.
-    Non-ASCII digits or spaces make the text not a number.
+    Non-ASCII digits or spaces make the text not a number. Once the grammar guard has
+    passed, Spark's own cast handles the surrounding ASCII whitespace and the inf/nan
+    spellings; only digit-group underscores and a sign in front of nan are removed first.
+    The text is referenced twice, so the expression stays small wherever the optimizer
+    inlines it.
     """
-    trimmed = F.regexp_replace(text, r"^" + _WS + r"+|" + _WS + r"+$", "")
-    lowered = F.lower(trimmed)
-    unsigned = F.regexp_replace(lowered, r"^[+-]", "")
-    negative = F.startswith(lowered, F.lit("-"))
-    special = (
-        F.when(unsigned == "nan", F.lit(float("nan")))
-        .when(unsigned.isin("inf", "infinity") & negative, F.lit(float("-inf")))
-        .when(unsigned.isin("inf", "infinity"), F.lit(float("inf")))
-    )
-    numeric = F.regexp_replace(trimmed, "_", "").try_cast("double")
-    return F.when(
-        text.rlike(AMOUNT_PATTERN),
-        F.coalesce(special, numeric),
-    )
+    cleaned = F.regexp_replace(text, r"_|[+-](?=[nN][aA][nN])", "")
+    return F.when(text.rlike(AMOUNT_PATTERN), cleaned.try_cast("double"))
+
+
+# Pads every one-digit date or time field with a leading zero.
+_PAD_FIELD = r"(?<=[-Tt:])(\d)(?=[-Tt:Zz])"
+# The padded layout, rewritten to 'yyyy-MM-dd HH:mm:ss'; any other text becomes ' ' (not a time).
+_CANONICAL = r"^(?!0000)(\d{4}-\d\d-\d\d)[Tt](\d\d:\d\d:\d\d)[Zz]\z|^[\s\S]*\z"
 
 
 def parse_utc_timestamp(text: Column) -> Column:
-    """Parse a status date as a zoneless UTC time; NULL for any other layout or an impossible date."""
-    parts = [F.regexp_extract(text, DATE_PATTERN, i) for i in range(1, 7)]
-    year, month, day, hour, minute, second = parts
-    canonical = F.concat(
-        year,
-        F.lit("-"),
-        F.lpad(month, 2, "0"),
-        F.lit("-"),
-        F.lpad(day, 2, "0"),
-        F.lit(" "),
-        F.lpad(hour, 2, "0"),
-        F.lit(":"),
-        F.lpad(minute, 2, "0"),
-        F.lit(":"),
-        F.lpad(second, 2, "0"),
-    )
-    return F.when(
-        text.rlike(DATE_PATTERN) & ~F.startswith(text, F.lit("0000")),
-        canonical.try_cast("timestamp_ntz"),
-    )
+    """Parse a status date as a zoneless UTC time; NULL for any other layout or an impossible date.
+
+    One-digit fields are zero-padded, the accepted layout is rewritten to the canonical
+    form, and the cast rejects impossible calendar dates and times. The text is referenced
+    once.
+    """
+    padded = F.regexp_replace(text, _PAD_FIELD, "0$1")
+    return F.regexp_replace(padded, _CANONICAL, "$1 $2").try_cast("timestamp_ntz")
 
 
 def drop_date(file_name: Column, prefix: str) -> Column:

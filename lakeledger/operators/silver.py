@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger import schemas as S
+from lakeledger.functions.parsing import parse_utc_timestamp
 from lakeledger.operators import validation as V
 
 
@@ -184,7 +185,7 @@ def line_accounting(sales_feed: DataFrame, status_feed: DataFrame) -> DataFrame:
     )
 
     status_checked = V.validate_status_lines(V.feed_lines(status_feed)).withColumn(
-        "_date", V.parse_utc_timestamp(F.col("status_date_text"))
+        "_date", parse_utc_timestamp(F.col("status_date_text"))
     )
     status_simple = status_checked.groupBy("file_name").agg(
         F.count_if(F.col("outcome") == "rejected").alias("rejected"),

@@ -40,23 +40,22 @@ def _sales_reason(fields: Column, amount: Column) -> Column:
     )
 
 
+def _classified_sales(lines: DataFrame) -> DataFrame:
+    fields = split_fields("line")
+    checked = lines.select("file_name", "line_no", "line", fields.alias("_f")).withColumn(
+        "_amount", parse_amount(field(F.col("_f"), 3))
+    )
+    return checked.withColumn("reason", _sales_reason(F.col("_f"), F.col("_amount")))
+
+
 def validate_sales_lines(lines: DataFrame) -> DataFrame:
     """Classify sales lines (header already dropped).
 
     Returns ``file_name, line_no, line, reason, transaction_id, store_id, amount, currency``;
     ``reason`` is NULL for a valid line, and the four parsed fields are NULL otherwise.
     """
-    fields = split_fields("line")
-    checked = lines.select(
-        "file_name",
-        "line_no",
-        "line",
-        fields.alias("_f"),
-    ).withColumn("_amount", parse_amount(field(F.col("_f"), 3)))
-    reason = _sales_reason(F.col("_f"), F.col("_amount"))
-    checked = checked.withColumn("reason", reason)
     valid = F.col("reason").isNull()
-    return checked.select(
+    return _classified_sales(lines).select(
         "file_name",
         "line_no",
         "line",
@@ -69,17 +68,26 @@ def validate_sales_lines(lines: DataFrame) -> DataFrame:
 
 
 def valid_sales(lines: DataFrame) -> DataFrame:
-    """Valid sales lines keyed by id: ``transaction_id, store_id, amount, currency, file_name, line_no``."""
-    return validate_sales_lines(lines).filter(F.col("reason").isNull()).select(
-        "transaction_id", "store_id", "amount", "currency", "file_name", "line_no"
+    """Valid sales lines keyed by id: ``transaction_id, store_id, amount, currency, file_name, line_no``.
+
+    The filter runs on the classification before the fields are read, so the optimizer
+    does not copy the parsing into every output column.
+    """
+    return (
+        _classified_sales(lines)
+        .filter(F.col("reason").isNull())
+        .select(
+            field(F.col("_f"), 0).alias("transaction_id"),
+            field(F.col("_f"), 1).alias("store_id"),
+            F.col("_amount").alias("amount"),
+            field(F.col("_f"), 4).alias("currency"),
+            "file_name",
+            "line_no",
+        )
     )
 
 
-def validate_status_lines(lines: DataFrame) -> DataFrame:
-    """Classify status lines (header already dropped) as dropped, rejected or valid.
-
-    Lines of the wrong width are dropped without a reject. The date is not checked here.
-    """
+def _classified_status(lines: DataFrame) -> DataFrame:
     fields = split_fields("line")
     checked = lines.select("file_name", "line_no", "line", fields.alias("_f"))
     tx_id, status = field(F.col("_f"), 0), field(F.col("_f"), 1)
@@ -88,24 +96,39 @@ def validate_status_lines(lines: DataFrame) -> DataFrame:
         .when((F.length(tx_id) == 0) | ~status.isin(*S.VALID_STATUSES), F.lit("rejected"))
         .otherwise(F.lit("valid"))
     )
-    checked = checked.withColumn("outcome", outcome)
+    return checked.withColumn("outcome", outcome)
+
+
+def validate_status_lines(lines: DataFrame) -> DataFrame:
+    """Classify status lines (header already dropped) as dropped, rejected or valid.
+
+    Lines of the wrong width are dropped without a reject. The date is not checked here.
+    """
     valid = F.col("outcome") == "valid"
-    return checked.select(
+    return _classified_status(lines).select(
         "file_name",
         "line_no",
         "line",
         "outcome",
         F.when(F.col("outcome") == "rejected", F.lit(S.INVALID_STATUS_OR_NULL)).alias("reason"),
-        F.when(valid, tx_id).alias("transaction_id"),
-        F.when(valid, status).alias("status_name"),
+        F.when(valid, field(F.col("_f"), 0)).alias("transaction_id"),
+        F.when(valid, field(F.col("_f"), 1)).alias("status_name"),
         F.when(valid, field(F.col("_f"), 2)).alias("status_date_text"),
     )
 
 
 def valid_status_lines(lines: DataFrame) -> DataFrame:
     """Valid status lines: ``transaction_id, status_name, status_date_text, file_name, line_no``."""
-    return validate_status_lines(lines).filter(F.col("outcome") == "valid").select(
-        "transaction_id", "status_name", "status_date_text", "file_name", "line_no"
+    return (
+        _classified_status(lines)
+        .filter(F.col("outcome") == "valid")
+        .select(
+            field(F.col("_f"), 0).alias("transaction_id"),
+            field(F.col("_f"), 1).alias("status_name"),
+            field(F.col("_f"), 2).alias("status_date_text"),
+            "file_name",
+            "line_no",
+        )
     )
 
 
