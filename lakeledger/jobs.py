@@ -23,8 +23,10 @@ from lakeledger.operators import validation as V
 from lakeledger.plans import consolidate as C
 from lakeledger.plans import reports as R
 from lakeledger.plans import statistics as ST
-from lakeledger.session import work_dir
+from lakeledger.session import input_key, work_dir
+from lakeledger.streaming import feeds as STREAM
 from lakeledger.sources import storage
+from lakeledger.sources.landing import silver_to_landing, write_landing
 
 
 def _feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -219,6 +221,15 @@ def active_flag_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.active_flag_audit(_silver_table(spark, tables_dir))
 
 
+def load_silver_landing(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Copy every Silver file into the JSON landing table, replacing it; returns the stored rows."""
+    silver_path = storage.table_path(tables_dir, "sales_enriched")
+    landing = silver_to_landing(storage.read_silver(spark, silver_path))
+    target = out_path or work_dir(spark, f"landing/{input_key(tables_dir)}/sales_enriched")
+    write_landing(landing, target)
+    return spark.read.parquet(target)
+
+
 # Quality checks
 
 
@@ -270,7 +281,7 @@ def consolidate_daily(
     to have the run raise.
     """
     sales, status = _feeds(spark, tables_dir)
-    root = out_root or work_dir(spark, "consolidation")
+    root = out_root or work_dir(spark, f"consolidation/{input_key(tables_dir)}")
     try:
         return C.consolidate(spark, sales, status, _rates(spark, tables_dir), root, run_time, build_time, batch_id)
     except quality.QualityGateError as failure:
@@ -292,7 +303,7 @@ def rerun_consolidation(
     Like ``consolidate_daily``, returns the judged rows when the quality gate fails.
     """
     sales, status = _feeds(spark, tables_dir)
-    root = out_root or work_dir(spark, "consolidation")
+    root = out_root or work_dir(spark, f"consolidation/{input_key(tables_dir)}")
     try:
         return C.consolidate_with_retries(
             spark, sales, status, _rates(spark, tables_dir), root, run_time, build_time, batch_id
@@ -430,3 +441,43 @@ def amount_outliers_by_currency(spark: SparkSession, tables_dir: str) -> DataFra
     sales, _ = _lines(spark, tables_dir)
     winners = silver.first_sale_per_transaction(V.valid_sales(sales))
     return ST.amount_outliers_by_currency(winners)
+
+
+# Streaming
+
+
+def _streams(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return (
+        STREAM.feed_stream(spark, tables_dir, "sales_feed.parquet"),
+        STREAM.feed_stream(spark, tables_dir, "status_feed.parquet"),
+    )
+
+
+def _stream_dir(spark: SparkSession, tables_dir: str, out_root: str | None) -> str:
+    return (out_root or work_dir(spark, f"streams/{input_key(tables_dir)}")).rstrip("/")
+
+
+def stream_quarantine(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Validate both feeds as streams and append their rejects once each; returns the quarantine folder."""
+    root = _stream_dir(spark, tables_dir, out_root)
+    sales_stream, status_stream = _streams(spark, tables_dir)
+    STREAM.start_quarantine(sales_stream, status_stream, f"{root}/quarantine", f"{root}/_checkpoints/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
+
+
+def stream_hourly_status_counts(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Hourly status counts maintained by a stream over the status feed; returns the current counts."""
+    root = _stream_dir(spark, tables_dir, out_root)
+    _, status_stream = _streams(spark, tables_dir)
+    STREAM.start_hourly_status_counts(status_stream, f"{root}/hourly", f"{root}/_checkpoints/hourly")
+    return spark.read.parquet(f"{root}/hourly")
+
+
+def stream_silver_build(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Silver maintained by a stream over both feeds, with rejects written continuously."""
+    root = _stream_dir(spark, tables_dir, out_root)
+    sales_stream, status_stream = _streams(spark, tables_dir)
+    STREAM.start_quarantine(sales_stream, status_stream, f"{root}/quarantine", f"{root}/_checkpoints/quarantine")
+    sales_stream, status_stream = _streams(spark, tables_dir)
+    STREAM.start_silver(sales_stream, status_stream, f"{root}/silver", f"{root}/_checkpoints/silver")
+    return spark.read.parquet(f"{root}/silver")

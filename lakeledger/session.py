@@ -58,3 +58,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A sub-folder of the shared checkpoint folder for outputs of one job."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/{name}"
+
+
+def input_key(path: str) -> str:
+    """A short stable label for an input location, so outputs of different inputs never mix."""
+    import hashlib
+
+    return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
