@@ -21,6 +21,7 @@ from lakeledger import schemas as S
 from lakeledger.operators import gold, quality, silver
 from lakeledger.operators import validation as V
 from lakeledger.plans import consolidate as C
+from lakeledger.plans import incremental as INC
 from lakeledger.plans import reports as R
 from lakeledger.plans import statistics as ST
 from lakeledger.session import input_key, work_dir
@@ -481,3 +482,37 @@ def stream_silver_build(spark: SparkSession, tables_dir: str, out_root: str | No
     sales_stream, status_stream = _streams(spark, tables_dir)
     STREAM.start_silver(sales_stream, status_stream, f"{root}/silver", f"{root}/_checkpoints/silver")
     return spark.read.parquet(f"{root}/silver")
+
+
+# Incremental consolidation
+
+
+def incremental_fact_merge(
+    spark: SparkSession,
+    tables_dir: str,
+    state_root: str | None = None,
+    run_time: _dt.datetime = S.PINNED_CLOCK,
+    build_time: _dt.datetime = S.PINNED_CLOCK,
+) -> DataFrame:
+    """Merge the feeds batch by batch (by drop date) into stored state; returns the final fact.
+
+    The quality gate runs after every merge and its failures are logged; the merge goes on,
+    so the final fact can be compared with the full daily consolidation.
+    """
+    sales, status = _feeds(spark, tables_dir)
+    root = state_root or work_dir(spark, f"incremental/{input_key(tables_dir)}/{storage.new_version()}")
+    fact = INC.incremental_consolidation(
+        spark, sales, status, _rates(spark, tables_dir), root, run_time, build_time, fail_on_gate=False
+    )
+    return fact.select(
+        "transaction_id",
+        "store_id",
+        "amount_usd",
+        "created_at",
+        "completed_at",
+        "is_refunded",
+        "is_active_transaction",
+        "net_revenue_usd",
+        "fulfillment_category",
+        "ticket_size",
+    )

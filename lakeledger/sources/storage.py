@@ -125,8 +125,10 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     grows by one per line. A small per-split aggregate gives each split its first id and
     line count; a running sum over the splits of a file then yields the line offset. Only
     that per-split summary (one row per split) is windowed, never the lines themselves.
-    Blank lines are kept. Input files must not change while the job runs: the scan is
-    read twice and must split the same way both times.
+    Blank lines are kept. The text source drops a UTF-8 byte-order mark at the very start
+    of a file, which only touches line 1 (the header, which the jobs skip). Input files
+    must not change while the job runs: the scan is read twice and must split the same
+    way both times.
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
