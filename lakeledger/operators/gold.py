@@ -132,16 +132,19 @@ def build_fact(
     rates: DataFrame,
     build_time: _dt.datetime,
     unique_ids: bool = False,
+    rates_checked: bool = False,
 ) -> DataFrame:
     """The sixteen-column sales fact from staging rows and the rate seed.
 
     Milestones are pooled over all rows sharing a transaction id. Pass ``unique_ids=True``
     when ids are known to be unique (records built by ``build_silver``) to skip the pooling
     shuffle. A currency listed twice in the rates doubles its rows, which the uniqueness
-    check then reports.
+    check then reports. Pass ``rates_checked=True`` when ``rates`` already went through
+    ``broadcast_if_bounded`` (a job building many facts checks the size once).
     """
     rows = _with_milestones(staging, unique_ids)
-    rows = rows.join(broadcast_if_bounded(load_fx_rates(rates)), "currency", "left")
+    typed = load_fx_rates(rates)
+    rows = rows.join(typed if rates_checked else broadcast_if_bounded(typed), "currency", "left")
     amount_usd = L.convert_to_usd(F.col("amount"), F.col("rate_to_usd"))
     hours = L.conversion_hours(F.col("created_at"), F.col("completed_at"))
     base = rows.select(

@@ -61,9 +61,13 @@ def silver_from_feeds(
     return silver.build_silver(V.feed_lines(sales_feed), V.feed_lines(status_feed), run_time, batch_id)
 
 
-def fact_from_silver(records: DataFrame, rates: DataFrame, build_time: _dt.datetime) -> DataFrame:
+def fact_from_silver(
+    records: DataFrame, rates: DataFrame, build_time: _dt.datetime, rates_checked: bool = False
+) -> DataFrame:
     """The fact over Silver records whose ids are unique (as ``build_silver`` makes them)."""
-    return gold.build_fact(gold.stage_sales_from_silver(records), rates, build_time, unique_ids=True)
+    return gold.build_fact(
+        gold.stage_sales_from_silver(records), rates, build_time, unique_ids=True, rates_checked=rates_checked
+    )
 
 
 def consolidated_fact(

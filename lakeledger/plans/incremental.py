@@ -24,14 +24,14 @@ from pyspark.sql import functions as F
 from lakeledger import schemas as S
 from lakeledger.functions.parsing import drop_date
 from lakeledger.operators import quality, silver
+from lakeledger.operators.dimensions import broadcast_if_bounded
+from lakeledger.operators.gold import load_fx_rates
 from lakeledger.operators import validation as V
 from lakeledger.plans.consolidate import fact_from_silver
 from lakeledger.sources import storage
 
 log = logging.getLogger(__name__)
 
-_TABLES = ("sales", "events", "silver", "fact")
-
 
 def drop_dates(sales_feed: DataFrame, status_feed: DataFrame) -> list[_dt.date]:
     """The distinct drop dates of both feeds, in order (one row per calendar day reaches the driver)."""
@@ -49,11 +49,11 @@ def _batch(feed: DataFrame, prefix: str, day: _dt.date) -> DataFrame:
     return feed.filter(F.col("file_name").startswith(f"{prefix}{day.isoformat()}/"))
 
 
-def _state(spark: SparkSession, root: str) -> dict[str, DataFrame] | None:
+def _state(spark: SparkSession, root: str, names: tuple[str, ...] = ("sales", "events")) -> dict[str, DataFrame] | None:
     version = storage.published_version(spark, root)
     if version is None:
         return None
-    return {name: spark.read.parquet(f"{root.rstrip('/')}/{name}/version={version}") for name in _TABLES}
+    return {name: spark.read.parquet(f"{root.rstrip('/')}/{name}/version={version}") for name in names}
 
 
 def merge_batch(
@@ -66,6 +66,7 @@ def merge_batch(
     build_time: _dt.datetime,
     batch_id: str = S.DEFAULT_BATCH_ID,
     fail_on_gate: bool = True,
+    rates_checked: bool = False,
 ) -> DataFrame:
     """Merge one batch of feed lines (headers dropped) into the state at ``state_root``.
 
@@ -91,11 +92,11 @@ def merge_batch(
     histories = events.groupBy("transaction_id").agg(*silver._history_aggregates())
     records = silver.nest_records(sales, histories, run_time, batch_id)
     storage.stage_version(records, f"{base}/silver", version)
-    fact = fact_from_silver(spark.read.parquet(f"{base}/silver/version={version}"), rates, build_time)
+    fact = fact_from_silver(spark.read.parquet(f"{base}/silver/version={version}"), rates, build_time, rates_checked)
     storage.stage_version(fact, f"{base}/fact", version)
     staged = spark.read.parquet(f"{base}/fact/version={version}")
 
-    report = quality.fact_quality_gate(staged, raise_on_failure=False).collect()
+    report = quality.fact_quality_report(staged).collect()
     failed = [r.check_name for r in report if not r.passed]
     if failed:
         log.warning("quality checks failed after merging version %s: %s", version, failed)
@@ -117,6 +118,7 @@ def incremental_consolidation(
     fail_on_gate: bool = True,
 ) -> DataFrame:
     """Apply every drop-date batch of the feeds in order and return the final fact."""
+    rates = broadcast_if_bounded(load_fx_rates(rates))
     fact = None
     for day in drop_dates(sales_feed, status_feed):
         fact = merge_batch(
@@ -129,6 +131,7 @@ def incremental_consolidation(
             build_time,
             batch_id,
             fail_on_gate,
+            rates_checked=True,
         )
     if fact is None:
         raise ValueError("the feeds hold no dated files to merge")

@@ -143,23 +143,23 @@ def approx_hot_transaction_ids(status_feed: DataFrame, min_share: float = 0.01)
 
     A frequent-items sketch (at most ``1 / support`` counters per partition, merged
     across partitions) proposes candidates with no false negatives; the candidates, a
-    list bounded by the support, are then counted exactly in one more pass.
+    list bounded by the support, are then counted exactly in one more pass that groups
+    every other id into a single NULL key (at most ``1 / support + 1`` groups, combined
+    map-side). The window over that small result gives the total.
     """
     ids = status_feed.filter(F.col("line_no") != 1).select(first_field("line").alias("transaction_id"))
     support = min_share / 2
     found = ids.stat.freqItems(["transaction_id"], support).collect()[0][0]
     candidates = [c for c in found if c is not None]
-    counted = ids.agg(
-        F.count(F.lit(1)).alias("_total"),
-        *[F.count_if(F.col("transaction_id") == F.lit(c)).alias(f"_c{i}") for i, c in enumerate(candidates)],
+    key = F.when(F.col("transaction_id").isin(candidates), F.col("transaction_id")) if candidates else F.lit(None)
+    counts = ids.select(key.cast("string").alias("transaction_id")).groupBy("transaction_id").agg(
+        F.count(F.lit(1)).alias("est_lines")
     )
-    rows = F.array(
-        *[F.struct(F.lit(c).alias("transaction_id"), F.col(f"_c{i}").alias("est_lines")) for i, c in enumerate(candidates)]
-    ) if candidates else F.array().cast("array<struct<transaction_id:string,est_lines:bigint>>")
+    total = F.sum("est_lines").over(Window.partitionBy())
     return (
-        counted.select("_total", F.explode(rows).alias("r"))
-        .select("r.transaction_id", "r.est_lines", (F.col("r.est_lines") / F.col("_total")).alias("share"))
-        .filter(F.col("share") >= min_share)
+        counts.withColumn("share", F.col("est_lines") / total)
+        .filter(F.col("transaction_id").isNotNull() & (F.col("share") >= min_share))
+        .select("transaction_id", "est_lines", "share")
     )
 
 
