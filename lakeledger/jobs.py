@@ -113,6 +113,12 @@ def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.quarantine_rejects(sales, status)
 
 
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected and dropped feed lines per source and reason, with their share."""
+    sales, status = _lines(spark, tables_dir)
+    return V.reject_summary(sales, status)
+
+
 def expect_not_null_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-field sales lines with an empty transaction id."""
     sales, _ = _lines(spark, tables_dir)

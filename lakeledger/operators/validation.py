@@ -200,3 +200,31 @@ def expect_not_null_transaction(sales_lines: DataFrame) -> DataFrame:
         .filter((F.size("_f") == S.SALES_FIELDS) & (F.nullif(field(F.col("_f"), 0), F.lit("")).isNull()))
         .select("file_name", "line_no", "line")
     )
+
+
+def reject_summary(sales_lines: DataFrame, status_lines: DataFrame) -> DataFrame:
+    """Rejected and dropped lines per (source, reason), with their share of the source's lines.
+
+    Dropped status lines appear as ``DROPPED_WIDTH`` (wrong field count) and
+    ``DROPPED_BAD_DATE`` (valid line, unparseable date). One pass per feed classifies every
+    line; the counts are combined map-side, and the per-source totals come from a window
+    over the handful of result rows.
+    """
+    from pyspark.sql import Window
+
+    sales = _classified_sales(sales_lines).select(F.lit("sales").alias("source"), F.col("reason").alias("_r"))
+    status = _classified_status(status_lines)
+    date_ok = parse_utc_timestamp(field(F.col("_f"), 2)).isNotNull()
+    status_reason = (
+        F.when(F.col("outcome") == "dropped", F.lit(S.DROPPED_WIDTH))
+        .when(F.col("outcome") == "rejected", F.lit(S.INVALID_STATUS_OR_NULL))
+        .when(~date_ok, F.lit(S.DROPPED_BAD_DATE))
+    )
+    status = status.select(F.lit("status").alias("source"), status_reason.alias("_r"))
+    counts = sales.unionByName(status).groupBy("source", "_r").agg(F.count(F.lit(1)).alias("line_count"))
+    total = F.sum("line_count").over(Window.partitionBy("source"))
+    return (
+        counts.withColumn("share", F.col("line_count") / total)
+        .filter(F.col("_r").isNotNull())
+        .select("source", F.col("_r").alias("reason"), "line_count", "share")
+    )
