@@ -142,7 +142,17 @@ def build_fact(
     check then reports. Pass ``rates_checked=True`` when ``rates`` already went through
     ``broadcast_if_bounded`` (a job building many facts checks the size once).
     """
-    rows = _with_milestones(staging, unique_ids)
+    return finish_fact(_with_milestones(staging, unique_ids), rates, build_time, rates_checked)
+
+
+def finish_fact(
+    rows: DataFrame, rates: DataFrame, build_time: _dt.datetime, rates_checked: bool = False
+) -> DataFrame:
+    """Dollar conversion, durations and labels for rows that already carry their milestones.
+
+    ``rows`` holds the staging columns except the history, plus ``created_at``,
+    ``completed_at`` and ``is_refunded``.
+    """
     typed = load_fx_rates(rates)
     rows = rows.join(typed if rates_checked else broadcast_if_bounded(typed), "currency", "left")
     amount_usd = L.convert_to_usd(F.col("amount"), F.col("rate_to_usd"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger import schemas as S
+from lakeledger.functions.labels import ntz_literal
 from lakeledger.functions.parsing import parse_utc_timestamp
 from lakeledger.operators import validation as V
 
@@ -95,7 +96,7 @@ def nest_records(
         F.struct(F.col("amount").alias("raw_amount"), F.col("currency").alias("currency")).alias("financials"),
         F.coalesce(F.col("status_history"), empty).alias("status_history"),
         F.struct(
-            F.lit(run_time).cast("timestamp_ntz").alias("processed_at"),
+            ntz_literal(run_time).alias("processed_at"),
             F.lit(batch_id).alias("batch_id"),
             is_active.alias("is_active"),
         ).alias("metadata"),

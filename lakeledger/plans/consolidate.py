@@ -23,8 +23,10 @@ import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeledger import schemas as S
+from lakeledger.functions.labels import ntz_literal, to_amount
 from lakeledger.operators import gold, quality, silver
 from lakeledger.operators import validation as V
 from lakeledger.sources import storage
@@ -78,8 +80,36 @@ def consolidated_fact(
     build_time: _dt.datetime,
     batch_id: str = S.DEFAULT_BATCH_ID,
 ) -> DataFrame:
-    """The fact rows the daily job publishes, computed lazily without writing anything."""
-    return fact_from_silver(silver_from_feeds(sales_feed, status_feed, run_time, batch_id), rates, build_time)
+    """The fact rows the daily job publishes, computed lazily without writing anything.
+
+    The rows equal the fact built over Silver, but milestones and the active flag come
+    from decomposable aggregates over the flat status events instead of from history
+    arrays, so no transaction's events are ever gathered into one array: a hot id costs
+    one partial row per input split. Reports over the fact use this path.
+    """
+    sales_lines, status_lines = V.feed_lines(sales_feed), V.feed_lines(status_feed)
+    winners = silver.first_sale_per_transaction(V.valid_sales(sales_lines))
+    status, date = F.col("status"), F.col("date")
+    milestones = V.status_events(status_lines).groupBy("transaction_id").agg(
+        F.min(F.when(status == "CREATED", date)).alias("created_at"),
+        F.max(F.when(status == "COMPLETED", date)).alias("completed_at"),
+        F.max(F.when(status == "REFUNDED", 1).otherwise(0)).alias("is_refunded"),
+        F.bool_or(status == "COMPLETED").alias("_completed"),
+        F.bool_or(status == "REFUNDED").alias("_refunded"),
+    )
+    rows = winners.join(milestones, "transaction_id", "left").select(
+        "transaction_id",
+        "store_id",
+        to_amount(F.col("amount")).alias("amount"),
+        "currency",
+        ntz_literal(run_time).alias("pipeline_processed_at"),
+        F.lit(batch_id).alias("batch_id"),
+        F.coalesce(F.col("_completed") & ~F.col("_refunded"), F.lit(False)).alias("is_active_transaction"),
+        "created_at",
+        "completed_at",
+        "is_refunded",
+    )
+    return gold.finish_fact(rows, rates, build_time)
 
 
 def consolidate(
