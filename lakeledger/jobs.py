@@ -137,7 +137,7 @@ def first_sale_per_transaction(spark: SparkSession, tables_dir: str) -> DataFram
 def collect_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each id's valid, dated status events as one ordered history."""
     _, status = _lines(spark, tables_dir)
-    return silver.collect_status_history(V.status_events(status))
+    return silver.collect_status_history(V.status_lines_with_dates(status))
 
 
 def cogroup_sales_logs(spark: SparkSession, tables_dir: str) -> DataFrame:

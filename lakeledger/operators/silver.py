@@ -43,21 +43,27 @@ def first_sale_per_transaction(valid_sales: DataFrame) -> DataFrame:
 
 
 def _history_aggregates() -> list:
-    sorted_events = F.array_sort(F.collect_list(F.struct("date", "status")))
+    """History, event count and status flags per id; lines whose ``date`` is NULL are skipped."""
+    dated = F.col("date").isNotNull()
+    sorted_events = F.array_sort(F.collect_list(F.when(dated, F.struct("date", "status"))))
     return [
         F.transform(sorted_events, lambda e: F.struct(e["status"].alias("status"), e["date"].alias("date"))).alias(
             "status_history"
         ),
-        F.count(F.lit(1)).alias("event_count"),
-        F.bool_or(F.col("status") == "COMPLETED").alias("_completed"),
-        F.bool_or(F.col("status") == "REFUNDED").alias("_refunded"),
+        F.count_if(dated).alias("event_count"),
+        F.bool_or(dated & (F.col("status") == "COMPLETED")).alias("_completed"),
+        F.bool_or(dated & (F.col("status") == "REFUNDED")).alias("_refunded"),
     ]
 
 
 def collect_status_history(events: DataFrame) -> DataFrame:
-    """Per id, all dated valid events as ``(status, date)`` ordered by date then status, repeats kept."""
-    return events.groupBy("transaction_id").agg(*_history_aggregates()).select(
-        "transaction_id", "status_history", "event_count"
+    """Per id with a dated valid event: all such events as ``(status, date)`` ordered by date
+    then status, repeats kept. ``events`` may hold lines with a NULL date; they are skipped."""
+    return (
+        events.groupBy("transaction_id")
+        .agg(*_history_aggregates())
+        .filter(F.col("event_count") > 0)
+        .select("transaction_id", "status_history", "event_count")
     )
 
 
@@ -111,7 +117,7 @@ def build_silver(
 ) -> DataFrame:
     """Raw feed lines (headers dropped) to one nested Silver record per transaction id."""
     winners = first_sale_per_transaction(V.valid_sales(sales_lines))
-    histories = V.status_events(status_lines).groupBy("transaction_id").agg(*_history_aggregates())
+    histories = V.status_lines_with_dates(status_lines).groupBy("transaction_id").agg(*_history_aggregates())
     return nest_records(winners, histories, run_time, batch_id)
 
 

@@ -150,6 +150,22 @@ def status_events(lines: DataFrame) -> DataFrame:
     )
 
 
+def status_lines_with_dates(lines: DataFrame) -> DataFrame:
+    """Valid status lines with their parsed date, NULL when the date is bad.
+
+    Consumers that aggregate skip the NULL dates inside their aggregates instead of
+    filtering first: a filter on the parsed date would be pushed below the projection and
+    make the optimizer parse every line twice.
+    """
+    return valid_status_lines(lines).select(
+        "transaction_id",
+        F.col("status_name").alias("status"),
+        parse_utc_timestamp(F.col("status_date_text")).alias("date"),
+        "file_name",
+        "line_no",
+    )
+
+
 def quarantine_rejects(sales_lines: DataFrame, status_lines: DataFrame) -> DataFrame:
     """Every rejected line with its reason; wrong-width and bad-date status lines are not rejects."""
     sales = validate_sales_lines(sales_lines).filter(F.col("reason").isNotNull())

@@ -90,12 +90,13 @@ def consolidated_fact(
     sales_lines, status_lines = V.feed_lines(sales_feed), V.feed_lines(status_feed)
     winners = silver.first_sale_per_transaction(V.valid_sales(sales_lines))
     status, date = F.col("status"), F.col("date")
-    milestones = V.status_events(status_lines).groupBy("transaction_id").agg(
+    dated = date.isNotNull()
+    milestones = V.status_lines_with_dates(status_lines).groupBy("transaction_id").agg(
         F.min(F.when(status == "CREATED", date)).alias("created_at"),
         F.max(F.when(status == "COMPLETED", date)).alias("completed_at"),
-        F.max(F.when(status == "REFUNDED", 1).otherwise(0)).alias("is_refunded"),
-        F.bool_or(status == "COMPLETED").alias("_completed"),
-        F.bool_or(status == "REFUNDED").alias("_refunded"),
+        F.max(F.when(dated, F.when(status == "REFUNDED", 1).otherwise(0))).alias("is_refunded"),
+        F.bool_or(dated & (status == "COMPLETED")).alias("_completed"),
+        F.bool_or(dated & (status == "REFUNDED")).alias("_refunded"),
     )
     rows = winners.join(milestones, "transaction_id", "left").select(
         "transaction_id",
