@@ -54,21 +54,18 @@ def parse_amount(text: Column) -> Column:
     return F.when(text.rlike(AMOUNT_PATTERN), cleaned.try_cast("double"))
 
 
-# Pads every one-digit date or time field with a leading zero.
-_PAD_FIELD = r"(?<=[-Tt:])(\d)(?=[-Tt:Zz])"
-# The padded layout, rewritten to 'yyyy-MM-dd HH:mm:ss'; any other text becomes ' ' (not a time).
-_CANONICAL = r"^(?!0000)(\d{4}-\d\d-\d\d)[Tt](\d\d:\d\d:\d\d)[Zz]\z|^[\s\S]*\z"
+# The accepted layout, rewritten to 'yyyy-M-d H:m:s' (Spark's cast takes one or two digit
+# fields); any other text becomes '-- ::', which is not a time.
+_CANONICAL = r"^(?!0000)(\d{4})-(\d{1,2})-(\d{1,2})[Tt](\d{1,2}):(\d{1,2}):(\d{1,2})[Zz]\z|^[\s\S]*\z"
 
 
 def parse_utc_timestamp(text: Column) -> Column:
     """Parse a status date as a zoneless UTC time; NULL for any other layout or an impossible date.
 
-    One-digit fields are zero-padded, the accepted layout is rewritten to the canonical
-    form, and the cast rejects impossible calendar dates and times. The text is referenced
-    once.
+    One regular-expression pass rewrites the accepted layout to the form the cast reads, and
+    the cast rejects impossible calendar dates and times. The text is referenced once.
     """
-    padded = F.regexp_replace(text, _PAD_FIELD, "0$1")
-    return F.regexp_replace(padded, _CANONICAL, "$1 $2").try_cast("timestamp_ntz")
+    return F.regexp_replace(text, _CANONICAL, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
 
 
 def drop_date(file_name: Column, prefix: str) -> Column:

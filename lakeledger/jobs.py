@@ -31,7 +31,7 @@ from lakeledger.sources.landing import silver_to_landing, write_landing
 
 
 def _feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return storage.read_table(spark, tables_dir, "sales_feed"), storage.read_table(spark, tables_dir, "status_feed")
+    return storage.read_feed(spark, tables_dir, "sales_feed"), storage.read_feed(spark, tables_dir, "status_feed")
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

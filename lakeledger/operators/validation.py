@@ -29,6 +29,18 @@ def read_feed_lines(sales_feed: DataFrame, status_feed: DataFrame) -> DataFrame:
     )
 
 
+def with_computed_once(df: DataFrame, *columns: Column) -> DataFrame:
+    """Append the aliased ``columns`` to ``df`` so that each is evaluated once per row.
+
+    Catalyst substitutes projected expressions into later filters and pushes those filters
+    down, so a filter on a parsed value would repeat the parse once per reference (the
+    sales reason refers to the amount three times). A one-element ``inline`` is a plan node
+    that such filters stay above, so the parse runs once and every later reference reads
+    its result. It runs inside whole-stage code generation and adds no shuffle.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
+
+
 def _sales_reason(fields: Column, amount: Column) -> Column:
     tx_id, sku = field(fields, 0), field(fields, 2)
     return (
@@ -41,10 +53,8 @@ def _sales_reason(fields: Column, amount: Column) -> Column:
 
 
 def _classified_sales(lines: DataFrame) -> DataFrame:
-    fields = split_fields("line")
-    checked = lines.select("file_name", "line_no", "line", fields.alias("_f")).withColumn(
-        "_amount", parse_amount(field(F.col("_f"), 3))
-    )
+    split = with_computed_once(lines.select("file_name", "line_no", "line"), split_fields("line").alias("_f"))
+    checked = with_computed_once(split, parse_amount(field(F.col("_f"), 3)).alias("_amount"))
     return checked.withColumn("reason", _sales_reason(F.col("_f"), F.col("_amount")))
 
 
@@ -88,8 +98,7 @@ def valid_sales(lines: DataFrame) -> DataFrame:
 
 
 def _classified_status(lines: DataFrame) -> DataFrame:
-    fields = split_fields("line")
-    checked = lines.select("file_name", "line_no", "line", fields.alias("_f"))
+    checked = with_computed_once(lines.select("file_name", "line_no", "line"), split_fields("line").alias("_f"))
     tx_id, status = field(F.col("_f"), 0), field(F.col("_f"), 1)
     outcome = (
         F.when(F.size("_f") != S.STATUS_FIELDS, F.lit("dropped"))
@@ -137,25 +146,17 @@ def status_events(lines: DataFrame) -> DataFrame:
 
     Lines with a bad date are dropped silently, before any grouping.
     """
-    return (
-        valid_status_lines(lines)
-        .select(
-            "transaction_id",
-            F.col("status_name").alias("status"),
-            parse_utc_timestamp(F.col("status_date_text")).alias("date"),
-            "file_name",
-            "line_no",
-        )
-        .filter(F.col("date").isNotNull())
+    dated = with_computed_once(valid_status_lines(lines), parse_utc_timestamp(F.col("status_date_text")).alias("date"))
+    return dated.filter(F.col("date").isNotNull()).select(
+        "transaction_id", F.col("status_name").alias("status"), "date", "file_name", "line_no"
     )
 
 
 def status_lines_with_dates(lines: DataFrame) -> DataFrame:
     """Valid status lines with their parsed date, NULL when the date is bad.
 
-    Consumers that aggregate skip the NULL dates inside their aggregates instead of
-    filtering first: a filter on the parsed date would be pushed below the projection and
-    make the optimizer parse every line twice.
+    Consumers that aggregate skip the NULL dates inside their aggregates, so bad-dated
+    lines need no separate filter.
     """
     return valid_status_lines(lines).select(
         "transaction_id",
