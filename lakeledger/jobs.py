@@ -74,6 +74,13 @@ def built_silver(
     return C.silver_from_feeds(sales, status, run_time, batch_id)
 
 
+def _sale_ids_and_events(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Ids with a valid sale (once each) and the dated valid status events: the flat form of
+    Silver that reports read instead of building one history array per id."""
+    sales, status = _lines(spark, tables_dir)
+    return V.valid_sales(sales).select("transaction_id").distinct(), V.status_events(status)
+
+
 # Feed reading and validation
 
 
@@ -358,12 +365,14 @@ def missing_rate_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records reaching each lifecycle status."""
-    return R.status_funnel(built_silver(spark, tables_dir))
+    sale_ids, events = _sale_ids_and_events(spark, tables_dir)
+    return R.status_funnel_from_events(sale_ids, events)
 
 
 def status_sequence_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver records whose history is out of business order."""
-    return R.status_sequence_anomalies(built_silver(spark, tables_dir))
+    sale_ids, events = _sale_ids_and_events(spark, tables_dir)
+    return R.status_sequence_anomalies_from_events(sale_ids, events)
 
 
 def stuck_transactions(
@@ -410,7 +419,8 @@ def late_status_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Adjacent status transitions in Silver histories, with mean gap in minutes."""
-    return R.status_transition_counts(built_silver(spark, tables_dir))
+    sale_ids, events = _sale_ids_and_events(spark, tables_dir)
+    return R.status_transition_counts_from_events(sale_ids, events)
 
 
 # Order statistics, sketches and samples

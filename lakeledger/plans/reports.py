@@ -117,7 +117,31 @@ def status_funnel(records: DataFrame) -> DataFrame:
     aggregate; the four output rows always appear.
     """
     per_record = [F.size(_with_status(F.col("status_history"), s)).alias(f"_n{i}") for i, s in enumerate(S.VALID_STATUSES)]
-    counted = records.select(*per_record)
+    return _funnel_rows(records.select(*per_record))
+
+
+def _status_counts_per_id(events: DataFrame) -> DataFrame:
+    """Per transaction id: ``_n0.._n3``, its number of events with each lifecycle status."""
+    return events.groupBy("transaction_id").agg(
+        *[F.count_if(F.col("status") == s).alias(f"_n{i}") for i, s in enumerate(S.VALID_STATUSES)]
+    )
+
+
+def status_funnel_from_events(sale_ids: DataFrame, events: DataFrame) -> DataFrame:
+    """``status_funnel`` of the records the feeds would give, without building histories.
+
+    ``sale_ids`` holds each id with a valid sale once; ``events`` are the dated valid status
+    events. Events are counted per id with a decomposable aggregate (a hot id reaches the
+    reducer as one partial row per input split) before they meet the sale ids, so the join
+    sees one row per id on both sides.
+    """
+    counts = sale_ids.select("transaction_id").join(_status_counts_per_id(events), "transaction_id", "left")
+    return _funnel_rows(
+        counts.select(*[F.coalesce(F.col(f"_n{i}"), F.lit(0)).alias(f"_n{i}") for i in range(len(S.VALID_STATUSES))])
+    )
+
+
+def _funnel_rows(counted: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("_records")]
     for i in range(len(S.VALID_STATUSES)):
         aggs += [F.count_if(F.col(f"_n{i}") > 0).alias(f"_t{i}"), F.sum(f"_n{i}").alias(f"_e{i}")]
@@ -160,6 +184,38 @@ def status_sequence_anomalies(records: DataFrame) -> DataFrame:
     return records.select("id", F.explode(F.array_compact(flags)).alias("anomaly"))
 
 
+def status_sequence_anomalies_from_events(sale_ids: DataFrame, events: DataFrame) -> DataFrame:
+    """``status_sequence_anomalies`` of the records the feeds would give, without histories.
+
+    Events are first counted per ``(id, status, date)`` (repeats show as a count above one),
+    then summarised per id with min, max and counts; both steps combine map-side, so no id's
+    events are gathered in one place. Only ids with a valid sale are reported; ids without
+    events have an empty history and no anomaly.
+    """
+    status, date = F.col("status"), F.col("date")
+    keyed = events.groupBy("transaction_id", "status", "date").agg(F.count(F.lit(1)).alias("_n"))
+    per_id = keyed.groupBy("transaction_id").agg(
+        F.min(F.when(status == "CREATED", date)).alias("first_created"),
+        F.max(F.when(status == "COMPLETED", date)).alias("last_completed"),
+        F.min(F.when(status == "REFUNDED", date)).alias("first_refunded"),
+        F.bool_or(status == "CREATED").alias("has_created"),
+        F.bool_or(status == "COMPLETED").alias("has_completed"),
+        F.bool_or(status == "REFUNDED").alias("has_refunded"),
+        F.bool_or(F.col("_n") > 1).alias("repeated"),
+    )
+    checks = [
+        ("COMPLETED_BEFORE_CREATED", F.col("last_completed") < F.col("first_created")),
+        ("REFUND_WITHOUT_COMPLETION", F.col("has_refunded") & ~F.col("has_completed")),
+        ("COMPLETED_AFTER_REFUND", F.col("last_completed") > F.col("first_refunded")),
+        ("NO_CREATED", ~F.col("has_created")),
+        ("REPEATED_EVENT", F.col("repeated")),
+    ]
+    flags = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks])
+    return per_id.join(sale_ids.select("transaction_id"), "transaction_id", "left_semi").select(
+        F.col("transaction_id").alias("id"), F.explode(F.array_compact(flags)).alias("anomaly")
+    )
+
+
 def stuck_transactions(fact: DataFrame, as_of: _dt.datetime, max_hours: float = 24.0) -> DataFrame:
     """Created, not completed, not refunded transactions open more than ``max_hours`` at ``as_of``."""
     as_of_col = ntz_literal(as_of)
@@ -288,3 +344,57 @@ def status_transition_counts(records: DataFrame) -> DataFrame:
     return steps.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"), F.avg("minutes").alias("avg_minutes")
     )
+
+
+# Sums of gaps in microseconds: a wide decimal, so totals over billions of pairs stay exact.
+_MICROS_SUM = "decimal(38,0)"
+
+
+def status_transition_counts_from_events(sale_ids: DataFrame, events: DataFrame) -> DataFrame:
+    """``status_transition_counts`` of the records the feeds would give, without histories.
+
+    Events are counted per ``(id, date, status)``; ``n`` equal events give ``n - 1``
+    transitions from the status to itself, zero minutes apart. Consecutive distinct keys of
+    an id are found by global position: the keys are range-partitioned in ``(id, date,
+    status)`` order, so a hot id is spread over many tasks, and each key is joined to the
+    key one position later, a join on a uniform key. Transitions are summed per id before
+    they meet the sale ids, so that join sees a handful of rows per id.
+    """
+    from lakeledger.plans.statistics import ordered_positions
+
+    keyed = events.groupBy("transaction_id", "date", "status").agg(F.count(F.lit(1)).alias("_n"))
+    positioned = ordered_positions(keyed, ["transaction_id", "date", "status"])
+    following = positioned.select(
+        (F.col("_pos") - 1).alias("_pos"),
+        F.col("transaction_id").alias("_next_id"),
+        F.col("date").alias("_next_date"),
+        F.col("status").alias("to_status"),
+    )
+    between_keys = (
+        positioned.join(following, "_pos")
+        .filter(F.col("transaction_id") == F.col("_next_id"))
+        .select(
+            "transaction_id",
+            F.col("status").alias("from_status"),
+            "to_status",
+            F.lit(1).cast("bigint").alias("_count"),
+            F.timestamp_diff("MICROSECOND", F.col("date"), F.col("_next_date")).cast(_MICROS_SUM).alias("_micros"),
+        )
+    )
+    within_keys = keyed.filter(F.col("_n") > 1).select(
+        "transaction_id",
+        F.col("status").alias("from_status"),
+        F.col("status").alias("to_status"),
+        (F.col("_n") - 1).alias("_count"),
+        F.lit(0).cast(_MICROS_SUM).alias("_micros"),
+    )
+    per_id = (
+        between_keys.unionByName(within_keys)
+        .groupBy("transaction_id", "from_status", "to_status")
+        .agg(F.sum("_count").alias("_count"), F.sum("_micros").alias("_micros"))
+    )
+    kept = per_id.join(sale_ids.select("transaction_id"), "transaction_id", "left_semi")
+    return kept.groupBy("from_status", "to_status").agg(
+        F.sum("_count").alias("transitions"),
+        (F.sum("_micros").cast("double") / F.sum("_count") / F.lit(60_000_000.0)).alias("avg_minutes"),
+    )

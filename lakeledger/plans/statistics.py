@@ -18,29 +18,36 @@ from pyspark.sql import functions as F
 from lakeledger.functions.parsing import first_field
 
 
-def _positions(df: DataFrame, group: str, value: str) -> DataFrame:
-    """``(group, value, pos)`` with ``pos`` the 0-based global position in ``(group, value)`` order.
-
-    The sorted frame is checkpointed (to the shared checkpoint folder) so that positions
-    and partition counts come from the same materialised order.
+def ordered_positions(df: DataFrame, order: list[str]) -> DataFrame:
+    """``df`` plus ``_pos``, the 0-based global position of each row in ``order``.
+
+    Rows are range-partitioned by ``order`` (so a group holding a large share of the rows
+    is spread over many partitions), sorted within partitions and checkpointed to the
+    shared checkpoint folder, so positions and per-partition counts come from the same
+    materialised order. Only the per-partition offset table (one row per shuffle
+    partition) is broadcast.
     """
     spark = df.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     ordered = (
-        df.select(F.col(group).alias("_g"), F.col(value).alias("_v"))
-        .repartitionByRange(parts, "_g", "_v")
-        .sortWithinPartitions("_g", "_v")
-        .select("_g", "_v", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_id"))
+        df.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .select("*", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_id"))
         .checkpoint(eager=True)
     )
     per_part = ordered.groupBy("_p").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select("_p", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return ordered.join(F.broadcast(offsets), "_p").select(
-        "_g", "_v", (F.col("_offset") + F.col("_id") - F.col("_first")).alias("_pos")
+        *df.columns, (F.col("_offset") + F.col("_id") - F.col("_first")).alias("_pos")
     )
 
 
+def _positions(df: DataFrame, group: str, value: str) -> DataFrame:
+    """``(_g, _v, _pos)`` with ``_pos`` the 0-based global position in ``(group, value)`` order."""
+    return ordered_positions(df.select(F.col(group).alias("_g"), F.col(value).alias("_v")), ["_g", "_v"])
+
+
 def _exact_ceil_rank(p: float, n: Column) -> Column:
     """``ceil(p * n)`` in decimal arithmetic, so 0.9 * 10 is exactly 9."""
     return F.ceil(F.lit(repr(p)).cast("decimal(12,10)") * n.cast("decimal(20,0)")).cast("bigint")
