@@ -168,69 +168,69 @@ def duplicate_sale_conflicts(valid_sales: DataFrame) -> DataFrame:
 def line_accounting(sales_feed: DataFrame, status_feed: DataFrame) -> DataFrame:
     """One row per feed file: total = header + rejected + dropped + orphaned + kept.
 
-    Status events are pre-aggregated per (file, id) before they meet the sale ids, so the
-    join sees one row per id and file instead of one per line.
+    The status feed is read once: every line is classified and counted per ``(file, id)``
+    for dated valid lines, and per file for all other lines (their id is nulled, so they
+    fold into one group per file). The counts combine map-side, so a hot id costs one
+    partial row per input split, and the join with the sale ids sees one row per id and
+    file instead of one per line.
     """
     is_header = F.col("line_no") == 1
-    sales_checked = V.validate_sales_lines(V.feed_lines(sales_feed))
-    sales_counts = sales_checked.groupBy("file_name").agg(
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-        F.count_if(F.col("reason").isNull()).alias("kept"),
-    )
-    sales_totals = sales_feed.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("total_lines"), F.count_if(is_header).alias("header")
-    )
-    sales = sales_totals.join(sales_counts, "file_name", "left").select(
-        F.lit("sales").alias("source"),
-        "file_name",
-        "total_lines",
-        "header",
-        F.coalesce("rejected", F.lit(0)).alias("rejected"),
-        F.lit(0).cast("bigint").alias("dropped"),
-        F.lit(0).cast("bigint").alias("orphaned"),
-        F.coalesce("kept", F.lit(0)).alias("kept"),
+    body = F.coalesce(~is_header, F.lit(False))
+    sales = (
+        V.validate_sales_lines(sales_feed)
+        .groupBy("file_name")
+        .agg(
+            F.count(F.lit(1)).alias("total_lines"),
+            F.count_if(is_header).alias("header"),
+            F.count_if(body & F.col("reason").isNotNull()).alias("rejected"),
+            F.count_if(body & F.col("reason").isNull()).alias("kept"),
+        )
+        .select(
+            F.lit("sales").alias("source"),
+            "file_name",
+            "total_lines",
+            "header",
+            "rejected",
+            F.lit(0).cast("bigint").alias("dropped"),
+            F.lit(0).cast("bigint").alias("orphaned"),
+            "kept",
+        )
     )
 
-    status_checked = V.validate_status_lines(V.feed_lines(status_feed)).withColumn(
+    outcome = F.col("outcome")
+    status_checked = V.validate_status_lines(status_feed).withColumn(
         "_date", parse_utc_timestamp(F.col("status_date_text"))
     )
-    status_simple = status_checked.groupBy("file_name").agg(
-        F.count_if(F.col("outcome") == "rejected").alias("rejected"),
-        F.count_if(
-            (F.col("outcome") == "dropped") | ((F.col("outcome") == "valid") & F.col("_date").isNull())
-        ).alias("dropped"),
-    )
-    dated = (
-        status_checked.filter((F.col("outcome") == "valid") & F.col("_date").isNotNull())
-        .groupBy("file_name", "transaction_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    sale_ids = V.valid_sales(V.feed_lines(sales_feed)).select("transaction_id").distinct().withColumn(
-        "_has_sale", F.lit(True)
+    dated = body & (outcome == "valid") & F.col("_date").isNotNull()
+    per_id = status_checked.groupBy(
+        "file_name", F.when(dated, F.col("transaction_id")).alias("_id"), dated.alias("_dated")
+    ).agg(
+        F.count(F.lit(1)).alias("_total"),
+        F.count_if(is_header).alias("_header"),
+        F.count_if(body & (outcome == "rejected")).alias("_rejected"),
+        F.count_if(body & ((outcome == "dropped") | ((outcome == "valid") & F.col("_date").isNull()))).alias(
+            "_dropped"
+        ),
     )
-    dated_counts = (
-        dated.join(sale_ids, "transaction_id", "left")
+    sale_ids = V.valid_sales(V.feed_lines(sales_feed)).select(
+        F.col("transaction_id").alias("_sale_id")
+    ).distinct()
+    has_sale = F.col("_sale_id").isNotNull()
+    status = (
+        per_id.join(sale_ids, F.col("_id") == F.col("_sale_id"), "left")
         .groupBy("file_name")
         .agg(
-            F.sum(F.when(F.col("_has_sale").isNull(), F.col("_n")).otherwise(0)).alias("orphaned"),
-            F.sum(F.when(F.col("_has_sale"), F.col("_n")).otherwise(0)).alias("kept"),
+            F.sum("_total").alias("total_lines"),
+            F.sum("_header").alias("header"),
+            F.sum("_rejected").alias("rejected"),
+            F.sum("_dropped").alias("dropped"),
+            F.sum(F.when(F.col("_dated") & ~has_sale, F.col("_total")).otherwise(0)).alias("orphaned"),
+            F.sum(F.when(F.col("_dated") & has_sale, F.col("_total")).otherwise(0)).alias("kept"),
         )
-    )
-    status_totals = status_feed.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("total_lines"), F.count_if(is_header).alias("header")
-    )
-    status = (
-        status_totals.join(status_simple, "file_name", "left")
-        .join(dated_counts, "file_name", "left")
         .select(
             F.lit("status").alias("source"),
             "file_name",
-            "total_lines",
-            "header",
-            F.coalesce("rejected", F.lit(0)).alias("rejected"),
-            F.coalesce("dropped", F.lit(0)).alias("dropped"),
-            F.coalesce("orphaned", F.lit(0)).cast("bigint").alias("orphaned"),
-            F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept"),
+            *[F.col(c).cast("bigint").alias(c) for c in ("total_lines", "header", "rejected", "dropped", "orphaned", "kept")],
         )
     )
     return sales.unionByName(status)
