@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeledger.functions.parsing import first_field
+from lakeledger.operators.dimensions import broadcast_if_bounded
 
 
 def ordered_positions(df: DataFrame, order: list[str]) -> DataFrame:
@@ -58,15 +59,22 @@ def exact_order_statistics(df: DataFrame, group: str, value: str, ranks: dict[st
     position ``ceil(p * n)`` of the ascending values (``p = 0.5`` is the lower median).
 
     NULL values must be filtered out by the caller. The per-partition offset table has
-    one row per shuffle partition, so broadcasting it is bounded by configuration.
+    one row per shuffle partition, so broadcasting it is bounded by configuration. The
+    per-group summary (one row per group) is checkpointed, and the wanted positions are
+    broadcast into the positioned rows only after a row-count check, so the large side
+    is read in place instead of shuffled; above the bound the pick is a shuffle join.
     """
     pos = _positions(df, group, value)
-    stats = pos.groupBy("_g").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("_pos").alias("_start"),
-        F.min("_v").alias("min_value"),
-        F.max("_v").alias("max_value"),
-        F.avg("_v").alias("avg_value"),
+    stats = (
+        pos.groupBy("_g")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("_pos").alias("_start"),
+            F.min("_v").alias("min_value"),
+            F.max("_v").alias("max_value"),
+            F.avg("_v").alias("avg_value"),
+        )
+        .checkpoint(eager=True)
     )
     wanted = stats.select(
         "_g",
@@ -80,7 +88,7 @@ def exact_order_statistics(df: DataFrame, group: str, value: str, ranks: dict[st
             )
         ).alias("_w"),
     ).select("_g", "_w._name", (F.col("_start") + F.greatest(F.col("_w._rank"), F.lit(1)) - 1).alias("_pos"))
-    picked = wanted.join(pos.select("_pos", F.col("_v")), "_pos").groupBy("_g").pivot("_name", list(ranks)).agg(
+    picked = pos.select("_pos", F.col("_v")).join(broadcast_if_bounded(wanted), "_pos").groupBy("_g").pivot("_name", list(ranks)).agg(
         F.first("_v")
     )
     return stats.drop("_start").join(picked, "_g").withColumnRenamed("_g", group)
