@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from lakeledger import jobs
+from lakeledger.operators import silver
+
+from .helpers import sales, status
 
 
 def test_accounting_law_and_totals(spark, odd_dir):
@@ -27,3 +30,27 @@ def test_accounting_law_and_totals(spark, odd_dir):
     )
     assert sum(x.kept for x in by_source["status"]) == history_events
     assert sum(x.orphaned for x in by_source["status"]) <= dated_orphans.count()
+
+
+def test_accounting_counts_built_lines(spark):
+    sale_lines = ["A,S,K,10,PEN", "B,S,K,abc,PEN", "C,S,K,5", "A,S,K,10,PEN"]
+    first_log = [
+        "A,CREATED,2026-06-20T10:00:00Z",
+        "A,CREATED,2026-06-20T10:00:00Z",
+        "A,COMPLETED,2026-06-20T11:00:00Z",
+        "Z,CREATED,2026-06-20T10:00:00Z",
+        "A,CREATED",
+        "A,CREATED,not-a-date",
+        "A,UNKNOWN,2026-06-20T10:00:00Z",
+    ]
+    second_log = ["A,REFUNDED,2026-06-21T10:00:00Z"]
+    logs = status(spark, first_log).unionByName(
+        status(spark, second_log, file_name="status/2026-06-21/status_log_0000001.csv")
+    )
+    rows = {(r.source, r.file_name): r for r in silver.line_accounting(sales(spark, sale_lines), logs).collect()}
+    counts = {k: (r.total_lines, r.header, r.rejected, r.dropped, r.orphaned, r.kept) for k, r in rows.items()}
+    assert counts == {
+        ("sales", "pos/2026-06-20/pos_export_0000000.csv"): (5, 1, 2, 0, 0, 2),
+        ("status", "status/2026-06-20/status_log_0000000.csv"): (8, 1, 1, 2, 1, 3),
+        ("status", "status/2026-06-21/status_log_0000001.csv"): (2, 1, 0, 0, 0, 1),
+    }
