@@ -355,33 +355,24 @@ def status_transition_counts_from_events(sale_ids: DataFrame, events: DataFrame)
 
     Events are counted per ``(id, date, status)``; ``n`` equal events give ``n - 1``
     transitions from the status to itself, zero minutes apart. Consecutive distinct keys of
-    an id are found by global position: the keys are range-partitioned in ``(id, date,
-    status)`` order, so a hot id is spread over many tasks, and each key is joined to the
-    key one position later, a join on a uniform key. Transitions are summed per id before
-    they meet the sale ids, so that join sees a handful of rows per id.
+    an id are found in one global ``(id, date, status)`` order: keys are range-partitioned
+    (so a hot id is spread over many tasks) and each key takes the following key with
+    ``lead`` inside its partition, with one broadcast row per partition for the key after
+    the partition's last. Transitions are summed per id before they meet the sale ids, so
+    that join sees a handful of rows per id.
     """
-    from lakeledger.plans.statistics import ordered_positions
+    from lakeledger.plans.statistics import with_following
 
     keyed = events.groupBy("transaction_id", "date", "status").agg(F.count(F.lit(1)).alias("_n"))
-    positioned = ordered_positions(keyed, ["transaction_id", "date", "status"])
-    following = positioned.select(
-        (F.col("_pos") - 1).alias("_pos"),
-        F.col("transaction_id").alias("_next_id"),
-        F.col("date").alias("_next_date"),
-        F.col("status").alias("to_status"),
-    )
-    between_keys = (
-        positioned.join(following, "_pos")
-        .filter(F.col("transaction_id") == F.col("_next_id"))
-        .select(
-            "transaction_id",
-            F.col("status").alias("from_status"),
-            "to_status",
-            F.lit(1).cast("bigint").alias("_count"),
-            F.timestamp_diff("MICROSECOND", F.col("date"), F.col("_next_date")).cast(_MICROS_SUM).alias("_micros"),
-        )
+    paired = with_following(keyed, ["transaction_id", "date", "status"], ["transaction_id", "date", "status"])
+    between_keys = paired.filter(F.col("transaction_id") == F.col("_next.transaction_id")).select(
+        "transaction_id",
+        F.col("status").alias("from_status"),
+        F.col("_next.status").alias("to_status"),
+        F.lit(1).cast("bigint").alias("_count"),
+        F.timestamp_diff("MICROSECOND", F.col("date"), F.col("_next.date")).cast(_MICROS_SUM).alias("_micros"),
     )
-    within_keys = keyed.filter(F.col("_n") > 1).select(
+    within_keys = paired.filter(F.col("_n") > 1).select(
         "transaction_id",
         F.col("status").alias("from_status"),
         F.col("status").alias("to_status"),

@@ -19,23 +19,29 @@ from lakeledger.functions.parsing import first_field
 from lakeledger.operators.dimensions import broadcast_if_bounded
 
 
-def ordered_positions(df: DataFrame, order: list[str]) -> DataFrame:
-    """``df`` plus ``_pos``, the 0-based global position of each row in ``order``.
+def range_ordered(df: DataFrame, order: list[str]) -> DataFrame:
+    """``df`` range-partitioned and sorted by ``order``, plus ``_p`` (its partition) and
+    ``_id`` (increasing within the partition), checkpointed to the shared checkpoint folder.
 
-    Rows are range-partitioned by ``order`` (so a group holding a large share of the rows
-    is spread over many partitions), sorted within partitions and checkpointed to the
-    shared checkpoint folder, so positions and per-partition counts come from the same
-    materialised order. Only the per-partition offset table (one row per shuffle
-    partition) is broadcast.
+    A group holding a large share of the rows is spread over many partitions, and the
+    checkpoint pins the order so every later use sees the same partitions and ids.
     """
-    spark = df.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    ordered = (
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    return (
         df.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
         .select("*", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_id"))
         .checkpoint(eager=True)
     )
+
+
+def ordered_positions(df: DataFrame, order: list[str]) -> DataFrame:
+    """``df`` plus ``_pos``, the 0-based global position of each row in ``order``.
+
+    Positions come from ``range_ordered`` and per-partition counts; only the
+    per-partition offset table (one row per shuffle partition) is broadcast.
+    """
+    ordered = range_ordered(df, order)
     per_part = ordered.groupBy("_p").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select("_p", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -44,6 +50,26 @@ def ordered_positions(df: DataFrame, order: list[str]) -> DataFrame:
     )
 
 
+def with_following(df: DataFrame, order: list[str], carried: list[str]) -> DataFrame:
+    """``df`` plus ``_next``, a struct of ``carried`` from the row that follows in ``order``
+    (NULL for the last row).
+
+    Rows are range-ordered; within a partition the following row comes from ``lead``, and
+    the last row of a partition takes the first row of the next non-empty partition from a
+    table of one row per partition, which is broadcast. No group is gathered in one task.
+    """
+    ordered = range_ordered(df, order)
+    carried_row = F.struct(*[F.col(c) for c in carried])
+    in_partition = Window.partitionBy("_p").orderBy("_id")
+    firsts = ordered.groupBy("_p").agg(F.min_by(carried_row, F.col("_id")).alias("_first"))
+    boundary = firsts.select("_p", F.lead("_first").over(Window.orderBy("_p")).alias("_boundary"))
+    return (
+        ordered.select("*", F.lead(carried_row).over(in_partition).alias("_lead"))
+        .join(F.broadcast(boundary), "_p", "left")
+        .select(*df.columns, F.coalesce(F.col("_lead"), F.col("_boundary")).alias("_next"))
+    )
+
+
 def _positions(df: DataFrame, group: str, value: str) -> DataFrame:
     """``(_g, _v, _pos)`` with ``_pos`` the 0-based global position in ``(group, value)`` order."""
     return ordered_positions(df.select(F.col(group).alias("_g"), F.col(value).alias("_v")), ["_g", "_v"])

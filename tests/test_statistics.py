@@ -33,6 +33,21 @@ def test_exact_order_statistics_with_a_hot_group(spark):
         assert got[g].min_value == values[0] and got[g].max_value == values[-1]
 
 
+def test_following_row_crosses_partitions_of_a_hot_group(spark):
+    rng = random.Random(5)
+    rows = [("hot", rng.randint(0, 400)) for _ in range(2000)] + [(f"k{i % 23}", rng.randint(0, 9)) for i in range(300)]
+    rows = sorted(set(rows))
+    df = spark.createDataFrame(rows, "g string, v int").repartition(5)
+    got = {
+        (r.g, r.v): (r._next.g, r._next.v) if r._next else None
+        for r in ST.with_following(df, ["g", "v"], ["g", "v"]).collect()
+    }
+    want = {rows[i]: rows[i + 1] if i + 1 < len(rows) else None for i in range(len(rows))}
+    assert got == want
+    parts = ST.range_ordered(df, ["g", "v"]).filter(F.col("g") == "hot").select("_p").distinct().count()
+    assert parts > 1
+
+
 def test_approx_quantiles_within_rank_error(spark, mid_dir):
     fact = jobs.consolidated_fact(spark, mid_dir).filter(F.col("conversion_time_hours").isNotNull())
     values = defaultdict(list)
