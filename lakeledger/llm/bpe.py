@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import gc
 import json
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -18,12 +19,13 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeledger.llm.texts import ChunkEncoder, binary_rows, slices
+from lakeledger.llm.texts import ChunkEncoder, Recent, binary_rows, slices
 
 # The split pattern of byte-level BPE vocabularies of this kind.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 END = -1
-TRIE_WORDS = 50_000
+# How many words, and pairs of tokens, a worker remembers.
+REMEMBERED = 300_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -48,8 +50,12 @@ class BytePairModel:
         self.merges = {(vocabulary[left], vocabulary[right]): (rank, vocabulary[left + right]) for rank, (left, right) in enumerate(pairs)}
         # A token that its own merges do not rebuild never appears in an encoding.
         self.tokens = {spelled[text]: number for text, number in vocabulary.items() if self.merge(spelled[text]) == [number]}
-        self.longest = max(map(len, self.tokens))
-        self.follows: dict[tuple[int, int], bool] = {}
+        self.heads: dict[bytes, int | None] = {token[:size]: None for token in self.tokens for size in range(len(token) + 1)}
+        self.heads[b""] = 0
+        self.read, self.endings, self.steps = [b""], [[]], {}
+        self.sizes = {number: len(value) for number, value in self.bytes_of.items()}
+        self.follows: dict[int, bool] = {}
+        self.words = Recent(REMEMBERED)
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         table = [self.bytes_of.get(number, b"") for number in range(max(self.bytes_of) + 1)]
         self.table = pa.array(table, pa.large_binary())
@@ -66,49 +72,67 @@ class BytePairModel:
             parts[place : place + 2] = [self.merges[parts[place], parts[place + 1]][1]]
         return parts
 
-    def stays_split(self, left: int, right: int) -> bool:
-        """Whether the two tokens next to each other are the encoding of their joined bytes."""
-        known = self.follows.get((left, right))
-        if known is None:
-            if len(self.follows) > 1_000_000:
-                self.follows.clear()
-            known = self.follows[left, right] = self.merge(self.bytes_of[left] + self.bytes_of[right]) == [left, right]
-        return known
-
-    def encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Ids of distinct words, each as little-endian 32-bit integers, by one walk over their trie."""
-        trie: dict = {}
+    def stays_split(self, pair: int) -> bool:
+        """Whether two tokens next to each other are the encoding of their joined bytes."""
+        left, right = pair >> 32, pair & 0xFFFFFFFF
+        if len(self.follows) > REMEMBERED:
+            self.follows.clear()
+        apart = self.follows[pair] = self.merge(self.bytes_of[left] + self.bytes_of[right]) == [left, right]
+        return apart
+
+    def advance(self, step: int) -> int:
+        """The state after one more byte: the longest end of what was read that begins a token.
+
+        ``endings`` has the tokens that end at each state, the longest first.
+        """
+        text = self.read[step >> 8] + bytes([step & 255])
+        while text not in self.heads:
+            text = text[1:]
+        state = self.heads[text]
+        if state is None:
+            state = self.heads[text] = len(self.read)
+            self.read.append(text)
+            self.endings.append([(len(text) - start, self.tokens[text[start:]]) for start in range(len(text)) if text[start:] in self.tokens])
+        self.steps[step] = state
+        return state
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of sorted, distinct words, each as little-endian 32-bit integers.
+
+        Sorted words are their trie laid out depth first: each branches off the path of the one
+        before where the two differ. ``last`` and ``states`` hold what was found along the path.
+        """
+        follows, stays_split, steps, endings, sizes = self.follows, self.stays_split, self.steps, self.endings, self.sizes
+        last, states, encoded, before = [END], [0], [], b""
         for word in words:
-            node = trie
-            for byte in word:
-                below = node.get(byte)
-                if below is None:
-                    below = node[byte] = {}
-                node = below
-            node[END] = word
-        encoded: dict[bytes, bytes] = {}
-        tokens, stays_split = self.tokens, self.stays_split
-        path, last = bytearray(), [END]
-        waiting = [(trie, 0, 0)]
-        while waiting:
-            node, depth, byte = waiting.pop()
-            if depth:
-                del path[depth - 1 :], last[depth:]
-                path.append(byte)
-                for start in range(max(0, depth - self.longest), depth):
-                    token = tokens.get(bytes(path[start:]))
-                    if token is not None and (start == 0 or stays_split(last[start], token)):
-                        last.append(token)
+            depth = 0
+            for one, other in zip(before, word):
+                if one != other:
+                    break
+                depth += 1
+            before = word
+            del last[depth + 1 :], states[depth + 1 :]
+            state = states[depth]
+            for byte in word[depth:]:
+                depth += 1
+                step = state << 8 | byte
+                state = steps.get(step)
+                if state is None:
+                    state = self.advance(step)
+                states.append(state)
+                for size, token in endings[state]:
+                    if size == depth:
                         break
-            for byte, below in node.items():
-                if byte != END:
-                    waiting.append((below, depth + 1, byte))
-            if END in node:
-                ids, end = [], depth
-                while end:
-                    ids.append(last[end])
-                    end -= len(self.bytes_of[last[end]])
-                encoded[node[END]] = np.array(ids[::-1], dtype="<u4").tobytes()
+                    pair = last[depth - size] << 32 | token
+                    apart = follows.get(pair)
+                    if apart or (apart is None and stays_split(pair)):
+                        break
+                last.append(token)
+            ids = []
+            while depth:
+                ids.append(last[depth])
+                depth -= sizes[last[depth]]
+            encoded.append(array("I", ids[::-1]).tobytes())
         return encoded
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -117,11 +141,15 @@ class BytePairModel:
         for text in texts:
             runs = self.split_special.split(text) if self.split_special else [text]
             split.append([piece for run in runs for piece in ([run] if run in self.special else WORDS.findall(run))])
-        words = sorted({piece.encode() for pieces in split for piece in pieces if piece not in self.special})
-        encoded = {text.encode(): np.array([number], dtype="<u4").tobytes() for text, number in self.special.items()}
-        for start in range(0, len(words), TRIE_WORDS):
-            encoded |= self.encode_words(words[start : start + TRIE_WORDS])
-        return [b"".join([encoded[piece.encode()] for piece in pieces]) for pieces in split]
+        encoded = {piece: self.words.get(piece) for pieces in split for piece in pieces}
+        encoded |= {text: array("I", [number]).tobytes() for text, number in self.special.items()}
+        words = sorted(piece.encode() for piece, ids in encoded.items() if ids is None)
+        for word, ids in zip(words, self.encode_words(words)):
+            piece = word.decode()
+            encoded[piece] = ids
+            if len(word) <= 40:
+                self.words.put(piece, ids)
+        return [b"".join([encoded[piece] for piece in pieces]) for pieces in split]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The text of each run of ids; bytes that are no UTF-8 become replacement characters."""
@@ -150,7 +178,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_column: str = "do
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches):
-        gc.disable()  # the tries hold no cycles, and tracing them takes longer than building them
+        gc.disable()  # nothing here makes cycles, and looking for them takes longer than the work
         own = model(definition.value)
         for batch in slices(batches, "text"):
             offsets, ids = own.encoder(batch.column("text"))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.llm import bpe, language_id, mixing, repeats, simhash
+from lakeledger.llm import bpe, host_quality, language_id, main_text, mixing, repeats, simhash, token_files, vector_search
+from lakeledger.session import work_dir
 from lakeledger.sources.storage import read_table
 
 
@@ -67,3 +69,26 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document once runs of 13 words that an earlier one has are cut."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeats.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def judge_documents_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word, line and symbol counts of every document, and whether it and its host pass the rules."""
+    return host_quality.judge_by_host(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches, among all vectors, of every fiftieth one."""
+    return vector_search.search(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def store_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents' token ids to compressed files, and describe each document as read back from them."""
+    path = work_dir(spark, f"tokens-{uuid.uuid4().hex}")
+    token_files.write_tokens(read_table(spark, tables_dir, "documents"), path, tokenizer_path("byte_bpe_50k.json"))
+    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))

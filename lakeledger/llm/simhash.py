@@ -8,8 +8,9 @@ sent to every anchor in that range, and fingerprints are compared only at a comm
 
 from __future__ import annotations
 
-from functools import lru_cache
-from itertools import chain
+from functools import lru_cache, reduce
+from itertools import chain, combinations
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,25 @@ CHUNK = (1 << CODE_BITS) - 1
 MANY = 48
 
 
+def majority(hashes: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Per run of hashes, the bits that are set in more than half of them; 0 for an empty run.
+
+    The bits of one byte are counted together, in the eight bytes of a 64-bit sum that takes up to 255 hashes.
+    """
+    values = np.zeros(len(runs), np.uint64)
+    filled = np.flatnonzero(runs)
+    if not len(filled):
+        return values
+    lanes = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").view("<u8")[:, 0]
+    parts = -(-runs[filled] // 255)
+    starts = spread(np.zeros_like(parts), parts) * 255 + np.repeat((np.cumsum(runs) - runs)[filled], parts)
+    octets = hashes.view(np.uint8).reshape(-1, 8)
+    sums = np.concatenate([np.add.reduceat(lanes[octets[:, place]], starts).view(np.uint8).reshape(-1, 8) for place in range(8)], axis=1)
+    votes = np.add.reduceat(sums.astype(np.int64), np.cumsum(parts) - parts, axis=0)
+    values[filled] = np.packbits(2 * votes > runs[filled, None], axis=1, bitorder="little").view("<u8")[:, 0]
+    return values
+
+
 def fingerprints(docs: DataFrame, shingle: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The 64-bit SimHash of every whole text, as a signed long in ``fingerprint``.
 
@@ -39,7 +59,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_column: str = "doc_id", t
     """
 
     def hashed(batches):
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text"):
             offsets, words = split_words(pc.ascii_lower(pc.fill_null(batch.column("text").cast(pa.string()), "")))
             counts = np.diff(offsets)
             runs = np.where(counts >= shingle, counts - shingle + 1, np.minimum(counts, 1))
@@ -47,15 +67,10 @@ def fingerprints(docs: DataFrame, shingle: int = 3, id_column: str = "doc_id", t
             last = np.minimum(first + shingle, np.repeat(offsets[1:], runs)) - 1
             ends = np.cumsum(pc.binary_length(words).to_numpy().astype(np.int64) + 1)
             starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
-            joined = " ".join(words.to_pylist()).encode()
+            joined = pc.binary_join_element_wise(words, "", " ").buffers()[2].to_pybytes() if len(words) else b""
             digest = xxhash.xxh64_intdigest
             hashes = np.fromiter((digest(joined[a:b], 42) for a, b in zip(starts[first].tolist(), (ends[last] - 1).tolist())), "<u8", len(first))
-            values = np.zeros(len(counts), np.uint64)
-            filled = np.flatnonzero(runs)
-            if len(filled):
-                bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-                votes = np.add.reduceat(bits, (np.cumsum(runs) - runs)[filled], axis=0, dtype=np.int64)
-                values[filled] = np.packbits(2 * votes > runs[filled, None], axis=1, bitorder="little").view("<u8")[:, 0]
+            values = majority(hashes, runs)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(values.view(np.int64))], ["id", "fingerprint"])
 
     kind = docs.schema[id_column].dataType.simpleString()
@@ -71,22 +86,30 @@ def syndromes(words: np.ndarray) -> np.ndarray:
     return rest
 
 
+def combinations_of(words: list[int], most: int) -> np.ndarray:
+    """The exclusive or of every choice of at most ``most`` of the words."""
+    found = {0}
+    for word in words if most >= len(words) else []:
+        found |= {word ^ other for other in found}
+    if most < len(words):
+        found = {reduce(xor, some, 0) for size in range(most + 1) for some in combinations(words, size)}
+    return np.array(sorted(found), np.int64)
+
+
 @lru_cache(maxsize=4)
 def code_tables(reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each syndrome its smallest error, and code words near that error, ordered by distance.
 
     Returns errors, the words (one row per syndrome) and how many of them lie within each distance up to ``reach``.
     """
-    every = np.arange(1 << CODE_BITS, dtype=np.int64)
-    weights = np.bitwise_count(every)
-    light = every[weights <= CODE_RADIUS]
+    light = combinations_of([1 << bit for bit in range(CODE_BITS)], CODE_RADIUS)
     errors = np.zeros(1 << 11, np.int64)
     errors[syndromes(light)] = light
-    code = every[syndromes(every) == 0]
-    distance = np.bitwise_count(errors[:, None] ^ code[None, :])
-    order = np.argsort(distance, axis=1, kind="stable")
+    code = combinations_of([GOLAY_GENERATOR << shift for shift in range(12)], 12)
+    distance = np.bitwise_count(errors[:, None].astype(np.int32) ^ code[None, :].astype(np.int32))
     within = np.stack([(distance <= most).sum(axis=1) for most in range(reach + 1)], axis=1)
-    return errors, code[order[:, : within.max()]], within
+    near = np.stack([code[np.argsort(row, kind="stable")[: within.max()]] for row in distance])
+    return errors, near, within
 
 
 def nearby_anchors(values: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray]:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def slices(batches, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -28,6 +28,7 @@ def slices(batches, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordB
         cuts = np.flatnonzero(np.diff(ends // most)) + 1
         for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
             yield batch.slice(start, stop - start)
+            pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -75,31 +76,48 @@ def space_chunks(texts: pa.Array, special: str) -> tuple[np.ndarray, np.ndarray,
     return offsets, codes, chunks + texts.take(pa.array(rows)).to_pylist()
 
 
+class Recent:
+    """A dictionary that forgets what has not been used for long, so that it stays below ``most`` entries."""
+
+    def __init__(self, most: int):
+        self.half, self.new, self.old = most // 2, {}, {}
+
+    def get(self, key):
+        value = self.new.get(key)
+        if value is None:
+            value = self.old.get(key)
+            if value is not None:
+                self.put(key, value)
+        return value
+
+    def put(self, key, value) -> None:
+        if len(self.new) >= self.half:
+            self.new, self.old = {}, self.new
+        self.new[key] = value
+
+
 class ChunkEncoder:
     """Token ids of many texts, encoding each distinct chunk once and remembering short ones.
 
     ``encode`` maps a list of strings to their ids, each as little-endian 32-bit integers.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], special: str, remember: int = 400_000):
-        self.encode, self.special, self.remember = encode, special, remember
-        self.known: dict[str, bytes] = {}
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], special: str, remember: int = 300_000):
+        self.encode, self.special = encode, special
+        self.known = Recent(remember)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Offsets per text (one more than texts) and all ids."""
         offsets, codes, chunks = space_chunks(texts, self.special)
         found = [self.known.get(chunk) for chunk in chunks]
         missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self.known) > self.remember:
-            self.known.clear()
         for place, ids in zip(missing, self.encode([chunks[place] for place in missing])):
             found[place] = ids
             if len(chunks[place]) <= 40:
-                self.known[chunks[place]] = ids
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        ids = np.frombuffer(b"".join(found), dtype="<u4")
-        counts = lengths[codes]
-        return np.concatenate([[0], np.cumsum(counts)])[offsets], ids[spread((np.cumsum(lengths) - lengths)[codes], counts)]
+                self.known.put(chunks[place], ids)
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), dtype="<u4"))).take(pa.array(codes))
+        return ids.offsets.to_numpy().astype(np.int64)[offsets], ids.flatten().to_numpy()
 
 
 def binary_rows(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
