@@ -25,7 +25,7 @@ from lakeledger.llm.texts import ChunkEncoder, Recent, binary_rows, slices
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 END = -1
 # How many words, and pairs of tokens, a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 
 def byte_letters() -> dict[str, int]:

@@ -9,16 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeledger.llm.columns import let
 from lakeledger.session import ensure_checkpoint_dir
 
 BLANKS = r"[\x20\x09-\x0D]+"
 
 
-def let(value: Column, body) -> Column:
-    """``body`` of a value that is computed once, however often ``body`` uses it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def repeated_words(words: Column) -> Column:
     """Words that lie in a run of three words which the text has twice or more, the first one included."""
     runs = F.transform(

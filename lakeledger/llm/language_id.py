@@ -197,7 +197,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -
         for batch in slices(batches, text_column):
             offsets, words = letter_words(batch.column(text_column))
             distinct = words.dictionary.to_pylist()
-            if len(known) > 200_000:
+            if len(known) > 150_000:
                 known.clear()
                 table = table[:0]
             new = [word for word in distinct if word not in known]

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeledger.llm.columns import let
 from lakeledger.session import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -144,9 +145,12 @@ def mix_sources(docs: DataFrame, weigh, most_repeats: int = 3, seed: int = 7) ->
 
 def taken_text(text, pieces, most_repeats: int = 3):
     """The words that a mix takes from a text, with the white space before them; each repeat begins a new line."""
-    words = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    rounds = [
-        F.array_join(F.flatten(F.transform(F.filter(pieces, lambda piece: piece["times"] > turn), lambda piece: F.slice(words, (piece["first"] + 1).cast("int"), piece["words"].cast("int")))), "")
-        for turn in range(most_repeats)
-    ]
-    return F.array_join(F.filter(F.array(*rounds), lambda part: part != ""), "\n")
+
+    def taken(words):
+        rounds = [
+            F.array_join(F.flatten(F.transform(F.filter(pieces, lambda piece: piece["times"] > turn), lambda piece: F.slice(words, (piece["first"] + 1).cast("int"), piece["words"].cast("int")))), "")
+            for turn in range(most_repeats)
+        ]
+        return F.array_join(F.filter(F.array(*rounds), lambda part: part != ""), "\n")
+
+    return let(F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), taken)

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def slices(batches, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -102,7 +102,7 @@ class ChunkEncoder:
     ``encode`` maps a list of strings to their ids, each as little-endian 32-bit integers.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], special: str, remember: int = 300_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], special: str, remember: int = 150_000):
         self.encode, self.special = encode, special
         self.known = Recent(remember)
 
