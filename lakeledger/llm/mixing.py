@@ -136,7 +136,7 @@ def mix_sources(docs: DataFrame, weigh, most_repeats: int = 3, seed: int = 7) ->
     )
     piece = F.struct("first", "words", F.coalesce("times", F.lit(0)).alias("times"))
     return (
-        parts.join(uses, ["number", "block"], "left")
+        parts.join(uses.hint("merge"), ["number", "block"], "left")  # uses has a row per block, which Spark cannot foresee
         .groupBy("number", "chunk", "place", "doc_id", "size", "source_size", "target")
         .agg(F.coalesce(F.sum(F.col("words") * F.col("times")), F.lit(0)).alias("taken"), F.sort_array(F.collect_list(F.when(F.col("first").isNotNull(), piece))).alias("pieces"))
         .select("doc_id", "size", "source_size", "target", "taken", "pieces")
