@@ -14,9 +14,10 @@ _WS = r"[ \t\n\x0B\f\r]"
 
 # Number grammar of the sales feed: optional sign, digits with single underscores between
 # digits, optional point and fraction, optional exponent; or inf / infinity / nan in any case.
+# Digit groups repeat possessively, so a number of any length is matched without recursion.
 AMOUNT_PATTERN = (
     r"(?i)^" + _WS + r"*[+-]?("
-    r"((\d+(_\d+)*)?\.\d+(_\d+)*|\d+(_\d+)*\.?)(e[+-]?\d+(_\d+)*)?"
+    r"((\d++(_\d++)*+)?\.\d++(_\d++)*+|\d++(_\d++)*+\.?)(e[+-]?\d++(_\d++)*+)?"
     r"|inf(inity)?|nan)" + _WS + r"*\z"
 )
 

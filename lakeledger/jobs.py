@@ -24,14 +24,14 @@ from lakeledger.plans import consolidate as C
 from lakeledger.plans import incremental as INC
 from lakeledger.plans import reports as R
 from lakeledger.plans import statistics as ST
-from lakeledger.session import input_key, work_dir
+from lakeledger.session import input_key, output_dir
 from lakeledger.streaming import feeds as STREAM
 from lakeledger.sources import storage
 from lakeledger.sources.landing import silver_to_landing, write_landing
 
 
 def _feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return storage.read_feed(spark, tables_dir, "sales_feed"), storage.read_feed(spark, tables_dir, "status_feed")
+    return storage.read_table(spark, tables_dir, "sales_feed"), storage.read_table(spark, tables_dir, "status_feed")
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -39,6 +39,11 @@ def _lines(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return V.feed_lines(sales), V.feed_lines(status)
 
 
+def _output(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where the outputs made from one folder of tables stay."""
+    return output_dir(spark, f"{input_key(tables_dir)}/{name}")
+
+
 def _rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.read_table(spark, tables_dir, "fx_rates")
 
@@ -114,12 +119,18 @@ def parse_status_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.parse_status_dates(status)
 
 
-def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every rejected feed line with its reason and reject text."""
+def _rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     sales, status = _lines(spark, tables_dir)
     return V.quarantine_rejects(sales, status)
 
 
+def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every rejected feed line with its reason to the reject folder, replacing it; returns the rejects."""
+    rejects = _rejects(spark, tables_dir)
+    storage.write_rejects(rejects, _output(spark, tables_dir, "rejects"))
+    return rejects
+
+
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected and dropped feed lines per source and reason, with their share."""
     sales, status = _lines(spark, tables_dir)
@@ -154,8 +165,10 @@ def cogroup_sales_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Nested Silver records from the feeds (lazy; ``consolidate_daily`` writes them)."""
-    return built_silver(spark, tables_dir)
+    """Write the feeds' rejects and nested Silver records, replacing both; returns the stored records."""
+    storage.write_rejects(_rejects(spark, tables_dir), _output(spark, tables_dir, "rejects"))
+    records = quality.enforce_silver_schema(built_silver(spark, tables_dir), S.SILVER_SCHEMA)
+    return storage.replace_table(spark, records, _output(spark, tables_dir, "silver"))
 
 
 def orphan_status_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,8 +193,8 @@ def line_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_fx_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rate seed as a typed table."""
-    return gold.load_fx_rates(_rates(spark, tables_dir))
+    """Load the rate seed as a typed table, replacing the stored one; returns the stored rates."""
+    return storage.replace_table(spark, gold.load_fx_rates(_rates(spark, tables_dir)), _output(spark, tables_dir, "fx_rates"))
 
 
 def stage_sales_from_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,7 +225,12 @@ def status_milestones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_fact(spark: SparkSession, tables_dir: str, build_time: _dt.datetime = S.PINNED_CLOCK) -> DataFrame:
-    """The sixteen-column fact from the Silver table (ids may repeat)."""
+    """Build the sixteen-column fact from the Silver table, replacing the stored one; returns the stored rows."""
+    return storage.replace_table(spark, _silver_fact(spark, tables_dir, build_time), _output(spark, tables_dir, "silver_fact"))
+
+
+def _silver_fact(spark: SparkSession, tables_dir: str, build_time: _dt.datetime = S.PINNED_CLOCK) -> DataFrame:
+    """The fact rows of the Silver table (ids may repeat), computed lazily."""
     staging = gold.stage_sales_from_silver(_silver_table(spark, tables_dir))
     return gold.build_fact(staging, _rates(spark, tables_dir), build_time)
 
@@ -220,14 +238,16 @@ def build_fact(spark: SparkSession, tables_dir: str, build_time: _dt.datetime =
 def build_fact_from_landing(
     spark: SparkSession, tables_dir: str, build_time: _dt.datetime = S.PINNED_CLOCK
 ) -> DataFrame:
-    """The same fact built from the JSON landing table."""
-    staging = stage_sales_from_landing(spark, tables_dir)
-    return gold.build_fact(staging, _rates(spark, tables_dir), build_time)
+    """Seed the rate table, build the staging view and from both the fact, replacing the stored one."""
+    rates = load_fx_rates(spark, tables_dir)
+    stage_sales_from_landing(spark, tables_dir)
+    fact = gold.build_fact(spark.table("stg_sales"), rates, build_time)
+    return storage.replace_table(spark, fact, _output(spark, tables_dir, "landing_fact"))
 
 
 def fact_kpi_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net revenue and KPI labels of every fact row."""
-    return gold.fact_kpi_labels(build_fact(spark, tables_dir))
+    return gold.fact_kpi_labels(_silver_fact(spark, tables_dir))
 
 
 def active_flag_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,7 +259,7 @@ def load_silver_landing(spark: SparkSession, tables_dir: str, out_path: str | No
     """Copy every Silver file into the JSON landing table, replacing it; returns the stored rows."""
     silver_path = storage.table_path(tables_dir, "sales_enriched")
     landing = silver_to_landing(storage.read_silver(spark, silver_path))
-    target = out_path or work_dir(spark, f"landing/{input_key(tables_dir)}/sales_enriched")
+    target = out_path or _output(spark, tables_dir, "sales_enriched_json")
     write_landing(landing, target)
     return spark.read.parquet(target)
 
@@ -249,12 +269,12 @@ def load_silver_landing(spark: SparkSession, tables_dir: str, out_path: str | No
 
 def expect_unique_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction ids repeated in the fact."""
-    return quality.expect_unique_transaction(build_fact(spark, tables_dir))
+    return quality.expect_unique_transaction(_silver_fact(spark, tables_dir))
 
 
 def expect_amount_usd_min(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows below one cent."""
-    return quality.expect_amount_usd_min(build_fact(spark, tables_dir))
+    return quality.expect_amount_usd_min(_silver_fact(spark, tables_dir))
 
 
 def fact_quality_gate(spark: SparkSession, tables_dir: str, raise_on_failure: bool = False) -> DataFrame:
@@ -263,7 +283,7 @@ def fact_quality_gate(spark: SparkSession, tables_dir: str, raise_on_failure: bo
     The report is returned; pass ``raise_on_failure=True`` to fail the run on a violation
     as the daily job does.
     """
-    return quality.fact_quality_gate(build_fact(spark, tables_dir), raise_on_failure=raise_on_failure)
+    return quality.fact_quality_gate(_silver_fact(spark, tables_dir), raise_on_failure=raise_on_failure)
 
 
 def check_silver_ready(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,13 +309,13 @@ def consolidate_daily(
 ) -> DataFrame:
     """Run the daily consolidation over the feed tables and return the published fact.
 
-    Outputs go under ``out_root``, by default a folder in the session's shared checkpoint
-    location. When the quality gate fails nothing is published and the rows the gate
+    Outputs go under ``out_root``, by default a folder in the session's
+    warehouse. When the quality gate fails nothing is published and the rows the gate
     judged are returned instead (the failure is logged); use ``plans.consolidate`` directly
     to have the run raise.
     """
     sales, status = _feeds(spark, tables_dir)
-    root = out_root or work_dir(spark, f"consolidation/{input_key(tables_dir)}")
+    root = out_root or _output(spark, tables_dir, "consolidation")
     try:
         return C.consolidate(spark, sales, status, _rates(spark, tables_dir), root, run_time, build_time, batch_id)
     except quality.QualityGateError as failure:
@@ -317,7 +337,7 @@ def rerun_consolidation(
     Like ``consolidate_daily``, returns the judged rows when the quality gate fails.
     """
     sales, status = _feeds(spark, tables_dir)
-    root = out_root or work_dir(spark, f"consolidation/{input_key(tables_dir)}")
+    root = out_root or _output(spark, tables_dir, "consolidation")
     try:
         return C.consolidate_with_retries(
             spark, sales, status, _rates(spark, tables_dir), root, run_time, build_time, batch_id
@@ -366,13 +386,13 @@ def missing_rate_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
 def status_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records reaching each lifecycle status."""
     sale_ids, events = _sale_ids_and_events(spark, tables_dir)
-    return R.status_funnel_from_events(sale_ids, events)
+    return R.status_funnel(sale_ids, events)
 
 
 def status_sequence_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver records whose history is out of business order."""
     sale_ids, events = _sale_ids_and_events(spark, tables_dir)
-    return R.status_sequence_anomalies_from_events(sale_ids, events)
+    return R.status_sequence_anomalies(sale_ids, events)
 
 
 def stuck_transactions(
@@ -420,7 +440,13 @@ def late_status_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def status_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Adjacent status transitions in Silver histories, with mean gap in minutes."""
     sale_ids, events = _sale_ids_and_events(spark, tables_dir)
-    return R.status_transition_counts_from_events(sale_ids, events)
+    return R.status_transition_counts(sale_ids, events)
+
+
+def silver_hot_id_report(spark: SparkSession, tables_dir: str, max_events: int = 100) -> DataFrame:
+    """Ids whose Silver history has more than ``max_events`` entries."""
+    sale_ids, events = _sale_ids_and_events(spark, tables_dir)
+    return R.silver_hot_id_report(sale_ids, events, max_events)
 
 
 # Order statistics, sketches and samples
@@ -450,7 +476,7 @@ def approx_hot_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFram
 
 def sample_rejects_per_reason(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Up to 100 uniformly sampled rejects per source and reason."""
-    return ST.sample_rejects_per_reason(quarantine_rejects(spark, tables_dir), seed)
+    return ST.sample_rejects_per_reason(_rejects(spark, tables_dir), seed)
 
 
 def amount_outliers_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -464,14 +490,15 @@ def amount_outliers_by_currency(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _streams(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return (
-        STREAM.feed_stream(spark, tables_dir, "sales_feed.parquet"),
-        STREAM.feed_stream(spark, tables_dir, "status_feed.parquet"),
-    )
+    def stream(name: str) -> DataFrame:
+        path = storage.table_path(tables_dir, name)
+        return STREAM.feed_stream(spark, path) if storage.is_folder(spark, path) else STREAM.feed_stream(spark, tables_dir, f"{name}.parquet")
+
+    return stream("sales_feed"), stream("status_feed")
 
 
 def _stream_dir(spark: SparkSession, tables_dir: str, out_root: str | None) -> str:
-    return (out_root or work_dir(spark, f"streams/{input_key(tables_dir)}")).rstrip("/")
+    return (out_root or _output(spark, tables_dir, "streams")).rstrip("/")
 
 
 def stream_quarantine(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
@@ -516,7 +543,7 @@ def incremental_fact_merge(
     so the final fact can be compared with the full daily consolidation.
     """
     sales, status = _feeds(spark, tables_dir)
-    root = state_root or work_dir(spark, f"incremental/{input_key(tables_dir)}/{storage.new_version()}")
+    root = state_root or _output(spark, tables_dir, f"incremental/{storage.new_version()}")
     fact = INC.incremental_consolidation(
         spark, sales, status, _rates(spark, tables_dir), root, run_time, build_time, fail_on_gate=False
     )

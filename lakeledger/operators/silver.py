@@ -122,8 +122,11 @@ def build_silver(
 
 
 def orphan_status_logs(sales_lines: DataFrame, status_lines: DataFrame) -> DataFrame:
-    """Valid status lines (dates unchecked) whose id has no valid sale line."""
-    sale_ids = V.valid_sales(sales_lines).select("transaction_id").distinct()
+    """Valid status lines (dates unchecked) whose id has no valid sale line.
+
+    An anti-join needs no distinct ids; without that aggregate Spark can split a hot id's lines.
+    """
+    sale_ids = V.valid_sales(sales_lines).select("transaction_id")
     return (
         V.valid_status_lines(status_lines)
         .join(sale_ids, "transaction_id", "left_anti")

@@ -1,6 +1,6 @@
 """Incremental consolidation: merge each day's new feed files into stored state.
 
-Feed files are processed in batches by drop date (the date in their path), in date order.
+Feed files are processed in batches by drop date (the date in their path), in date order; files without a date in their path form the last batch.
 The stored state has two tables keyed for idempotent merges:
 
 * ``sales``  – the winning valid sale per transaction id (earliest ``(file_name, line_no)``);
@@ -33,20 +33,20 @@ from lakeledger.sources import storage
 log = logging.getLogger(__name__)
 
 
-def drop_dates(sales_feed: DataFrame, status_feed: DataFrame) -> list[_dt.date]:
-    """The distinct drop dates of both feeds, in order (one row per calendar day reaches the driver)."""
+def drop_dates(sales_feed: DataFrame, status_feed: DataFrame) -> list[_dt.date | None]:
+    """The distinct drop dates of both feeds in order, with None last if any file has no date in its path."""
     dates = (
         sales_feed.select(drop_date(F.col("file_name"), "pos/").alias("d"))
         .unionByName(status_feed.select(drop_date(F.col("file_name"), "status/").alias("d")))
-        .filter(F.col("d").isNotNull())
         .distinct()
         .collect()
     )
-    return sorted(r.d for r in dates)
+    return sorted((r.d for r in dates), key=lambda day: (day is None, day or _dt.date.min))
 
 
-def _batch(feed: DataFrame, prefix: str, day: _dt.date) -> DataFrame:
-    return feed.filter(F.col("file_name").startswith(f"{prefix}{day.isoformat()}/"))
+def _batch(feed: DataFrame, prefix: str, day: _dt.date | None) -> DataFrame:
+    """The lines of the files dropped on ``day``; each file is in exactly one batch."""
+    return feed.filter(drop_date(F.col("file_name"), prefix).eqNullSafe(F.lit(day).cast("date")))
 
 
 def _state(spark: SparkSession, root: str, names: tuple[str, ...] = ("sales", "events")) -> dict[str, DataFrame] | None:
@@ -134,5 +134,5 @@ def incremental_consolidation(
             rates_checked=True,
         )
     if fact is None:
-        raise ValueError("the feeds hold no dated files to merge")
+        raise ValueError("the feeds hold no files to merge")
     return fact

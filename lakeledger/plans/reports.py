@@ -106,20 +106,6 @@ def missing_rate_exposure(winners: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def _with_status(history: Column, status: str) -> Column:
-    return F.filter(history, lambda e: e["status"] == status)
-
-
-def status_funnel(records: DataFrame) -> DataFrame:
-    """Per lifecycle status: records that reached it, events with it, and the share of records.
-
-    Counts come from each record's own history, so there is no explode and one global
-    aggregate; the four output rows always appear.
-    """
-    per_record = [F.size(_with_status(F.col("status_history"), s)).alias(f"_n{i}") for i, s in enumerate(S.VALID_STATUSES)]
-    return _funnel_rows(records.select(*per_record))
-
-
 def _status_counts_per_id(events: DataFrame) -> DataFrame:
     """Per transaction id: ``_n0.._n3``, its number of events with each lifecycle status."""
     return events.groupBy("transaction_id").agg(
@@ -127,7 +113,7 @@ def _status_counts_per_id(events: DataFrame) -> DataFrame:
     )
 
 
-def status_funnel_from_events(sale_ids: DataFrame, events: DataFrame) -> DataFrame:
+def status_funnel(sale_ids: DataFrame, events: DataFrame) -> DataFrame:
     """``status_funnel`` of the records the feeds would give, without building histories.
 
     ``sale_ids`` holds each id with a valid sale once; ``events`` are the dated valid status
@@ -164,27 +150,7 @@ def _funnel_rows(counted: DataFrame) -> DataFrame:
     )
 
 
-def _dates(history: Column, status: str) -> Column:
-    return F.transform(_with_status(history, status), lambda e: e["date"])
-
-
-def status_sequence_anomalies(records: DataFrame) -> DataFrame:
-    """One row per (id, anomaly) for histories out of business order; computed per record."""
-    h = F.col("status_history")
-    created, completed, refunded = _dates(h, "CREATED"), _dates(h, "COMPLETED"), _dates(h, "REFUNDED")
-    has_completed, has_refunded = F.size(completed) > 0, F.size(refunded) > 0
-    checks = [
-        ("COMPLETED_BEFORE_CREATED", F.array_max(completed) < F.array_min(created)),
-        ("REFUND_WITHOUT_COMPLETION", has_refunded & ~has_completed),
-        ("COMPLETED_AFTER_REFUND", has_completed & has_refunded & (F.array_max(completed) > F.array_min(refunded))),
-        ("NO_CREATED", (F.size(h) > 0) & (F.size(created) == 0)),
-        ("REPEATED_EVENT", F.size(F.array_distinct(h)) < F.size(h)),
-    ]
-    flags = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks])
-    return records.select("id", F.explode(F.array_compact(flags)).alias("anomaly"))
-
-
-def status_sequence_anomalies_from_events(sale_ids: DataFrame, events: DataFrame) -> DataFrame:
+def status_sequence_anomalies(sale_ids: DataFrame, events: DataFrame) -> DataFrame:
     """``status_sequence_anomalies`` of the records the feeds would give, without histories.
 
     Events are first counted per ``(id, status, date)`` (repeats show as a count above one),
@@ -327,45 +293,27 @@ def late_status_lines(events: DataFrame) -> DataFrame:
     )
 
 
-def status_transition_counts(records: DataFrame) -> DataFrame:
-    """Adjacent status pairs within each ordered history: count and mean gap in minutes."""
-    h = F.col("status_history")
-    pairs = F.transform(
-        F.sequence(F.lit(1), F.size(h) - 1),
-        lambda i: F.struct(
-            F.get(h, i - 1)["status"].alias("from_status"),
-            F.get(h, i)["status"].alias("to_status"),
-            (F.timestamp_diff("MICROSECOND", F.get(h, i - 1)["date"], F.get(h, i)["date"]) / F.lit(60_000_000.0)).alias(
-                "minutes"
-            ),
-        ),
-    )
-    steps = records.filter(F.size(h) > 1).select(F.inline(pairs))
-    return steps.groupBy("from_status", "to_status").agg(
-        F.count(F.lit(1)).alias("transitions"), F.avg("minutes").alias("avg_minutes")
-    )
-
-
 # Sums of gaps in microseconds: a wide decimal, so totals over billions of pairs stay exact.
 _MICROS_SUM = "decimal(38,0)"
 
 
-def status_transition_counts_from_events(sale_ids: DataFrame, events: DataFrame) -> DataFrame:
+def status_transition_counts(sale_ids: DataFrame, events: DataFrame) -> DataFrame:
     """``status_transition_counts`` of the records the feeds would give, without histories.
 
     Events are counted per ``(id, date, status)``; ``n`` equal events give ``n - 1``
-    transitions from the status to itself, zero minutes apart. Consecutive distinct keys of
-    an id are found in one global ``(id, date, status)`` order: keys are range-partitioned
-    (so a hot id is spread over many tasks) and each key takes the following key with
-    ``lead`` inside its partition, with one broadcast row per partition for the key after
-    the partition's last. Transitions are summed per id before they meet the sale ids, so
-    that join sees a handful of rows per id.
+    transitions from the status to itself, zero minutes apart. Other steps are found within
+    each id's day, and between the last event of a day and the first of the id's next day
+    with events. So a hot id is spread over its days, and only two events a day meet per id.
+    Transitions are summed per id before they meet the sale ids.
     """
-    from lakeledger.plans.statistics import with_following
-
-    keyed = events.groupBy("transaction_id", "date", "status").agg(F.count(F.lit(1)).alias("_n"))
-    paired = with_following(keyed, ["transaction_id", "date", "status"], ["transaction_id", "date", "status"])
-    between_keys = paired.filter(F.col("transaction_id") == F.col("_next.transaction_id")).select(
+    keyed = events.groupBy("transaction_id", "date", "status").agg(F.count(F.lit(1)).alias("_n")).withColumn("_day", F.to_date("date"))
+    event = F.struct("date", "status")
+    in_day = Window.partitionBy("transaction_id", "_day").orderBy("date", "status")
+    paired = keyed.withColumn("_next", F.lead(event).over(in_day))
+    days = keyed.groupBy("transaction_id", "_day").agg(F.min(event).alias("_first"), F.max(event).alias("_last"))
+    over_night = days.select("transaction_id", "_last.date", "_last.status", F.lead("_first").over(Window.partitionBy("transaction_id").orderBy("_day")).alias("_next"))
+    steps = paired.select("transaction_id", "date", "status", "_next").unionByName(over_night).filter(F.col("_next").isNotNull())
+    between_keys = steps.select(
         "transaction_id",
         F.col("status").alias("from_status"),
         F.col("_next.status").alias("to_status"),
@@ -389,3 +337,19 @@ def status_transition_counts_from_events(sale_ids: DataFrame, events: DataFrame)
         F.sum("_count").alias("transitions"),
         (F.sum("_micros").cast("double") / F.sum("_count") / F.lit(60_000_000.0)).alias("avg_minutes"),
     )
+
+
+def silver_hot_id_report(sale_ids: DataFrame, events: DataFrame, max_events: int = 100) -> DataFrame:
+    """Ids whose Silver history has more than ``max_events`` entries, with their share of all entries.
+
+    Counted from the flat status events, so that no history is built to find out that it is long.
+    """
+    keyed = events.groupBy("transaction_id", "status", "date").agg(F.count(F.lit(1)).alias("_n"))
+    per_id = keyed.groupBy("transaction_id").agg(
+        F.sum("_n").alias("events"), F.count(F.lit(1)).alias("distinct_events"), F.min("date").alias("first_event"), F.max("date").alias("last_event")
+    )
+    kept = per_id.join(sale_ids.select("transaction_id"), "transaction_id", "left_semi")
+    total = F.broadcast(kept.agg(F.sum("events").alias("_total")))  # one row
+    return kept.filter(F.col("events") > max_events).crossJoin(total).select(
+        "transaction_id", "events", "distinct_events", "first_event", "last_event", (F.col("events") / F.col("_total")).alias("share")
+    )

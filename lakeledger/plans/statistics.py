@@ -50,26 +50,6 @@ def ordered_positions(df: DataFrame, order: list[str]) -> DataFrame:
     )
 
 
-def with_following(df: DataFrame, order: list[str], carried: list[str]) -> DataFrame:
-    """``df`` plus ``_next``, a struct of ``carried`` from the row that follows in ``order``
-    (NULL for the last row).
-
-    Rows are range-ordered; within a partition the following row comes from ``lead``, and
-    the last row of a partition takes the first row of the next non-empty partition from a
-    table of one row per partition, which is broadcast. No group is gathered in one task.
-    """
-    ordered = range_ordered(df, order)
-    carried_row = F.struct(*[F.col(c) for c in carried])
-    in_partition = Window.partitionBy("_p").orderBy("_id")
-    firsts = ordered.groupBy("_p").agg(F.min_by(carried_row, F.col("_id")).alias("_first"))
-    boundary = firsts.select("_p", F.lead("_first").over(Window.orderBy("_p")).alias("_boundary"))
-    return (
-        ordered.select("*", F.lead(carried_row).over(in_partition).alias("_lead"))
-        .join(F.broadcast(boundary), "_p", "left")
-        .select(*df.columns, F.coalesce(F.col("_lead"), F.col("_boundary")).alias("_next"))
-    )
-
-
 def _positions(df: DataFrame, group: str, value: str) -> DataFrame:
     """``(_g, _v, _pos)`` with ``_pos`` the 0-based global position in ``(group, value)`` order."""
     return ordered_positions(df.select(F.col(group).alias("_g"), F.col(value).alias("_v")), ["_g", "_v"])
@@ -121,18 +101,20 @@ def exact_order_statistics(df: DataFrame, group: str, value: str, ranks: dict[st
 
 
 def conversion_time_by_store(fact: DataFrame) -> DataFrame:
-    """Per store: count, min, lower median, 90th percentile (element at ceil(0.9 n)), max, mean hours."""
+    """Per store: count, min, lower median, 90th percentile (element at ceil(0.9 n)), max, mean hours.
+
+    Durations are whole seconds, so rows are first counted per store and duration. A running
+    sum over these counts finds the wanted positions; no store's rows are sorted.
+    """
     timed = fact.filter(F.col("conversion_time_hours").isNotNull())
-    stats = exact_order_statistics(timed, "store_id", "conversion_time_hours", {"median_hours": 0.5, "p90_hours": 0.9})
-    return stats.select(
-        "store_id",
-        "n",
-        F.col("min_value").alias("min_hours"),
-        "median_hours",
-        "p90_hours",
-        F.col("max_value").alias("max_hours"),
-        F.col("avg_value").alias("avg_hours"),
-    )
+    counted = timed.groupBy("store_id", F.col("conversion_time_hours").alias("hours")).agg(F.count(F.lit(1)).alias("rows"))
+    totals = counted.groupBy("store_id").agg(F.sum("rows").alias("n"), F.sum(F.round(F.col("hours") * 3600).cast("long") * F.col("rows")).alias("seconds"))
+    running = F.sum("rows").over(Window.partitionBy("store_id").orderBy("hours").rowsBetween(Window.unboundedPreceding, 0))
+    placed = counted.withColumn("reached", running).join(totals.withColumnRenamed("store_id", "_store"), F.col("store_id").eqNullSafe(F.col("_store")))
+    at = lambda p: F.min(F.when(F.col("reached") >= _exact_ceil_rank(p, F.col("n")), F.col("hours")))
+    return placed.groupBy("store_id", "n", "seconds").agg(
+        F.min("hours").alias("min_hours"), at(0.5).alias("median_hours"), at(0.9).alias("p90_hours"), F.max("hours").alias("max_hours")
+    ).select("store_id", "n", "min_hours", "median_hours", "p90_hours", "max_hours", (F.col("seconds") / (3600 * F.col("n"))).alias("avg_hours"))
 
 
 def amount_outliers_by_currency(winners: DataFrame, factor: float = 10.0) -> DataFrame:
@@ -140,10 +122,10 @@ def amount_outliers_by_currency(winners: DataFrame, factor: float = 10.0) -> Dat
     lower median of their currency (with a positive deviation)."""
     finite = winners.filter(~F.isnan("amount") & (F.abs("amount") != F.lit(float("inf"))))
     med = exact_order_statistics(finite, "currency", "amount", {"med": 0.5}).select("currency", "med")
-    dev = finite.join(med, "currency").withColumn("_dev", F.abs(F.col("amount") - F.col("med")))
+    dev = finite.join(broadcast_if_bounded(med), "currency").withColumn("_dev", F.abs(F.col("amount") - F.col("med")))
     mad = exact_order_statistics(dev, "currency", "_dev", {"mad": 0.5}).select("currency", "mad")
     return (
-        dev.join(mad, "currency")
+        dev.join(broadcast_if_bounded(mad), "currency")
         .filter((F.col("mad") > 0) & (F.col("_dev") > factor * F.col("mad")))
         .select(
             "transaction_id",

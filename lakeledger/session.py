@@ -1,7 +1,7 @@
 """Session settings and the shared work folder.
 
-Jobs that cut lineage or publish outputs write under the folder the cluster names in
-``spark.checkpoint.dir``. Only a local-mode session without that setting gets a fresh
+Jobs that cut lineage write under the folder the cluster names in ``spark.checkpoint.dir``;
+published outputs and stream progress lie in the warehouse. Only a local-mode session without that setting gets a fresh
 temporary folder, so tests and laptops work without configuration.
 """
 
@@ -60,6 +60,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}"
 
 
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A folder for outputs and stream progress that later applications find again.
+
+    It lies in the session's warehouse, which is shared and stays, while every application
+    gets a checkpoint folder of its own.
+    """
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/lakeledger/{name}"
+
+
 def input_key(path: str) -> str:
     """A short stable label for an input location, so outputs of different inputs never mix."""
     import hashlib

@@ -29,24 +29,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_small_input(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` over the cluster when its scan yields fewer partitions than cores.
-
-    A table held in one or two large row groups is read by one or two tasks, which would
-    then parse every line alone. Such an input is spread by ``keys`` first; an input that
-    already fills the cluster is returned unchanged, so large tables pay no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
-def read_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a feed table (one row per physical line), spread over the cluster if it is small."""
-    return spread_small_input(read_table(spark, tables_dir, name), "file_name", "line_no")
-
-
 def read_fx_rates_csv(spark: SparkSession, path: str) -> DataFrame:
     """Load a rate seed CSV (``currency,rate_to_usd`` with a header) with an explicit schema."""
     return spark.read.csv(path, header=True, schema=S.RATES_SCHEMA, mode="FAILFAST")
@@ -118,6 +100,23 @@ def publish_version(spark: SparkSession, root: str, version: str) -> None:
         raise OSError(f"could not publish version {version} under {root}")
 
 
+def replace_table(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the current version of the table at ``root`` and return the stored rows.
+
+    Readers see the former version until the new one is complete, and may go on reading it.
+    """
+    version = new_version()
+    stage_version(df, root, version)
+    publish_version(spark, root, version)
+    return read_published(spark, root)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder, such as a table of several part files."""
+    fs, hpath, _ = _hadoop_fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def published_version(spark: SparkSession, root: str) -> str | None:
     """The latest published version under ``root``, or None before the first publish."""
     fs, hpath, _ = _hadoop_fs(spark, root)

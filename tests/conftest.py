@@ -33,6 +33,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": tempfile.mkdtemp(prefix="lakeledger-test-ckpt-"),
             "spark.driver.memory": "4g",
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="lakeledger-test-warehouse-"),
         },
     )
     yield session

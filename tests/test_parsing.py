@@ -57,3 +57,9 @@ def test_date_grammar_matches_python(spark):
     )
     for text in texts:
         assert got[text] == _python_date(text), text
+
+
+def test_numbers_of_any_length_parse(spark):
+    texts = ["1" + "_1" * 200_000, "1" * 300_000 + ".", "0." + "0_" * 200_000 + "1", "1" + "_1" * 200_000 + "_"]
+    got = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "n int, t string").select("n", parse_amount(F.col("t"))).collect()
+    assert [value for _, value in sorted(got)] == [math.inf, math.inf, 0.0, None]

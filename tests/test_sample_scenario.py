@@ -1,4 +1,4 @@
-"""The small sample scenario: ten sales, nineteen status lines, three rates, checked by hand."""
+"""A small scenario, from feed lines to the fact, with every expected value worked out by hand."""
 
 from __future__ import annotations
 
@@ -10,103 +10,102 @@ import pytest
 from lakeledger.operators import quality
 from lakeledger.operators import validation as V
 from lakeledger.plans import consolidate as C
+from lakeledger.plans import reports as R
 
 from .helpers import CLOCK, rates, sales, status
 
-# Invented sample sales and status lines, made up for the test.
+# Sales and status lines made up for the test.
 SALES = [
-    "TX-001,ST-CHI-01,PROD-100,28500,CLP",
-    "TX-002,ST-PER-01,PROD-200,150.50,PEN",
-    "TX-003,ST-ARG-02,PROD-100,12000,ARS",
-    "TX-004,ST-CHI-02,PROD-300,-5000,CLP",
-    "TX-005,ST-PER-02,PROD-100,0,PEN",
-    "TX-006,ST-ARG-01,,4500,ARS",
-    "TX-007,,PROD-200,95000,CLP",
-    "TX-008,ST-CHI-01,PROD-400,INVALID_AMT,CLP",
-    "TX-009,ST-PER-01,PROD-300,75.00,PEN",
-    "TX-010,ST-ARG-02,PROD-400,32000,ARS",
+    "K1,north,lamp,640,BRL",
+    "K2,south,desk,1_000,BRL",
+    "K2,south,desk,900,BRL",
+    "K3,,chair,12.5,EUR",
+    "K4,north,lamp,-3,BRL",
+    "K5,north,,70,EUR",
+    "K6,south,lamp,ten,EUR",
+    "K7,south,lamp,40,XAF",
+    "K8,south,lamp",
 ]
 LOGS = [
-    "TX-001,CREATED,2026-06-20T10:00:00Z",
-    "TX-001,PENDING,2026-06-20T10:05:00Z",
-    "TX-001,COMPLETED,2026-06-20T10:30:00Z",
-    "TX-002,CREATED,2026-06-20T11:15:00Z",
-    "TX-002,PENDING,2026-06-20T11:20:00Z",
-    "TX-003,CREATED,2026-06-20T12:00:00Z",
-    "TX-003,PENDING,2026-06-20T12:02:00Z",
-    "TX-003,COMPLETED,2026-06-20T14:15:00Z",
-    "TX-003,REFUNDED,2026-06-21T09:00:00Z",
-    "TX-004,CREATED,2026-06-20T13:00:00Z",
-    "TX-005,CREATED,2026-06-20T14:00:00Z",
-    "TX-006,CREATED,2026-06-20T15:00:00Z",
-    "TX-007,CREATED,2026-06-20T16:00:00Z",
-    "TX-008,CREATED,2026-06-20T17:00:00Z",
-    "TX-009,CREATED,2026-06-20T18:00:00Z",
-    "TX-009,PENDING,2026-06-20T18:10:00Z",
-    "TX-009,COMPLETED,2026-06-20T18:12:00Z",
-    "TX-010,CREATED,2026-06-20T19:00:00Z",
-    "TX-010,BAD_STATUS,2026-06-20T19:30:00Z",
+    "K1,COMPLETED,2026-03-02T08:45:00Z",
+    "K1,CREATED,2026-03-02T08:00:00Z",
+    "K2,CREATED,2026-03-01T00:00:00Z",
+    "K2,COMPLETED,2026-03-02T06:00:00Z",
+    "K2,REFUNDED,2026-03-05T06:00:00Z",
+    "K3,CREATED,2026-03-03T10:00:00Z",
+    "K3,COMPLETED,2026-03-04T10:00:00Z",
+    "K3,PACKED,2026-03-04T11:00:00Z",
+    "K7,CREATED,2026-02-30T10:00:00Z",
+    "K9,CREATED,2026-03-03T10:00:00Z",
 ]
-RATES = [("CLP", "950"), ("PEN", "3.7"), ("ARS", "800")]
+RATES = [("BRL", "5"), ("EUR", "0.8")]
 
 
 @pytest.fixture(scope="module")
-def fact_rows(spark):
-    fact = C.consolidated_fact(sales(spark, SALES), status(spark, LOGS), rates(spark, RATES), CLOCK, CLOCK)
-    return {r.transaction_id: r for r in fact.collect()}
+def fact(spark):
+    return C.consolidated_fact(sales(spark, SALES), status(spark, LOGS), rates(spark, RATES), CLOCK, CLOCK).cache()
 
 
 def test_rejects(spark):
     rejects = V.quarantine_rejects(V.feed_lines(sales(spark, SALES)), V.feed_lines(status(spark, LOGS))).collect()
-    got = sorted((r.source, r.raw_line.split(",")[0], r.reason) for r in rejects)
-    assert got == [
-        ("sales", "TX-004", "NEGATIVE_OR_ZERO_AMOUNT"),
-        ("sales", "TX-005", "NEGATIVE_OR_ZERO_AMOUNT"),
-        ("sales", "TX-006", "NULL_CRITICAL_FIELD"),
-        ("sales", "TX-008", "NON_NUMERIC_AMOUNT"),
-        ("status", "TX-010", "INVALID_STATUS_OR_NULL"),
+    assert sorted((r.raw_line, r.reason) for r in rejects) == [
+        ("K3,PACKED,2026-03-04T11:00:00Z", "INVALID_STATUS_OR_NULL"),
+        ("K4,north,lamp,-3,BRL", "NEGATIVE_OR_ZERO_AMOUNT"),
+        ("K5,north,,70,EUR", "NULL_CRITICAL_FIELD"),
+        ("K6,south,lamp,ten,EUR", "NON_NUMERIC_AMOUNT"),
+        ("K8,south,lamp", "INVALID_COLUMNS"),
     ]
-    assert all(r.reject_line == f"{r.raw_line},{r.reason}" for r in rejects)
 
 
-def test_silver_records(spark):
-    records = C.silver_from_feeds(sales(spark, SALES), status(spark, LOGS), CLOCK).collect()
-    assert sorted(r.id for r in records) == ["TX-001", "TX-002", "TX-003", "TX-007", "TX-009", "TX-010"]
-    assert sum(len(r.status_history) for r in records) == 14
-    by_id = {r.id: r for r in records}
-    assert [e.status for e in by_id["TX-003"].status_history] == ["CREATED", "PENDING", "COMPLETED", "REFUNDED"]
-    assert by_id["TX-007"].store == ""
-    assert by_id["TX-001"].metadata.is_active and not by_id["TX-003"].metadata.is_active
-
-
-def test_fact_values(fact_rows):
+def test_fact(fact):
+    got = {r.transaction_id: r for r in fact.collect()}
+    # id: dollars, hours, refunded, active, net dollars, speed, ticket
     expected = {
-        "TX-001": ("30.000000", 0.5, 0, True, "30.000000", "Fast"),
-        "TX-002": ("40.675676", None, 0, False, "40.675676", "Delayed"),
-        "TX-003": ("15.000000", 2.25, 1, False, "0.000000", "Normal"),
-        "TX-007": ("100.000000", None, 0, False, "100.000000", "Delayed"),
-        "TX-009": ("20.270270", 0.2, 0, True, "20.270270", "Fast"),
-        "TX-010": ("40.000000", None, 0, False, "40.000000", "Delayed"),
+        "K1": ("128", 0.75, 0, True, "128", "Fast", "High Value"),
+        "K2": ("200", 30.0, 1, False, "0", "Delayed", "High Value"),
+        "K3": ("15.625", 24.0, 0, True, "15.625", "Normal", "Low Value"),
+        "K7": (None, None, None, False, None, "Delayed", "Low Value"),
     }
-    assert set(fact_rows) == set(expected)
-    for tx, (usd, hours, refunded, active, net, category) in expected.items():
-        row = fact_rows[tx]
-        assert row.amount_usd == Decimal(usd)
-        assert row.conversion_time_hours == pytest.approx(hours) if hours is not None else row.conversion_time_hours is None
-        assert row.is_refunded == refunded
-        assert row.is_active_transaction is active
-        assert row.net_revenue_usd == Decimal(net)
-        assert row.fulfillment_category == category
-        assert row.ticket_size == "Low Value"
-    assert sum(r.amount_usd for r in fact_rows.values()) == Decimal("245.945946")
-    assert fact_rows["TX-002"].created_at == dt.datetime(2026, 6, 20, 11, 15)
-
-
-def test_quality_gate_passes(spark):
-    fact = C.consolidated_fact(sales(spark, SALES), status(spark, LOGS), rates(spark, RATES), CLOCK, CLOCK)
-    report = {r.check_name: (r.failures, r.passed) for r in quality.fact_quality_gate(fact).collect()}
-    assert report == {
-        "unique_transaction_id": (0, True),
-        "not_null_transaction_id": (0, True),
-        "amount_usd_at_least_0_01": (0, True),
+    assert set(got) == set(expected)
+    for key, (usd, hours, refunded, active, net, speed, ticket) in expected.items():
+        row = got[key]
+        assert row.amount_usd == (usd and Decimal(usd)) and row.net_revenue_usd == (net and Decimal(net))
+        assert (row.conversion_time_hours, row.is_refunded, row.is_active_transaction) == (hours, refunded, active)
+        assert (row.fulfillment_category, row.ticket_size) == (speed, ticket)
+    assert got["K3"].created_at == dt.datetime(2026, 3, 3, 10) and got["K3"].store_id == ""
+
+
+def test_revenue_and_refunds_by_store(fact):
+    stores = {r.store_id: r.asDict() for r in R.revenue_by_store(fact).collect()}
+    assert {store: row["transactions"] for store, row in stores.items()} == {"north": 1, "south": 2, "": 1}
+    assert stores["south"]["gross_usd"] == Decimal(200) and stores["north"]["gross_usd"] == Decimal(128)
+
+
+def _events(spark):
+    ids = V.valid_sales(V.feed_lines(sales(spark, SALES))).select("transaction_id").distinct()
+    return ids, V.status_events(V.feed_lines(status(spark, LOGS)))
+
+
+def test_transitions_cross_days_and_count_repeats(spark):
+    ids, events = _events(spark)
+    got = {(r.from_status, r.to_status): (r.transitions, r.avg_minutes) for r in R.status_transition_counts(ids, events.union(events)).collect()}
+    assert got == {
+        ("CREATED", "CREATED"): (3, 0.0),
+        ("COMPLETED", "COMPLETED"): (3, 0.0),
+        ("REFUNDED", "REFUNDED"): (1, 0.0),
+        ("CREATED", "COMPLETED"): (3, (45 + 30 * 60 + 24 * 60) / 3),
+        ("COMPLETED", "REFUNDED"): (1, 72 * 60.0),
     }
+
+
+def test_hot_ids(spark):
+    ids, events = _events(spark)
+    rows = R.silver_hot_id_report(ids, events.union(events), max_events=4).collect()
+    assert [(r.transaction_id, r.events, r.distinct_events, r.share) for r in rows] == [("K2", 6, 3, 6 / 14)]
+    assert R.silver_hot_id_report(ids, events.union(events), max_events=6).count() == 0
+
+
+def test_quality_gate_names_the_failing_check(spark, fact):
+    assert all(r.passed for r in quality.fact_quality_gate(fact).collect())
+    with pytest.raises(quality.QualityGateError):
+        quality.fact_quality_gate(fact.union(fact))

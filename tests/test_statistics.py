@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 from collections import Counter, defaultdict
@@ -9,7 +10,9 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from lakeledger import jobs
+from lakeledger import schemas as S
 from lakeledger.functions.parsing import first_field
+from lakeledger.plans import reports as R
 from lakeledger.plans import statistics as ST
 from lakeledger.sources import storage
 
@@ -33,19 +36,23 @@ def test_exact_order_statistics_with_a_hot_group(spark):
         assert got[g].min_value == values[0] and got[g].max_value == values[-1]
 
 
-def test_following_row_crosses_partitions_of_a_hot_group(spark):
+def test_transitions_of_a_hot_id(spark):
     rng = random.Random(5)
-    rows = [("hot", rng.randint(0, 400)) for _ in range(2000)] + [(f"k{i % 23}", rng.randint(0, 9)) for i in range(300)]
-    rows = sorted(set(rows))
-    df = spark.createDataFrame(rows, "g string, v int").repartition(5)
-    got = {
-        (r.g, r.v): (r._next.g, r._next.v) if r._next else None
-        for r in ST.with_following(df, ["g", "v"], ["g", "v"]).collect()
-    }
-    want = {rows[i]: rows[i + 1] if i + 1 < len(rows) else None for i in range(len(rows))}
-    assert got == want
-    parts = ST.range_ordered(df, ["g", "v"]).filter(F.col("g") == "hot").select("_p").distinct().count()
-    assert parts > 1
+    start = dt.datetime(2026, 6, 1)
+    rows = [("hot", rng.choice(S.VALID_STATUSES), start + dt.timedelta(minutes=rng.randint(0, 20_000))) for _ in range(3000)]
+    rows += [(f"k{i % 40}", rng.choice(S.VALID_STATUSES), start + dt.timedelta(minutes=rng.randint(0, 5_000))) for i in range(400)]
+    events = spark.createDataFrame(rows, "transaction_id string, status string, date timestamp_ntz").repartition(5)
+    histories = defaultdict(list)
+    for key, status, date in rows:
+        histories[key].append((date, status))
+    want = defaultdict(list)
+    for key, history in histories.items():
+        history.sort()
+        for (before, one), (after, other) in zip(history, history[1:]) if key != "k0" else ():
+            want[one, other].append((after - before).total_seconds() / 60)
+    ids = spark.createDataFrame([(key,) for key in histories if key != "k0"], "transaction_id string")
+    got = {(r.from_status, r.to_status): (r.transitions, round(r.avg_minutes, 6)) for r in R.status_transition_counts(ids, events).collect()}
+    assert got == {pair: (len(gaps), round(sum(gaps) / len(gaps), 6)) for pair, gaps in want.items()}
 
 
 def test_approx_quantiles_within_rank_error(spark, mid_dir):

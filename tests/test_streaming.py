@@ -79,3 +79,11 @@ def test_registered_stream_queries_run(spark, small_dir):
     assert jobs.stream_silver_build(spark, small_dir, out).count() == jobs.build_silver(spark, small_dir).count()
     again = jobs.stream_quarantine(spark, small_dir, out)
     assert again.count() == jobs.quarantine_rejects(spark, small_dir).count()
+
+
+def test_streams_read_tables_of_several_files(spark, small_dir):
+    tables = tempfile.mkdtemp(prefix="stream-tables-")
+    for name in ("sales_feed", "status_feed"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{tables}/{name}.parquet")
+    assert jobs.stream_quarantine(spark, tables).count() == jobs.quarantine_rejects(spark, small_dir).count()
+    assert jobs.stream_silver_build(spark, tables).count() == jobs.build_silver(spark, small_dir).count()
