@@ -43,14 +43,18 @@ def best_of_block(query_ids, queries, ids, vectors, k: int) -> tuple[np.ndarray,
         slack = 1e-9 * np.sqrt((queries**2).sum(axis=1))[:, None] * np.sqrt((vectors**2).sum(axis=1))[None, :] + 1e-6
         for segments in SEGMENTS:
             bound = statistics(queries, segments) @ statistics(vectors[rows], segments).T + slack[:, rows]
-            if segments == SEGMENTS[0] and len(rows) > k:
+            if len(rows) > k:
                 likely = np.argpartition(-bound, k, axis=1)[:, : k + 1]  # one more than k, for a query may find itself
-                for row, some in enumerate(likely):
+                for row, some in enumerate(rows[likely]):
                     scores = products(queries[row : row + 1], vectors[some])[0][ids[some] != query_ids[row]]
-                    least[row] = np.sort(scores)[-k]
+                    least[row] = max(least[row], np.sort(scores)[-k] if len(scores) >= k else -np.inf)
             rows = rows[~(bound < least[:, None]).all(axis=0)]
     scores = products(queries, vectors[rows])
-    row, place = np.nonzero((scores >= least[:, None]) & (ids[rows][None, :] != query_ids[:, None]))
+    others = ids[rows][None, :] != query_ids[:, None]
+    if len(rows) > k:
+        best = np.partition(np.where(others, scores, -(2**63)), -k, axis=1)[:, -k]
+        others &= scores >= best[:, None]
+    row, place = np.nonzero(others)
     return row, ids[rows][place], scores[row, place]
 
 
