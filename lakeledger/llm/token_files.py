@@ -10,9 +10,11 @@ next one, so decoding can begin at any checkpoint of any block.
 
 from __future__ import annotations
 
+import gc
 import os
 import zlib
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +105,17 @@ class Coder:
         return np.concatenate(parts)
 
 
+@lru_cache(maxsize=2)
+def library_encoder(definition: str) -> ChunkEncoder:
+    """The worker's tokenizer; it keeps what earlier tasks encoded."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(definition)
+    special = next((token.content for token in tokenizer.get_added_tokens_decoder().values()), "\0")
+    return ChunkEncoder(lambda texts: [array("I", found.ids).tobytes() for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], special)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0) -> None:
     """Encode every whole text, add ``end_id``, and write the ids to the new folder ``path`` in order of ``doc_id``.
 
@@ -114,12 +127,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
         definition = spark.sparkContext.broadcast(file.read())
 
     def encode(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition.value)
-        special = next((token.content for token in tokenizer.get_added_tokens_decoder().values()), "\0")
-        encoder = ChunkEncoder(lambda texts: [array("I", found.ids).tobytes() for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], special)
+        gc.disable()  # nothing here makes cycles, and looking for them takes longer than the work
+        encoder = library_encoder(definition.value)
         start, docs, sizes, ids = 0, [], [], []
 
         def block():

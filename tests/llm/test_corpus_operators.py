@@ -51,7 +51,7 @@ def test_language_of_held_out_texts(docs):
     pieces = sorted({" k", " l", " s", "ka", "lo", "mi", "ta", "re", "sch", "ein", "ung", "ver", *"aklomitreschungvö"})
     model = language_id.train(docs.where("doc_id % 4 < 2"), pieces)
     found = language_id.identify(docs, model).where("doc_id % 4 >= 2").collect()
-    clear = [row for row in found if row.text and len(row.text) > 40 and "w1" not in row.text and not row.text.startswith("long")]
+    clear = [row for row in found if row.doc_id < 450 and len(row.text) > 40]  # copies and odd texts follow, under either label
     assert len(clear) > 30 and all(row.lang_pred == row.lang and row.score > 0.9 for row in clear)
     silent = [row for row in language_id.identify(docs, model).collect() if not re.search(r"[^\W\d_]", row.text or "")]
     assert silent and all((row.lang_pred, row.score) == ("und", 0.0) for row in silent)
