@@ -17,8 +17,6 @@ import corpus_pipeline
 from lakeledger.llm import bpe, host_quality, language_id, licenses, mixing, repeats, simhash, token_files, vector_search
 from lakeledger.llm.main_text import Page, extract_main_text
 
-from ..conftest import spark  # noqa: F401
-
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -38,7 +36,7 @@ def made_up_texts(seed: int = 1, count: int = 150) -> list[str | None]:
 
 
 @pytest.fixture(scope="module")
-def docs(spark):  # noqa: F811
+def docs(spark):
     rows = [(n * 3 % 1009, text, "aa" if n % 2 else "bb", None if n % 9 == 0 else f"s{n % 4}", 0) for n, text in enumerate(made_up_texts())]
     return spark.createDataFrame(rows, SCHEMA).repartition(5).cache()
 
@@ -102,14 +100,14 @@ def test_repeated_passages(docs):
         assert (got[key].text, got[key].n_words, got[key].n_removed) == (" ".join(word for n, word in enumerate(own) if n not in cut), len(own), len(cut))
 
 
-def test_main_text(spark):  # noqa: F811
+def test_main_text(spark):
     page = "<body><div class=menu><a href=x>Home</a></div><div id=story><h1>Title</h1><p>One, two &amp; three,<br>four<ul><li>five</ul></div><div class='user-comments'><p>So, very, good</div><footer>end"
     pages = spark.createDataFrame([(1, page), (2, None), (3, ""), (4, "<nav>only</nav>"), (5, "a < b <p")], "page_id int, html string")
     assert [row.text for row in extract_main_text(pages).orderBy("page_id").collect()] == ["Title\nOne, two & three, four\nfive", "", "", "", "a < b"]
     assert Page("<div>" * 5000 + "deep").text() == "deep"
 
 
-def test_token_files_round_trip(spark, docs, tmp_path):  # noqa: F811
+def test_token_files_round_trip(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 
     token_files.write_tokens(docs, str(tmp_path / "tokens"), TOKENIZER)
@@ -131,7 +129,7 @@ def test_coder_begins_at_any_checkpoint_and_sees_damage():
         coder.decode(len(ids), **block | {"stream": block["stream"][:400] + b"\1\2\3\4" + block["stream"][404:]})
 
 
-def test_licenses_are_inherited_from_the_nearest_directory(spark):  # noqa: F811
+def test_licenses_are_inherited_from_the_nearest_directory(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."),
         ("a/b/COPYING", "x\nThis work is licensed under the GNU General Public License, version 3."),
@@ -166,7 +164,7 @@ def test_encoding_equals_the_library(docs):
         assert np.frombuffer(row.token_ids, "<u4").tolist() == ids and row.decoded == tokenizer.decode(ids, skip_special_tokens=False)
 
 
-def test_host_rules(spark):  # noqa: F811
+def test_host_rules(spark):
     good, bad = " ".join(f"w{n}" for n in range(60)), "a b c " * 30
     rows = [(n, good if n % 10 else bad, "fine") for n in range(40)] + [(100 + n, bad if n % 10 else good, "poor") for n in range(40)] + [(200, None, None), (201, good, None)]
     got = {row.doc_id: row for row in host_quality.judge_by_host(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()}
@@ -174,7 +172,7 @@ def test_host_rules(spark):  # noqa: F811
     assert (got[0].n_words, got[0].n_repeat_words, got[0].base_failed) == (90, 90, True) and not got[100].base_failed
 
 
-def test_vector_search(spark):  # noqa: F811
+def test_vector_search(spark):
     draw = np.random.default_rng(4)
     vectors = {n: draw.normal(size=20).round(1).tolist() for n in range(400)} | {400: [0.0] * 20, 401: [1e30] * 20}
     odd = [(500, None), (501, [float("nan")] * 20), (502, [None] * 20), (503, [1.0]), (504, [])]
@@ -186,7 +184,7 @@ def test_vector_search(spark):  # noqa: F811
 
 
 @pytest.mark.parametrize("empty", [False, True])
-def test_pipeline(spark, docs, tmp_path, empty):  # noqa: F811
+def test_pipeline(spark, docs, tmp_path, empty):
     """Rows without an id, repeated rows and columns with clashing names pass through all stages."""
     more = docs.union(spark.createDataFrame([(None, made_up_texts()[8], None, None, None), (12, made_up_texts()[4], "bb", "s1", 0)], SCHEMA))
     (more.limit(0) if empty else more).withColumns({"size": F.lit(1), "score": F.lit("x"), "hashes": F.lit(2), "rest": F.lit(3)}).write.parquet(str(tmp_path / "documents.parquet"))
