@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeledger.llm.texts import ChunkEncoder, Recent, binary_rows, slices
+from lakeledger.llm.texts import TOKEN_SLICE_BYTES, ChunkEncoder, Recent, binary_rows, slices
 
 # The split pattern of byte-level BPE vocabularies of this kind.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -180,7 +180,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_column: str = "do
     def encode(batches):
         gc.disable()  # nothing here makes cycles, and looking for them takes longer than the work
         own = model(definition.value)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TOKEN_SLICE_BYTES):
             offsets, ids = own.encoder(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("id"), binary_rows(ids, offsets), own.decode(ids, offsets)], ["id", "token_ids", "decoded"])
 

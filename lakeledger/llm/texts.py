@@ -14,6 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
+# Tokenizers take longer slices, in which more chunks repeat.
+TOKEN_SLICE_BYTES = 6 << 20
 
 
 def slices(batches, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -52,12 +54,12 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def space_chunks(texts: pa.Array, special: str) -> tuple[np.ndarray, np.ndarray, list[str]]:
+def space_chunks(texts: pa.Array, special: str) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Cut texts before each space, where byte-level tokenizers always begin a new piece.
 
-    Returns offsets per text, the chunk number at each place, and the distinct chunks. Texts
-    with white space before a space, or with the ``special`` token's string, depend on more
-    context; each of them is one chunk.
+    Returns offsets per text, the chunk number at each place, and the chunks, hardly any of them
+    twice. Texts with white space before a space, or with the ``special`` token's string, depend on
+    more context; each of them is one chunk.
     """
     texts = pc.fill_null(texts.cast(pa.string()), "")
     whole = pc.or_(pc.match_substring_regex(texts, r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}] "), pc.match_substring(texts, special))
@@ -66,14 +68,12 @@ def space_chunks(texts: pa.Array, special: str) -> tuple[np.ndarray, np.ndarray,
     offsets -= offsets[0]
     coded = parts.flatten().dictionary_encode()
     codes = coded.indices.to_numpy().astype(np.int64)
-    words = coded.dictionary.to_pylist()
-    chunks = [" " + word for word in words]
+    words = coded.dictionary
     opening, places = np.unique(codes[offsets[:-1]], return_inverse=True)  # no space stands before a text's first word
-    codes[offsets[:-1]] = len(chunks) + places
-    chunks += [words[code] for code in opening.tolist()]
+    codes[offsets[:-1]] = len(words) + places
     rows = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
-    codes[offsets[rows]] = len(chunks) + np.arange(len(rows))
-    return offsets, codes, chunks + texts.take(pa.array(rows)).to_pylist()
+    codes[offsets[rows]] = len(words) + len(opening) + np.arange(len(rows))
+    return offsets, codes, pa.concat_arrays([pc.binary_join_element_wise("", words, " "), words.take(pa.array(opening)), texts.take(pa.array(rows))])
 
 
 class Recent:
@@ -99,24 +99,35 @@ class Recent:
 class ChunkEncoder:
     """Token ids of many texts, encoding each distinct chunk once and remembering short ones.
 
-    ``encode`` maps a list of strings to their ids, each as little-endian 32-bit integers.
+    ``encode`` maps a list of strings to their ids, each as little-endian 32-bit integers. What is
+    remembered lies in Arrow arrays, so known chunks cost no Python work. Beyond ``remember``
+    chunks, only those of the latest texts stay.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], special: str, remember: int = 150_000):
-        self.encode, self.special = encode, special
-        self.known = Recent(remember)
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], special: str, remember: int = 700_000):
+        self.encode, self.special, self.remember = encode, special, remember
+        self.chunks, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Offsets per text (one more than texts) and all ids."""
         offsets, codes, chunks = space_chunks(texts, self.special)
-        found = [self.known.get(chunk) for chunk in chunks]
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self.encode([chunks[place] for place in missing])):
-            found[place] = ids
-            if len(chunks[place]) <= 40:
-                self.known.put(chunks[place], ids)
-        ends = np.cumsum([0, *map(len, found)]) // 4
-        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), dtype="<u4"))).take(pa.array(codes))
+        known = pc.index_in(chunks, value_set=self.chunks)
+        missing = known.is_null().to_numpy(zero_copy_only=False)
+        places = np.where(missing, len(self.chunks) + np.cumsum(missing) - 1, known.fill_null(0).to_numpy())
+        new = chunks.filter(pa.array(missing))
+        sizes, joined = [0], []
+        for start in range(0, len(new), 50_000):
+            encoded = self.encode(new.slice(start, 50_000).to_pylist())
+            sizes.extend(map(len, encoded))
+            joined.append(b"".join(encoded))
+        fresh = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes) // 4, pa.int32()), pa.array(np.frombuffer(b"".join(joined), dtype="<u4")))
+        every = pa.concat_arrays([self.ids, fresh])
+        if len(every) > self.remember:
+            new, fresh = chunks, every.take(pa.array(places))
+            self.chunks, self.ids = self.chunks[:0], self.ids[:0]
+        short = pc.less_equal(pc.binary_length(new), 40)
+        self.chunks, self.ids = pa.concat_arrays([self.chunks, new.filter(short)]), pa.concat_arrays([self.ids, fresh.filter(short)])
+        ids = every.take(pa.array(places[codes]))
         return ids.offsets.to_numpy().astype(np.int64)[offsets], ids.flatten().to_numpy()
 
 

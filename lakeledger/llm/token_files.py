@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import gc
 import os
+import re
 import zlib
 from array import array
 from functools import lru_cache
@@ -22,7 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.llm.texts import ChunkEncoder, binary_rows, slices
+from lakeledger.llm.bpe import byte_letters
+from lakeledger.llm.texts import TOKEN_SLICE_BYTES, ChunkEncoder, binary_rows, slices
 
 TABLE_BITS = 20
 LEAST_STATE = np.uint64(1 << 31)
@@ -30,6 +32,8 @@ WORD_BITS = np.uint64(32)
 BLOCK_IDS = 1 << 20
 LANES = 1024
 STEPS = 256
+# A word of Latin letters or a number, then punctuation without apostrophes: byte-level tokenizers split it just there.
+PLAIN = re.compile(r"( ?(?:[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]{1,40}|[0-9]{1,40}))([!-&(-/:-@\[-`{-~]{0,40})")
 
 
 def frequency_table(counts: np.ndarray) -> np.ndarray:
@@ -105,15 +109,40 @@ class Coder:
         return np.concatenate(parts)
 
 
+class LibraryTokenizer:
+    """Token ids by the tokenizers library, as little-endian 32-bit integers.
+
+    A Latin word or number, with punctuation after it, is split here and handed to the library's
+    model piece by piece; that skips the library's own splitting, which takes most of its time. All
+    other strings go through the whole library.
+    """
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.special = next((token.content for token in self.tokenizer.get_added_tokens_decoder().values()), "\0")
+        letter_of = {byte: letter for letter, byte in byte_letters().items()}
+        self.spelling = {code: "".join(letter_of[byte] for byte in chr(code).encode()) for code in range(256)}
+
+    def piece(self, text: str) -> list[int]:
+        """Ids of one piece, which the library would not split."""
+        return [token.id for token in self.tokenizer.model.tokenize(text.translate(self.spelling))]
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        plain = [PLAIN.fullmatch(text) for text in texts]
+        others = [text for text, found in zip(texts, plain) if not found]
+        encoded = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        ids = (self.piece(found[1]) + (self.piece(found[2]) if found[2] else []) if found else next(encoded).ids for found in plain)
+        return [array("I", some).tobytes() for some in ids]
+
+
 @lru_cache(maxsize=2)
 def library_encoder(definition: str) -> ChunkEncoder:
     """The worker's tokenizer; it keeps what earlier tasks encoded."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(definition)
-    special = next((token.content for token in tokenizer.get_added_tokens_decoder().values()), "\0")
-    return ChunkEncoder(lambda texts: [array("I", found.ids).tobytes() for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], special)
+    tokenizer = LibraryTokenizer(definition)
+    return ChunkEncoder(tokenizer, tokenizer.special)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0) -> None:
@@ -137,7 +166,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                 [{"part": TaskContext.get().partitionId(), "start": start, "docs": pa.concat_arrays(docs).to_pylist(), "sizes": np.concatenate(sizes).tolist(), "size": len(joined), "ids": joined.tobytes()}], BLOCK
             )
 
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TOKEN_SLICE_BYTES):
             offsets, found = encoder(batch.column("text"))
             docs.append(batch.column("doc_id"))
             sizes.append(np.diff(offsets) + 1)
@@ -172,6 +201,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     spark.createDataFrame([(table.astype("<i8").tobytes(),)], "frequencies binary").coalesce(1).write.parquet(f"{path}/table")
 
     def compress(batches):
+        library_encoder.cache_clear()  # all texts are encoded; workers go on with the room
         coder = Coder(table)
         for batch in batches:
             for row in range(batch.num_rows):
