@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from lakeledger import schemas as S
 from lakeledger.functions import labels as L
@@ -43,10 +44,16 @@ _HISTORY_JSON = "array<struct<status:string,date:string>>"
 _METADATA_JSON = "struct<processed_at:string,batch_id:string,is_active:string>"
 
 
+def _strict_cast(text: Column, kind: str | DataType) -> Column:
+    """The text as a value of type ``kind``; any other text fails the job, whatever the session's ANSI setting."""
+    value = text.try_cast(kind)
+    return F.when(text.isNotNull() & value.isNull(), F.raise_error(F.concat(F.lit("malformed landing value: "), text))).otherwise(value)
+
+
 def stage_sales_from_landing(landing: DataFrame) -> DataFrame:
     """Flatten and type the JSON landing table into the eight staging columns.
 
-    JSON is parsed in FAILFAST mode and values are cast with ANSI casts, so malformed text
+    JSON is parsed in FAILFAST mode and values are cast strictly, so malformed text
     fails the job instead of turning into NULL. A JSON null amount gives a NULL amount.
     """
     strict = {"mode": "FAILFAST"}
@@ -56,17 +63,17 @@ def stage_sales_from_landing(landing: DataFrame) -> DataFrame:
     parsed = landing.select("id", "store", fin.alias("_fin"), hist.alias("_hist"), meta.alias("_meta"))
     history = F.transform(
         F.col("_hist"),
-        lambda e: F.struct(e["status"].alias("status"), e["date"].cast("timestamp_ntz").alias("date")),
+        lambda e: F.struct(e["status"].alias("status"), _strict_cast(e["date"], "timestamp_ntz").alias("date")),
     )
     return parsed.select(
         F.col("id").alias("transaction_id"),
         F.col("store").alias("store_id"),
-        F.col("_fin.raw_amount").cast(S.AMOUNT_TYPE).alias("amount"),
+        _strict_cast(F.col("_fin.raw_amount"), S.AMOUNT_TYPE).alias("amount"),
         F.col("_fin.currency").alias("currency"),
         history.alias("status_history"),
-        F.col("_meta.processed_at").cast("timestamp_ntz").alias("pipeline_processed_at"),
+        _strict_cast(F.col("_meta.processed_at"), "timestamp_ntz").alias("pipeline_processed_at"),
         F.col("_meta.batch_id").alias("batch_id"),
-        F.col("_meta.is_active").cast("boolean").alias("is_active_transaction"),
+        _strict_cast(F.col("_meta.is_active"), "boolean").alias("is_active_transaction"),
     )
 
 

@@ -6,8 +6,8 @@ Steps, each a Spark action over whole tables:
 2. write rejected lines (with their reason) to the reject folder, replacing it;
 3. build Silver, check it against the nested schema, write it, replacing it;
 4. check the written Silver is present, well-formed and non-empty;
-5. build the fact from the written Silver (reading it back cuts the lineage, so a lost
-   executor recomputes from Silver instead of from the raw feeds);
+5. build the fact with the aggregates of ``consolidated_fact``: its rows equal those over
+   Silver, but the history array of a hot id is not read back into one task;
 6. stage the fact as a new version folder, run the quality gate on the staged rows;
 7. publish the version by writing its commit marker only when the gate passes.
 
@@ -141,7 +141,7 @@ def consolidate(
     storage.write_silver(records, layout.silver)
     quality.check_silver_ready(spark, layout.silver)
 
-    fact = fact_from_silver(storage.read_silver(spark, layout.silver), rates, build_time)
+    fact = consolidated_fact(sales_feed, status_feed, rates, run_time, build_time, batch_id)
     version = storage.new_version()
     staged_path = storage.stage_version(fact, layout.fact, version)
     staged = spark.read.parquet(staged_path)

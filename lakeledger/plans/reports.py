@@ -247,13 +247,17 @@ def market_of(store_id: Column) -> Column:
 
 
 def revenue_rollup_by_market(fact: DataFrame) -> DataFrame:
-    """Net dollars rolled up store → city market → grand total in one grouping-sets pass."""
+    """Net dollars rolled up store → city market → grand total.
+
+    Rows are first summed per store, so the grouping sets multiply stores, not transactions.
+    """
+    stores = fact.groupBy("store_id").agg(F.count(F.lit(1)).alias("_rows"), F.sum("net_revenue_usd").alias("_net"))
     rolled = (
-        fact.withColumn("market", market_of(F.col("store_id")))
+        stores.withColumn("market", market_of(F.col("store_id")))
         .rollup("market", "store_id")
         .agg(
-            F.count(F.lit(1)).alias("transactions"),
-            _usd_sum("net_revenue_usd").alias("net_usd"),
+            F.sum("_rows").alias("transactions"),
+            _usd_sum("_net").alias("net_usd"),
             F.grouping_id().alias("_gid"),
         )
     )

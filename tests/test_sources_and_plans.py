@@ -57,12 +57,15 @@ def test_fact_over_unique_silver_has_no_shuffle_and_broadcasts_rates(spark, smal
     assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
 
 
-def test_general_fact_shuffles_once_for_pooled_milestones(spark, small_dir):
+def test_general_fact_shuffles_each_side_once_for_pooled_milestones(spark, small_dir):
     staging = gold.stage_sales_from_silver(storage.read_table(spark, small_dir, "sales_enriched"))
-    fact = gold.build_fact(staging, storage.read_table(spark, small_dir, "fx_rates"), CLOCK)
-    fact.collect()
-    plan = fact._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        plan = _plan(gold.build_fact(staging, storage.read_table(spark, small_dir, "fx_rates"), CLOCK))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan
+    assert plan.count("Exchange hashpartitioning(transaction_id") == plan.count("Exchange hashpartitioning") == 2
 
 
 def test_feed_filters_reach_the_scan(spark, small_dir):
