@@ -180,7 +180,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_column: str = "do
     def encode(batches):
         gc.disable()  # nothing here makes cycles, and looking for them takes longer than the work
         own = model(definition.value)
-        for batch in slices(batches, "text", TOKEN_SLICE_BYTES):
+        for batch in slices(batches, "text", TOKEN_SLICE_BYTES // 2):  # the decoded texts take room too
             offsets, ids = own.encoder(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("id"), binary_rows(ids, offsets), own.decode(ids, offsets)], ["id", "token_ids", "decoded"])
 
