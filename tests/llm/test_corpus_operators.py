@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -143,6 +144,41 @@ def test_licenses_are_inherited_from_the_nearest_directory(spark):
     }
 
 
+def test_wrapped_headers_and_full_license_files(spark):
+    # The files and their notices are made up for the test; they license nothing here.
+    gpl = """/*
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU General Public License for more details.
+ */
+int main() { return 0; }
+"""
+    mpl = """# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this
+# file, You can obtain one at https://mozilla.org/MPL/2.0/.
+import os, sys, json
+values = [json.loads(line) for line in sys.stdin if line.strip()]
+"""
+    headers = {
+        "GPL-3.0": gpl, "GPL-2.0": gpl.replace("version 3", "version 2"), "MPL-2.0": mpl, "MIT": "// SPDX-License-Identifier: MIT\nlet x = 1;",
+        "LGPL-2.1": "# SPDX-License-Identifier: LGPL-2.1-or-later\nx = 1", "Apache-2.0": "Some words come first.\nLicensed under the Apache\nLicense, Version 2.0.\nOthers follow here.",
+    }
+    rows = [(f"headers/{name}", text) for name, text in headers.items()]
+    for name, text in licenses.TEXTS.items():
+        wrapped = "\n\n".join(textwrap.fill(part, 66) for part in re.split(r"\n\s*\n", text))
+        rows += [(f"{name}/LICENSE", "Copyright (c) 2020 Some Body\n\n" + wrapped), (f"{name}/src/code.py", "x = 1")]
+    rows += [(f"sources/{name}", f"/*\n{licenses.TEXTS[name]}\n*/\nint x;\n" + "int other(int value) { return value; }\n" * 50) for name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()
+    wrong = [row for row in found if row.license != (row.path.split("/")[1] if row.path.startswith(("headers", "sources")) else row.path.split("/")[0])]
+    assert len(found) == len(rows) and not wrong
+
+
 def test_mix_comes_near_its_targets(docs):
     mixed = mixing.mix_sources(docs, lambda sources: [n + 1 for n in range(len(sources))]).drop("pieces").collect()
     assert sorted(mixed) == sorted(mixing.mix_sources(docs, lambda sources: [n + 1 for n in range(len(sources))]).drop("pieces").collect())
