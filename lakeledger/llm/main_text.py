@@ -3,7 +3,9 @@
 Every paragraph gives points for its length and its commas to the elements around it, fewer the
 further up. Scores are discounted by the share of text that lies in links. The element with
 the best score holds the article; siblings with a fair score belong to it too. What the
-page itself marks as a menu, header, footer, sidebar, notice, advert, form or comments never counts.
+page itself marks as a menu, header, footer, sidebar, notice, advert, form or comments does not count.
+Class names and ids are weaker marks than tags, for wrappers of the article are often called after
+what stands beside it; an element so named counts if it holds most of the page's points.
 """
 
 from __future__ import annotations
@@ -28,17 +30,19 @@ BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre hr address fig
 ARTICLES = frozenset(("article", "main"))
 ASIDE_TAGS = frozenset("nav aside footer form fieldset dialog menu title head".split())
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert form menu menubar".split())
-# Words in class names and ids that mark what does not belong to an article.
+# Words in class names and ids that speak for something beside the article.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr header login masthead menu modal nav navbar "
     "navigation newsletter notice notices pagination popup promo promoted promotion related replies reply respond share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
 ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.IGNORECASE)
+# With one of these words, a header is that of an article.
+ARTICLE_NAMES = frozenset("article entry post story".split())
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 def stands_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element's tag, role, names or styles say that it is no part of an article."""
+    """Whether an element's tag, role or styles say that it is no part of an article."""
     if tag in ASIDE_TAGS or (tag == "header" and not in_article):
         return True
     for name, *values in ATTRIBUTE.findall(attributes) if attributes else ():
@@ -47,18 +51,35 @@ def stands_aside(tag: str, attributes: str, in_article: bool) -> bool:
             return True
         if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.IGNORECASE):
             return True
-        if name in ("class", "id") and tag not in ("html", "body", *ARTICLES) and not ASIDE_NAMES.isdisjoint(word.lower() for word in NAME_WORDS.findall(value)):
-            return True
     return False
 
 
+def named_aside(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element's class names or id suggest that it is no part of an article."""
+    if not attributes or tag in ("html", "body", *ARTICLES):
+        return False
+    for name, *values in ATTRIBUTE.findall(attributes):
+        if name.lower() in ("class", "id"):
+            words = {word.lower() for word in NAME_WORDS.findall("".join(values))}
+            found = words & ASIDE_NAMES
+            if found and not (found == {"header"} and (in_article or words & ARTICLE_NAMES)):
+                return True
+    return False
+
+
+def points(text: str, in_links: int) -> float:
+    """What a block of text counts for."""
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - in_links / len(text))
+
+
 class Page:
     """The containers of a page and the blocks of text in them, in page order."""
 
     def __init__(self, html: str):
         self.tags, self.parents, self.blocks = ["page"], [0], []
-        aside, inside = [False], [False]
-        at, place, links, quiet = 0, 0, 0, False
+        aside, inside, named = [False], [False], [False]
+        at, place, links, quiet, doubtful = 0, 0, 0, False, False
+        doubts: list[bool] = []  # per block, whether its own names speak against it
         text: list[str] = []
         linked = 0
 
@@ -67,6 +88,7 @@ class Page:
             joined = " ".join(unescape("".join(text)).split())
             if joined and not quiet and not aside[at]:
                 self.blocks.append((at, joined, min(linked, len(joined))))
+                doubts.append(doubtful)
             text, linked = [], 0
 
         for found in MARKUP.finditer(html):
@@ -82,11 +104,14 @@ class Page:
             elif tag in BLOCKS:
                 close()
                 links = 0
-                quiet = not found[2] and tag not in CONTAINERS and stands_aside(tag, found[4], True)
+                single = not found[2] and tag not in CONTAINERS
+                quiet = single and stands_aside(tag, found[4], True)
+                doubtful = single and named_aside(tag, found[4], True)
                 if tag in CONTAINERS and not found[2]:
                     self.tags.append(tag)
                     self.parents.append(at)
                     aside.append(aside[at] or stands_aside(tag, found[4], inside[at]))
+                    named.append(named_aside(tag, found[4], inside[at]))
                     inside.append(inside[at] or tag in ARTICLES)
                     at = len(self.tags) - 1
                 elif tag in CONTAINERS:
@@ -96,6 +121,29 @@ class Page:
                     at = self.parents[open_] if open_ else at
         text.append(html[place:])
         close()
+        if any(named) or any(doubts):
+            self.drop_named(named, doubts)
+
+    def drop_named(self, named: list[bool], doubts: list[bool]) -> None:
+        """Drop what its names speak against, from the inside out, unless it holds most of the points still left."""
+        worth = [points(text, in_links) for _, text, in_links in self.blocks]
+        left, held, gone = sum(worth), [0.0] * len(self.tags), [False] * len(self.tags)
+        kept = []
+        for block, value, doubtful in zip(self.blocks, worth, doubts):
+            if doubtful and 2 * value <= left:
+                left -= value
+            else:
+                held[block[0]] += value
+                kept.append(block)
+        for at in range(len(self.tags) - 1, 0, -1):
+            if named[at] and 2 * held[at] <= left + 1e-9:
+                left -= held[at]
+                gone[at] = True
+            else:
+                held[self.parents[at]] += held[at]
+        for at in range(1, len(gone)):
+            gone[at] = gone[at] or gone[self.parents[at]]
+        self.blocks = [block for block in kept if not gone[block[0]]]
 
     def best(self) -> set[int]:
         """The containers that hold the article: the best one and siblings with at least a fifth of its score."""
@@ -103,14 +151,14 @@ class Page:
         for at, text, in_links in self.blocks:
             size[at] += len(text)
             linked[at] += in_links
-            points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - in_links / len(text))
+            value = points(text, in_links)
             for share in (1, 0.5, 0.25, 0.125):
-                score[at] += points * share
+                score[at] += value * share
                 at = self.parents[at]
         for at in range(len(self.tags) - 1, 0, -1):
             size[self.parents[at]] += size[at]
             linked[self.parents[at]] += linked[at]
-        score = [points * (1 - links / most) if most else 0.0 for points, links, most in zip(score, linked, size)]
+        score = [value * (1 - links / most) if most else 0.0 for value, links, most in zip(score, linked, size)]
         best = max(range(len(score)), key=score.__getitem__)
         above = best
         while above and self.tags[above] not in ARTICLES:

@@ -108,6 +108,15 @@ def test_main_text(spark):
     assert Page("<div>" * 5000 + "deep").text() == "deep"
 
 
+@pytest.mark.parametrize("wrapper", ["content with-sidebar", "no-sidebar", "elementor-widget-container", "post comments-open"])
+def test_wrappers_named_after_what_stands_beside_the_article(wrapper):
+    story = "<h1>Title</h1></header><p>One, two, three, four, five.<p>Six, seven, eight, nine."
+    comments = "<div id=comments>" + "<div class=comment><p>So, very, good</div>" * 9 + "</div>"
+    page = f"<div class=sidebar><p>Old, older</div><div class='{wrapper}'><div class='elementor-widget'><header class='entry-header'>{story}</div>{comments}</div>"
+    assert Page(page.replace("<header class='entry-header'>", "<div class='entry-header'>").replace("</header>", "</div>")).text() == "Title\nOne, two, three, four, five.\nSix, seven, eight, nine."
+    assert Page(f"<article><header class='entry-header'>{story}</article>").text() == "Title\nOne, two, three, four, five.\nSix, seven, eight, nine."
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 
