@@ -146,7 +146,7 @@ class Page:
         self.blocks = [block for block in kept if not gone[block[0]]]
 
     def best(self) -> set[int]:
-        """The containers that hold the article: the best one and siblings with at least a fifth of its score."""
+        """The containers that hold the article: the best one, or the article element around it, and siblings with at least a fifth of its score."""
         score, size, linked = ([0.0] * len(self.tags) for _ in range(3))
         for at, text, in_links in self.blocks:
             size[at] += len(text)
@@ -163,8 +163,7 @@ class Page:
         above = best
         while above and self.tags[above] not in ARTICLES:
             above = self.parents[above]
-        if above:  # the page says itself where the article begins and ends
-            return {above}
+        best = above or best  # the page may say itself where the article begins and ends
         return {best} | {at for at in range(1, len(score)) if best and self.parents[at] == self.parents[best] and score[at] >= 0.2 * score[best]}
 
     def text(self) -> str:

@@ -117,6 +117,11 @@ def test_wrappers_named_after_what_stands_beside_the_article(wrapper):
     assert Page(f"<article><header class='entry-header'>{story}</article>").text() == "Title\nOne, two, three, four, five.\nSix, seven, eight, nine."
 
 
+def test_text_split_over_two_articles():
+    page = "<body><article><p>One, two, three, four.<p>Five, six, seven.</article><article><p>Eight, nine, ten.</article><div><p>x</div>"
+    assert Page(page).text() == "One, two, three, four.\nFive, six, seven.\nEight, nine, ten."
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 
