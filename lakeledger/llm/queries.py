@@ -68,7 +68,8 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document once runs of 13 words that an earlier one has are cut."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return repeats.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))  # the digest is that of the words, with one space between them
+    return repeats.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
 
 
 def judge_documents_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:

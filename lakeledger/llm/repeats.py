@@ -8,6 +8,8 @@ for each full window, the one with the smallest hash, which equal windows choose
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -19,6 +21,7 @@ from lakeledger.llm.texts import slices, split_words
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 OTHER_FACTOR = np.uint64(0xC2B2AE3D27D4EB4F)
+SPACED_WORD = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+")
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -120,13 +123,23 @@ def repeated(announced: DataFrame, with_first: bool) -> DataFrame:
     return dealt.mapInArrow(settle, "doc_id long, hash long").groupBy("doc_id").agg(F.collect_list("hash").alias("hashes"))
 
 
+def without_words(text: str, kept: np.ndarray) -> str:
+    """The text without the words that are not ``kept`` and the white space before them."""
+    parts, place = [], 0
+    for number, word in enumerate(SPACED_WORD.finditer(text)):
+        if kept[number]:
+            parts.append(word[0])
+        place = word.end()
+    return "".join(parts) + text[place:]
+
+
 def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
     """Cut every word that lies in a run of ``length`` words which also starts in a document with a smaller id.
 
     Words lie between ASCII white space and are compared unchanged. Windows are judged on the
-    texts as given, not on what is left of them. Returns all columns of ``docs``, with the kept
-    words joined by single spaces in ``text``, and ``n_words`` and ``n_removed``. A null text has
-    no words and becomes empty. Rows without an id lose nothing and take nothing from others;
+    texts as given, not on what is left of them. Returns all columns of ``docs``, with ``text``
+    as it was but for the cut words and the white space before each, and ``n_words`` and
+    ``n_removed``. A null text has no words and becomes empty. Rows without an id lose nothing and take nothing from others;
     rows that repeat an id count as one document. ``docs`` needs ``doc_id`` and ``text``.
     """
     others = [name for name in docs.columns if name not in ("doc_id", "text", "n_words", "n_removed")]
@@ -154,9 +167,14 @@ def remove_repeats(docs: DataFrame, length: int = 13) -> DataFrame:
             edges[starts + length] -= 1
             kept = np.cumsum(edges)[:-1] == 0
             ends = np.concatenate([[0], np.cumsum(kept)])[windows.offsets]
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), windows.words.filter(pa.array(kept)))
             words = np.diff(windows.offsets)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pc.binary_join(lists, " "), batch.column("rest"), pa.array(words), pa.array(words - np.diff(ends))], ["doc_id", "text", "rest", "n_words", "n_removed"])
+            texts = pc.fill_null(batch.column("text"), "")
+            touched = words > np.diff(ends)
+            if touched.any():
+                rows = np.flatnonzero(touched)
+                left = [without_words(text, kept[windows.offsets[row] : windows.offsets[row + 1]]) for row, text in zip(rows, texts.take(pa.array(rows)).to_pylist())]
+                texts = pc.replace_with_mask(texts, pa.array(touched), pa.array(left, texts.type))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), texts, batch.column("rest"), pa.array(words), pa.array(words - np.diff(ends))], ["doc_id", "text", "rest", "n_words", "n_removed"])
 
     announced = "key long, hash long, doc_id long, known boolean"
     named = whole.where(F.col("doc_id").isNotNull()).select("doc_id", "text")

@@ -90,7 +90,8 @@ def test_anchors_lose_no_link(crowd):
 
 
 def test_repeated_passages(docs):
-    words = {key: WORDS.findall(text) for key, text in sorted(texts_of(docs).items())}
+    texts = texts_of(docs)
+    words = {key: WORDS.findall(text) for key, text in sorted(texts.items())}
     first: dict[tuple, int] = {}
     for key, own in words.items():
         for n in range(len(own) - 12):
@@ -98,7 +99,15 @@ def test_repeated_passages(docs):
     got = {row.doc_id: row for row in repeats.remove_repeats(docs).collect()}
     for key, own in words.items():
         cut = {n + place for n in range(len(own) - 12) if first[tuple(own[n : n + 13])] < key for place in range(13)}
-        assert (got[key].text, got[key].n_words, got[key].n_removed) == (" ".join(word for n, word in enumerate(own) if n not in cut), len(own), len(cut))
+        assert (WORDS.findall(got[key].text), got[key].n_words, got[key].n_removed) == ([word for n, word in enumerate(own) if n not in cut], len(own), len(cut))
+        assert cut or got[key].text == texts[key]
+
+
+def test_white_space_outlives_the_cut(spark):
+    passage = " ".join(f"w{n}" for n in range(13))
+    rows = [(1, f"{passage}\n\n  end\t"), (2, f"\tone\n  two {passage}\n\n    three  four\n")]
+    got = {row.doc_id: row.text for row in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "\tone\n  two\n\n    three  four\n"}
 
 
 def test_main_text(spark):
