@@ -49,11 +49,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring each source near its share of all words; documents of which the mix takes nothing go.
 
-    A passage that the mix takes more than once is repeated in its document's text.
+    A passage that the mix takes more than once is repeated in its document's text. Rows are
+    written with a key of their own first, for ids may be missing or repeated.
     """
-    taken = mixing.mix_sources(docs, source_weights).where(F.col("taken") > 0).select("doc_id", "pieces")
-    mixed = docs.join(taken, docs["doc_id"].eqNullSafe(taken["doc_id"])).drop(taken["doc_id"])
-    mixed = mixed.withColumn("text", mixing.taken_text(F.col("text"), F.col("pieces")))
+    key, pieces = (f"{name}_{uuid.uuid4().hex}" for name in ("row", "pieces"))
+    path = work_dir(spark, f"keyed-{uuid.uuid4().hex}")
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    taken = mixing.mix_sources(keyed, source_weights, row_key=key).where(F.col("taken") > 0).select(key, F.col("pieces").alias(pieces))
+    mixed = keyed.join(taken, key).withColumn("text", mixing.taken_text(F.col("text"), F.col(pieces)))
     return mixed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -76,7 +76,7 @@ def permute(places: np.ndarray, size: int, key: int) -> np.ndarray:
     return values.astype(np.int64)
 
 
-def mix_sources(docs: DataFrame, weigh, most_repeats: int = 3, seed: int = 7) -> DataFrame:
+def mix_sources(docs: DataFrame, weigh, most_repeats: int = 3, seed: int = 7, row_key: str | None = None) -> DataFrame:
     """Choose which words of each document the mix takes, and how often.
 
     ``docs`` has ``doc_id, text, source``. ``weigh`` gets the list of sources in order of code
@@ -86,11 +86,13 @@ def mix_sources(docs: DataFrame, weigh, most_repeats: int = 3, seed: int = 7) ->
     Returns for every row ``doc_id, size, source_size, target, taken`` and ``pieces``: runs of
     words with ``first`` (from 0), ``words`` and ``times`` (0 to ``most_repeats``). A null text
     has size 0, takes part with nothing and gets 0. Null ids and repeated rows count as
-    rows of their own. The same input gives the same mix.
+    rows of their own. The same input gives the same mix. A column ``row_key`` of ``docs``, if
+    named, is returned too, so that each row finds its own pieces whatever its id.
     """
+    key = [row_key] if row_key else []
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
+    sized = docs.select(*key, "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
     sizes = {row["source"]: row["size"] for row in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     sources = sorted(sizes, key=lambda source: (source is None, source or ""))
     wanted = targets(sizes, dict(zip(sources, weigh(sources))), most_repeats)
@@ -131,15 +133,15 @@ def mix_sources(docs: DataFrame, weigh, most_repeats: int = 3, seed: int = 7) ->
     parts = lined.join(filled.select("number", "chunk", "first_block"), ["number", "chunk"]).withColumn("own", F.explode_outer(touched))
     first = F.greatest(F.col("own") * BLOCK_WORDS - F.col("start"), F.lit(0))
     parts = parts.select(
-        "number", "chunk", "place", "doc_id", "size", "source_size", "target",
+        *key, "number", "chunk", "place", "doc_id", "size", "source_size", "target",
         (F.col("first_block") + F.col("own")).alias("block"), first.alias("first"), (F.least((F.col("own") + 1) * BLOCK_WORDS - F.col("start"), F.col("size")) - first).alias("words"),
     )
     piece = F.struct("first", "words", F.coalesce("times", F.lit(0)).alias("times"))
     return (
         parts.join(uses.hint("merge"), ["number", "block"], "left")  # uses has a row per block, which Spark cannot foresee
-        .groupBy("number", "chunk", "place", "doc_id", "size", "source_size", "target")
+        .groupBy(*key, "number", "chunk", "place", "doc_id", "size", "source_size", "target")
         .agg(F.coalesce(F.sum(F.col("words") * F.col("times")), F.lit(0)).alias("taken"), F.sort_array(F.collect_list(F.when(F.col("first").isNotNull(), piece))).alias("pieces"))
-        .select("doc_id", "size", "source_size", "target", "taken", "pieces")
+        .select(*key, "doc_id", "size", "source_size", "target", "taken", "pieces")
     )
 
 

@@ -242,6 +242,12 @@ def test_vector_search(spark):
     assert [tuple(row) for row in vector_search.search(rows, F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect()] == want
 
 
+def test_mixing_stage_keeps_rows_without_or_with_repeated_ids_apart(spark):
+    rows = [(None if n % 2 else 7, " ".join(f"r{n}w{place}" for place in range(50 + n)), "aa", "s1", 0) for n in range(20)]
+    mixed = [row.text.split() for row in corpus_pipeline.mix_by_weight(spark, spark.createDataFrame(rows, SCHEMA), "").collect()]
+    assert sorted(word for words in mixed for word in words) == sorted(word for row in rows for word in row[1].split())
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_pipeline(spark, docs, tmp_path, empty):
     """Rows without an id, repeated rows and columns with clashing names pass through all stages."""
