@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeledger.llm import bpe, host_quality, language_id, main_text, mixing, repeats, simhash, token_files, vector_search
+from lakeledger.llm import bpe, divergence, host_quality, language_id, main_text, mixing, repeats, simhash, token_files, toxicity, vector_search
 from lakeledger.session import work_dir
 from lakeledger.sources.storage import read_table
 
@@ -93,3 +93,18 @@ def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page and its length."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
     return main_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from about 3,000 labelled ones outside a held-out fifth."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    chosen = toxicity.sample_labels(read_table(spark, tables_dir, "labels").where(~held_out), "doc_id", "toxic")
+    model = toxicity.train(docs.join(F.broadcast(chosen), "doc_id"))
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def compare_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words typical of each."""
+    return divergence.audit_sources(read_table(spark, tables_dir, "documents"))
