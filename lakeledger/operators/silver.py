@@ -109,6 +109,17 @@ def nest_records(
     )
 
 
+def silver_records(
+    valid_sales: DataFrame,
+    status_lines: DataFrame,
+    run_time: _dt.datetime,
+    batch_id: str = S.DEFAULT_BATCH_ID,
+) -> DataFrame:
+    """One nested record per id with a valid sale; status lines with a NULL date are skipped."""
+    histories = status_lines.groupBy("transaction_id").agg(*_history_aggregates())
+    return nest_records(first_sale_per_transaction(valid_sales), histories, run_time, batch_id)
+
+
 def build_silver(
     sales_lines: DataFrame,
     status_lines: DataFrame,
@@ -116,9 +127,7 @@ def build_silver(
     batch_id: str = S.DEFAULT_BATCH_ID,
 ) -> DataFrame:
     """Raw feed lines (headers dropped) to one nested Silver record per transaction id."""
-    winners = first_sale_per_transaction(V.valid_sales(sales_lines))
-    histories = V.status_lines_with_dates(status_lines).groupBy("transaction_id").agg(*_history_aggregates())
-    return nest_records(winners, histories, run_time, batch_id)
+    return silver_records(V.valid_sales(sales_lines), V.status_lines_with_dates(status_lines), run_time, batch_id)
 
 
 def orphan_status_logs(sales_lines: DataFrame, status_lines: DataFrame) -> DataFrame:

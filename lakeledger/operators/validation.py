@@ -167,6 +167,28 @@ def status_lines_with_dates(lines: DataFrame) -> DataFrame:
     )
 
 
+def checked_sales(lines: DataFrame) -> DataFrame:
+    """Every sales line with its verdict, for jobs that read the result several times.
+
+    The columns are those of ``validate_sales_lines``; the text is kept only for rejected lines.
+    """
+    return validate_sales_lines(lines).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+
+
+def checked_status(lines: DataFrame) -> DataFrame:
+    """Valid and rejected status lines: ``transaction_id, status, date`` of the valid ones (NULL for a bad
+    date), ``reason`` and the text of the others. Lines of the wrong width are left out."""
+    return validate_status_lines(lines).filter(F.col("outcome") != "dropped").select(
+        "file_name",
+        "line_no",
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+        "reason",
+        "transaction_id",
+        F.col("status_name").alias("status"),
+        parse_utc_timestamp(F.col("status_date_text")).alias("date"),
+    )
+
+
 def quarantine_rejects(sales_lines: DataFrame, status_lines: DataFrame) -> DataFrame:
     """Every rejected line with its reason; wrong-width and bad-date status lines are not rejects."""
     sales = validate_sales_lines(sales_lines).filter(F.col("reason").isNotNull())

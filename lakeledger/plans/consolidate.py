@@ -2,17 +2,18 @@
 
 Steps, each a Spark action over whole tables:
 
-1. drop the header line of every feed file;
+1. classify every line but each file's first, and store the verdicts, so that the feeds are parsed
+   once and the next steps read only the columns they need;
 2. write rejected lines (with their reason) to the reject folder, replacing it;
 3. build Silver, check it against the nested schema, write it, replacing it;
 4. check the written Silver is present, well-formed and non-empty;
 5. build the fact with the aggregates of ``consolidated_fact``: its rows equal those over
    Silver, but the history array of a hot id is not read back into one task;
-6. stage the fact as a new version folder, run the quality gate on the staged rows;
-7. publish the version by writing its commit marker only when the gate passes.
+6. stage the fact as a new version, run the quality gate on the staged rows;
+7. publish the version only when the gate passes.
 
-A failure at any step leaves the last published fact readable and unchanged; staged
-versions that were never published are invisible to readers.
+A failure at any step leaves the last published fact readable and unchanged. Every run, failed or
+not, is recorded with the findings of its checks (``sources.runs``).
 """
 
 from __future__ import annotations
@@ -29,14 +30,16 @@ from lakeledger import schemas as S
 from lakeledger.functions.labels import ntz_literal, to_amount
 from lakeledger.operators import gold, quality, silver
 from lakeledger.operators import validation as V
-from lakeledger.sources import storage
+from lakeledger.sources import runs, storage
 
 log = logging.getLogger(__name__)
 
+JOB = "consolidate"
+
 
 @dataclass(frozen=True)
 class OutputLayout:
-    """Where one consolidation writes: rejects, Silver and the versioned fact."""
+    """Where one consolidation writes: checked lines, rejects, Silver and the versioned fact."""
 
     root: str
 
@@ -52,6 +55,10 @@ class OutputLayout:
     def fact(self) -> str:
         return f"{self.root.rstrip('/')}/fact"
 
+    @property
+    def checked(self) -> str:
+        return f"{self.root.rstrip('/')}/checked"
+
 
 def silver_from_feeds(
     sales_feed: DataFrame,
@@ -88,10 +95,22 @@ def consolidated_fact(
     one partial row per input split. Reports over the fact use this path.
     """
     sales_lines, status_lines = V.feed_lines(sales_feed), V.feed_lines(status_feed)
-    winners = silver.first_sale_per_transaction(V.valid_sales(sales_lines))
+    return fact_from_lines(V.valid_sales(sales_lines), V.status_lines_with_dates(status_lines), rates, run_time, build_time, batch_id)
+
+
+def fact_from_lines(
+    valid_sales: DataFrame,
+    status_lines: DataFrame,
+    rates: DataFrame,
+    run_time: _dt.datetime,
+    build_time: _dt.datetime,
+    batch_id: str = S.DEFAULT_BATCH_ID,
+) -> DataFrame:
+    """The fact from valid sales lines and valid status lines (NULL dates are skipped)."""
+    winners = silver.first_sale_per_transaction(valid_sales)
     status, date = F.col("status"), F.col("date")
     dated = date.isNotNull()
-    milestones = V.status_lines_with_dates(status_lines).groupBy("transaction_id").agg(
+    milestones = status_lines.groupBy("transaction_id").agg(
         F.min(F.when(status == "CREATED", date)).alias("created_at"),
         F.max(F.when(status == "COMPLETED", date)).alias("completed_at"),
         F.max(F.when(dated, F.when(status == "REFUNDED", 1).otherwise(0))).alias("is_refunded"),
@@ -129,31 +148,39 @@ def consolidate(
     check fails; after a failed fact check the error's ``judged`` attribute holds the
     staged rows the gate judged.
     """
-    layout = OutputLayout(out_root)
-    sales_lines = V.feed_lines(sales_feed)
-    status_lines = V.feed_lines(status_feed)
+    try:
+        fact, report = _consolidate(spark, sales_feed, status_feed, rates, OutputLayout(out_root), run_time, build_time, batch_id)
+    except Exception as failure:
+        runs.record_run(spark, out_root, JOB, batch_id, "failed", getattr(failure, "report", ()), str(failure)[:2000])
+        raise
+    runs.record_run(spark, out_root, JOB, batch_id, "published", report)
+    return fact
 
-    storage.write_rejects(V.quarantine_rejects(sales_lines, status_lines), layout.rejects)
 
-    records = quality.enforce_silver_schema(
-        silver.build_silver(sales_lines, status_lines, run_time, batch_id), S.SILVER_SCHEMA
-    )
+def _consolidate(spark, sales_feed, status_feed, rates, layout: OutputLayout, run_time, build_time, batch_id):
+    V.checked_sales(V.feed_lines(sales_feed)).write.mode("overwrite").parquet(f"{layout.checked}/sales")
+    V.checked_status(V.feed_lines(status_feed)).write.mode("overwrite").parquet(f"{layout.checked}/status")
+    sales, status = (spark.read.parquet(f"{layout.checked}/{name}") for name in ("sales", "status"))
+    valid = F.col("reason").isNull()
+    rejected = sales.filter(~valid).select("line", "reason").unionByName(status.filter(~valid).select("line", "reason"))
+    storage.write_rejects(rejected.select(F.concat("line", F.lit(","), "reason").alias("reject_line")), layout.rejects)
+
+    sales, status = sales.filter(valid), status.filter(valid)
+    records = quality.enforce_silver_schema(silver.silver_records(sales, status, run_time, batch_id), S.SILVER_SCHEMA)
     storage.write_silver(records, layout.silver)
     quality.check_silver_ready(spark, layout.silver)
 
-    fact = consolidated_fact(sales_feed, status_feed, rates, run_time, build_time, batch_id)
-    version = storage.new_version()
-    staged_path = storage.stage_version(fact, layout.fact, version)
+    staged_path = storage.stage_version(fact_from_lines(sales, status, rates, run_time, build_time, batch_id), layout.fact)
     staged = spark.read.parquet(staged_path)
     try:
-        quality.fact_quality_gate(staged)
+        report = quality.fact_quality_gate(staged).collect()
     except quality.QualityGateError as failure:
         failure.judged = staged
-        log.error("fact version %s not published: %s", version, failure)
+        log.error("fact at %s not published: %s", staged_path, failure)
         raise
-    storage.publish_version(spark, layout.fact, version)
-    log.info("published fact version %s under %s", version, layout.fact)
-    return staged
+    storage.publish_version(spark, staged_path)
+    log.info("published the fact at %s", staged_path)
+    return staged, report
 
 
 def consolidate_with_retries(

@@ -2,13 +2,13 @@
 
 File-system checks go through Hadoop's ``FileSystem`` so that the same code works on
 local disks, HDFS and object stores. Outputs are replaced, never appended. The fact is
-published as an immutable version folder plus a small commit marker, so readers keep
-seeing the last successful fact until a new one is complete and checked.
+written to one of a few version folders and published by a small pointer file, so readers
+keep seeing the last successful fact until a new one is complete and checked.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from lakeledger import schemas as S
 
-_MARKER_PREFIX = "_published_"
+_POINTER = "_current"
+# The published version, the one before it, which readers may still use, and the next.
+KEPT_VERSIONS = 3
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -71,33 +73,54 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def new_version() -> str:
-    """A unique, time-ordered version label for one publish attempt."""
-    now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{now}-{uuid.uuid4().hex[:8]}"
+def read_pointer(spark: SparkSession, root: str) -> dict | None:
+    """What the pointer file under ``root`` says, or None if nothing has been published there."""
+    fs, path, jvm = _hadoop_fs(spark, f"{root.rstrip('/')}/{_POINTER}")
+    if not fs.exists(path):
+        return None
+    stream = fs.open(path)
+    try:
+        return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
 
 
-def stage_version(df: DataFrame, root: str, version: str) -> str:
-    """Write ``df`` to an unpublished version folder under ``root`` and return its path."""
-    path = f"{root.rstrip('/')}/version={version}"
-    df.write.mode("overwrite").parquet(path)
-    return path
+def write_pointer(spark: SparkSession, root: str, content: dict) -> None:
+    """Replace the pointer file under ``root``: written aside first and renamed, so readers see the old or the new one."""
+    base = root.rstrip("/")
+    fs, aside, jvm = _hadoop_fs(spark, f"{base}/.{_POINTER}.{uuid.uuid4().hex}")
+    out = fs.create(aside, True)
+    out.write(bytearray(json.dumps(content).encode("utf-8")))
+    out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    target = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(f"{base}/{_POINTER}"))
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(aside), target, options)
 
 
-def publish_version(spark: SparkSession, root: str, version: str) -> None:
-    """Make a staged version the current one by writing its commit marker.
+def stage_version(df: DataFrame, root: str) -> str:
+    """Write ``df`` under ``root`` without publishing it, and return its path.
 
-    The marker is written under a temporary name and renamed, so it appears whole.
+    A table has ``KEPT_VERSIONS`` folders that are written in turn, so storage doesn't grow with the
+    number of runs. The published version is never overwritten, and of the others the oldest is; a
+    reader may go on with a version while the next one is made.
     """
-    fs, _, jvm = _hadoop_fs(spark, root)
-    base = root.rstrip("/")
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{base}/.{_MARKER_PREFIX}{version}.tmp")
-    final = jvm.org.apache.hadoop.fs.Path(f"{base}/{_MARKER_PREFIX}{version}")
-    out = fs.create(tmp, True)
-    out.write(bytearray(version.encode("utf-8")))
-    out.close()
-    if not fs.rename(tmp, final):
-        raise OSError(f"could not publish version {version} under {root}")
+    spark, base = df.sparkSession, root.rstrip("/")
+    fs, path, _ = _hadoop_fs(spark, base)
+    written = {s.getPath().getName(): s.getModificationTime() for s in fs.listStatus(path)} if fs.exists(path) else {}
+    current = published_version(spark, root)
+    free = [name for name in (f"version={n}" for n in range(KEPT_VERSIONS)) if name != current]
+    target = f"{base}/{min(free, key=lambda name: (written.get(name, 0), name))}"
+    df.write.mode("overwrite").parquet(target)
+    return target
+
+
+def publish_version(spark: SparkSession, path: str) -> None:
+    """Make the version staged at ``path`` the current one of its table."""
+    root, version = path.rsplit("/", 1)
+    write_pointer(spark, root, {"version": version})
 
 
 def replace_table(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
@@ -105,9 +128,7 @@ def replace_table(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
 
     Readers see the former version until the new one is complete, and may go on reading it.
     """
-    version = new_version()
-    stage_version(df, root, version)
-    publish_version(spark, root, version)
+    publish_version(spark, stage_version(df, root))
     return read_published(spark, root)
 
 
@@ -118,13 +139,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def published_version(spark: SparkSession, root: str) -> str | None:
-    """The latest published version under ``root``, or None before the first publish."""
-    fs, hpath, _ = _hadoop_fs(spark, root)
-    if not fs.exists(hpath):
-        return None
-    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
-    versions = sorted(n[len(_MARKER_PREFIX):] for n in names if n.startswith(_MARKER_PREFIX))
-    return versions[-1] if versions else None
+    """The folder of the published version under ``root``, or None before the first publish."""
+    pointer = read_pointer(spark, root)
+    return pointer["version"] if pointer else None
 
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:
@@ -132,23 +149,29 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
     version = published_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"nothing published under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/version={version}")
+    return spark.read.parquet(f"{root.rstrip('/')}/{version}")
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
     """Read raw text files as ``(file_name, line_no, line)`` with exact 1-based line numbers.
 
+    ``file_name`` is the path relative to ``path``, of all files at any depth whose name ends in
+    ``suffix``. Only a line feed ends a line; blank lines count.
+
     Each input split is read in order, so within a split ``monotonically_increasing_id``
     grows by one per line. A small per-split aggregate gives each split its first id and
     line count; a running sum over the splits of a file then yields the line offset. Only
     that per-split summary (one row per split) is windowed, never the lines themselves.
-    Blank lines are kept. The text source drops a UTF-8 byte-order mark at the very start
-    of a file, which only touches line 1 (the header, which the jobs skip). Input files
-    must not change while the job runs: the scan is read twice and must split the same
-    way both times.
+    The text source drops a UTF-8 byte-order mark at the very start of a file, which only
+    touches line 1 (the header, which the jobs skip). Input files must not change while the
+    job runs: the scan is read twice and must split the same way both times.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
+    fs, root, _ = _hadoop_fs(spark, path)
+    prefix = fs.makeQualified(root).toUri().getPath().rstrip("/") + "/"
+    # File paths come as URIs, in which a plus sign stands for itself.
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    raw = spark.read.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}").select(
+        F.substr(full, F.locate(prefix, full) + F.lit(len(prefix))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"),

@@ -10,7 +10,7 @@ import pytest
 from lakeledger import jobs
 from lakeledger.operators import quality
 from lakeledger.plans import consolidate as C
-from lakeledger.sources import storage
+from lakeledger.sources import runs, storage
 
 from .conftest import norm
 from .helpers import CLOCK, rates, sales, status
@@ -39,6 +39,15 @@ def test_publish_then_failed_gate_keeps_previous(spark):
     with pytest.raises(quality.QualityGateError) as failure:
         _run(spark, root, GOOD_SALES + ["C,S3,K,1,CLP"])
     assert failure.value.judged.count() == 3
+    recorded = {(r.status, r.check_name): r.failures for r in runs.read_runs(spark, root).collect()}
+    assert recorded == {
+        ("published", "unique_transaction_id"): 0,
+        ("published", "not_null_transaction_id"): 0,
+        ("published", "amount_usd_at_least_0_01"): 0,
+        ("failed", "unique_transaction_id"): 0,
+        ("failed", "not_null_transaction_id"): 0,
+        ("failed", "amount_usd_at_least_0_01"): 1,
+    }
     assert _rows(storage.read_published(spark, f"{root}/fact")) == first
 
 
@@ -46,7 +55,7 @@ def test_rerun_after_stopped_attempt(spark):
     root = tempfile.mkdtemp(prefix="daily-rerun-")
     first = _rows(_run(spark, root, GOOD_SALES))
     # A stopped attempt leaves a staged, unpublished version behind.
-    storage.stage_version(spark.range(5).toDF("junk"), f"{root}/fact", storage.new_version())
+    storage.stage_version(spark.range(5).toDF("junk"), f"{root}/fact")
     assert _rows(storage.read_published(spark, f"{root}/fact")) == first
     again = C.consolidate_with_retries(
         spark, sales(spark, GOOD_SALES), status(spark, GOOD_LOGS), rates(spark, RATES), root, CLOCK, CLOCK
@@ -83,3 +92,24 @@ def test_daily_job_on_tables_matches_lazy_fact(spark, small_dir):
     again = jobs.rerun_consolidation(spark, small_dir, out_root=out)
     assert _rows(again) == _rows(judged)
     assert spark.read.parquet(os.path.join(out, "silver")).count() == jobs.build_silver(spark, small_dir).count()
+
+
+def test_storage_stays_bounded_and_readers_keep_their_version(spark):
+    root = tempfile.mkdtemp(prefix="daily-often-") + "/table"
+    before = None
+    for number in range(10):
+        now = storage.replace_table(spark, spark.range(number + 1), root)
+        if before is not None:
+            assert before.count() == number
+        before = now
+        storage.stage_version(spark.range(3), root)  # an attempt that is never published
+        assert storage.read_published(spark, root).count() == number + 1
+    assert len([name for name in os.listdir(root) if not name.startswith(".")]) == storage.KEPT_VERSIONS + 1
+
+
+def test_a_run_that_breaks_is_recorded(spark):
+    root = tempfile.mkdtemp(prefix="daily-broken-")
+    with pytest.raises(quality.QualityGateError):
+        _run(spark, root, ["no sale"])
+    (run,) = runs.read_runs(spark, root).collect()
+    assert (run.status, run.check_name) == ("failed", None) and "not ready" in run.error
