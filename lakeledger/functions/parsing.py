@@ -73,3 +73,9 @@ def drop_date(file_name: Column, prefix: str) -> Column:
     """The YYYY-MM-DD path segment that follows ``prefix`` in a feed file path, as a date."""
     segment = F.regexp_extract(file_name, prefix + r"(\d{4}-\d{2}-\d{2})/", 1)
     return F.when(segment != "", segment).try_cast("date")
+
+
+def path_date(file_name: Column) -> Column:
+    """A feed file's drop date: the path segment after the first slash, if that is a real date YYYY-MM-DD."""
+    segment = F.get(F.split(file_name, "/", 3), 1)
+    return F.when(segment.rlike(r"^(?!0000)\d{4}-\d{2}-\d{2}\z"), segment).try_cast("date")

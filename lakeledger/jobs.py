@@ -21,12 +21,14 @@ from lakeledger import schemas as S
 from lakeledger.operators import gold, quality, silver
 from lakeledger.operators import validation as V
 from lakeledger.plans import consolidate as C
+from lakeledger.plans import history as H
 from lakeledger.plans import incremental as INC
 from lakeledger.plans import reports as R
 from lakeledger.plans import statistics as ST
+from lakeledger.plans import warehouse as W
 from lakeledger.session import input_key, output_dir
 from lakeledger.streaming import feeds as STREAM
-from lakeledger.sources import storage
+from lakeledger.sources import runs, storage
 from lakeledger.sources.landing import silver_to_landing, write_landing
 
 
@@ -280,10 +282,16 @@ def expect_amount_usd_min(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_quality_gate(spark: SparkSession, tables_dir: str, raise_on_failure: bool = False) -> DataFrame:
     """The three fact checks over the fact built from the Silver table.
 
-    The report is returned; pass ``raise_on_failure=True`` to fail the run on a violation
-    as the daily job does.
+    The report is recorded as a run, failed or passed, and returned; pass ``raise_on_failure=True`` to
+    have the run raise on a violation, as the daily job does.
     """
-    return quality.fact_quality_gate(_silver_fact(spark, tables_dir), raise_on_failure=raise_on_failure)
+    report = quality.fact_quality_gate(_silver_fact(spark, tables_dir), raise_on_failure=False)
+    found = report.collect()
+    failed = [check.check_name for check in found if not check.passed]
+    runs.record_run(spark, _output(spark, tables_dir, "gate"), "fact_quality_gate", S.DEFAULT_BATCH_ID, "failed" if failed else "passed", found)
+    if failed and raise_on_failure:
+        raise quality.QualityGateError(f"fact quality checks failed: {', '.join(failed)}", found)
+    return report
 
 
 def check_silver_ready(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,6 +356,67 @@ def rerun_consolidation(
         return failure.judged
 
 
+def consolidate_exports(
+    spark: SparkSession,
+    sales_folder: str,
+    status_folder: str,
+    rates_file: str,
+    out_root: str,
+    root: str | None = None,
+    run_time: _dt.datetime = S.PINNED_CLOCK,
+    build_time: _dt.datetime = S.PINNED_CLOCK,
+    batch_id: str = S.DEFAULT_BATCH_ID,
+) -> DataFrame:
+    """Run the daily consolidation from raw export files and the exchange-rate file.
+
+    File names are relative to ``root``, by default each folder's parent. The stored rate table is
+    replaced from its file first. Returns the judged rows, published or not, like ``consolidate_daily``.
+    """
+    def lines(folder: str) -> DataFrame:
+        folder = folder.rstrip("/")
+        return storage.read_text_lines(spark, folder, relative_to=root or folder.rsplit("/", 1)[0])
+
+    rates = storage.replace_table(spark, storage.read_fx_rates_csv(spark, rates_file), f"{out_root.rstrip('/')}/fx_rates")
+    try:
+        return C.consolidate(spark, lines(sales_folder), lines(status_folder), rates, out_root, run_time, build_time, batch_id)
+    except quality.QualityGateError as failure:
+        if failure.judged is None:
+            raise
+        return failure.judged
+
+
+def load_and_model_warehouse(spark: SparkSession, tables_dir: str, build_time: _dt.datetime = S.PINNED_CLOCK) -> DataFrame:
+    """Load Silver and rates into the catalog, build staging and fact there, test it, and report each step."""
+    return W.load_and_model(
+        spark, _silver_table(spark, tables_dir), _rates(spark, tables_dir), f"lakeledger_{input_key(tables_dir)}", _output(spark, tables_dir, "warehouse"), build_time
+    )
+
+
+def compact_silver_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep each transaction's current record of the Silver store, replacing the compacted store; returns its rows."""
+    records = quality.enforce_silver_schema(H.current_records(_silver_table(spark, tables_dir)), S.SILVER_SCHEMA)
+    return storage.replace_table(spark, records, _output(spark, tables_dir, "compacted_silver"))
+
+
+# What earlier runs reported
+
+
+def transaction_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state that the daily runs gave of a transaction, with the days on which it held."""
+    return H.transaction_versions(*_feeds(spark, tables_dir))
+
+
+def restated_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each daily run changed the transactions and net dollars of earlier days."""
+    return H.restated_daily_revenue(transaction_versions(spark, tables_dir), _rates(spark, tables_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The money on all valid sales lines by currency and outcome: revenue, refunded, unconverted, re-sent or displaced."""
+    sales, _ = _lines(spark, tables_dir)
+    return H.revenue_reconciliation(sales, consolidated_fact(spark, tables_dir), _rates(spark, tables_dir))
+
+
 # Reports over the consolidated fact and Silver
 
 
@@ -524,7 +593,7 @@ def stream_silver_build(spark: SparkSession, tables_dir: str, out_root: str | No
     STREAM.start_quarantine(sales_stream, status_stream, f"{root}/quarantine", f"{root}/_checkpoints/quarantine")
     sales_stream, status_stream = _streams(spark, tables_dir)
     STREAM.start_silver(sales_stream, status_stream, f"{root}/silver", f"{root}/_checkpoints/silver")
-    return spark.read.parquet(f"{root}/silver")
+    return INC.read_silver(spark, f"{root}/silver")
 
 
 # Incremental consolidation
@@ -537,13 +606,13 @@ def incremental_fact_merge(
     run_time: _dt.datetime = S.PINNED_CLOCK,
     build_time: _dt.datetime = S.PINNED_CLOCK,
 ) -> DataFrame:
-    """Merge the feeds batch by batch (by drop date) into stored state; returns the final fact.
+    """Merge the feed files that the stored state lacks, one drop date after another; returns the fact.
 
-    The quality gate runs after every merge and its failures are logged; the merge goes on,
-    so the final fact can be compared with the full daily consolidation.
+    The next call goes on from that state. The quality gate runs after every merge and its findings
+    are recorded; the merge goes on, so that the fact can be compared with the full consolidation.
     """
     sales, status = _feeds(spark, tables_dir)
-    root = state_root or _output(spark, tables_dir, f"incremental/{storage.new_version()}")
+    root = state_root or _output(spark, tables_dir, "incremental")
     fact = INC.incremental_consolidation(
         spark, sales, status, _rates(spark, tables_dir), root, run_time, build_time, fail_on_gate=False
     )

@@ -11,9 +11,8 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from lakeledger import schemas as S
 from lakeledger.functions import labels as L
@@ -39,15 +38,32 @@ def stage_sales_from_silver(silver: DataFrame) -> DataFrame:
     )
 
 
-_FINANCIALS_JSON = "struct<raw_amount:string,currency:string>"
-_HISTORY_JSON = "array<struct<status:string,date:string>>"
-_METADATA_JSON = "struct<processed_at:string,batch_id:string,is_active:string>"
+def _json(column: str, schema: str) -> str:
+    """SQL that parses a JSON column and fails on malformed text."""
+    return f"from_json({column}, '{schema}', map('mode', 'FAILFAST'))"
 
 
-def _strict_cast(text: Column, kind: str | DataType) -> Column:
-    """The text as a value of type ``kind``; any other text fails the job, whatever the session's ANSI setting."""
-    value = text.try_cast(kind)
-    return F.when(text.isNotNull() & value.isNull(), F.raise_error(F.concat(F.lit("malformed landing value: "), text))).otherwise(value)
+def _strict(text: str, kind: str) -> str:
+    """SQL for the text as a value of type ``kind``; any other text fails the job, whatever the session's ANSI setting."""
+    wrong = f"{text} IS NOT NULL AND try_cast({text} AS {kind}) IS NULL"
+    return f"CASE WHEN {wrong} THEN raise_error(concat('malformed landing value: ', {text})) ELSE try_cast({text} AS {kind}) END"
+
+
+_FINANCIALS = _json("financials", "raw_amount string, currency string")
+_HISTORY = _json("status_history", "array<struct<status:string,date:string>>")
+_METADATA = _json("metadata", "processed_at string, batch_id string, is_active string")
+
+# The staging columns over the JSON landing table, for DataFrames and for a view in the catalog alike.
+STAGING_SQL = (
+    "id AS transaction_id",
+    "store AS store_id",
+    _strict(f"{_FINANCIALS}.raw_amount", "decimal(20,6)") + " AS amount",
+    f"{_FINANCIALS}.currency AS currency",
+    f"transform({_HISTORY}, e -> struct(e.status AS status, {_strict('e.date', 'timestamp_ntz')} AS date)) AS status_history",
+    _strict(f"{_METADATA}.processed_at", "timestamp_ntz") + " AS pipeline_processed_at",
+    f"{_METADATA}.batch_id AS batch_id",
+    _strict(f"{_METADATA}.is_active", "boolean") + " AS is_active_transaction",
+)
 
 
 def stage_sales_from_landing(landing: DataFrame) -> DataFrame:
@@ -56,25 +72,7 @@ def stage_sales_from_landing(landing: DataFrame) -> DataFrame:
     JSON is parsed in FAILFAST mode and values are cast strictly, so malformed text
     fails the job instead of turning into NULL. A JSON null amount gives a NULL amount.
     """
-    strict = {"mode": "FAILFAST"}
-    fin = F.from_json("financials", _FINANCIALS_JSON, strict)
-    hist = F.from_json("status_history", _HISTORY_JSON, strict)
-    meta = F.from_json("metadata", _METADATA_JSON, strict)
-    parsed = landing.select("id", "store", fin.alias("_fin"), hist.alias("_hist"), meta.alias("_meta"))
-    history = F.transform(
-        F.col("_hist"),
-        lambda e: F.struct(e["status"].alias("status"), _strict_cast(e["date"], "timestamp_ntz").alias("date")),
-    )
-    return parsed.select(
-        F.col("id").alias("transaction_id"),
-        F.col("store").alias("store_id"),
-        _strict_cast(F.col("_fin.raw_amount"), S.AMOUNT_TYPE).alias("amount"),
-        F.col("_fin.currency").alias("currency"),
-        history.alias("status_history"),
-        _strict_cast(F.col("_meta.processed_at"), "timestamp_ntz").alias("pipeline_processed_at"),
-        F.col("_meta.batch_id").alias("batch_id"),
-        _strict_cast(F.col("_meta.is_active"), "boolean").alias("is_active_transaction"),
-    )
+    return landing.selectExpr(*STAGING_SQL)
 
 
 def convert_sales_to_usd(silver: DataFrame, rates: DataFrame) -> DataFrame:

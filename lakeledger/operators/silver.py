@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger import schemas as S
@@ -85,7 +85,7 @@ def cogroup_sales_logs(valid_sales: DataFrame, valid_logs: DataFrame) -> DataFra
 def nest_records(
     winners: DataFrame,
     histories: DataFrame,
-    run_time: _dt.datetime,
+    run_time: _dt.datetime | Column,
     batch_id: str = S.DEFAULT_BATCH_ID,
 ) -> DataFrame:
     """Join sale winners to their histories and build the nested Silver shape.
@@ -102,7 +102,7 @@ def nest_records(
         F.struct(F.col("amount").alias("raw_amount"), F.col("currency").alias("currency")).alias("financials"),
         F.coalesce(F.col("status_history"), empty).alias("status_history"),
         F.struct(
-            ntz_literal(run_time).alias("processed_at"),
+            (run_time if isinstance(run_time, Column) else ntz_literal(run_time)).alias("processed_at"),
             F.lit(batch_id).alias("batch_id"),
             is_active.alias("is_active"),
         ).alias("metadata"),

@@ -1,59 +1,171 @@
-"""Incremental consolidation: merge each day's new feed files into stored state.
+"""Incremental consolidation: merge new feed lines into stored state instead of rebuilding it.
 
-Feed files are processed in batches by drop date (the date in their path), in date order; files without a date in their path form the last batch.
-The stored state has two tables keyed for idempotent merges:
+The state under one folder has three parts:
 
-* ``sales``  – the winning valid sale per transaction id (earliest ``(file_name, line_no)``);
-* ``events`` – every valid, dated status line, keyed by ``(file_name, line_no)``.
+* ``records`` – one row per transaction id: its winning sale (smallest ``(file_name, line_no)``) and
+  its milestones. Ids are dealt into buckets by hash, and a merge rewrites only the buckets of the ids
+  it brings news of. The fact is these rows with dollars and labels, so it isn't stored a second time.
+* ``events`` – the status events of each merge, added once and never rewritten. A hot id's history
+  thus spreads over files, and nothing gathers it until somebody asks for nested Silver records.
+* ``files`` – the feed files that were merged, so that a file counts once.
 
-Merging a batch takes the per-id minimum over old and new sales and the union of old and
-new events without repeating a line, so applying the same batch twice changes nothing.
-Silver and the fact are then rebuilt from the merged state, the quality gate runs on the
-fact, and the new versions of all four tables are published together by one commit
-marker; a failed or stopped batch leaves the previous state current.
+A small pointer file names the bucket versions, the merges that count and the rates. It is replaced
+last, so a failed or stopped merge leaves the former state as it was, and the next one overwrites its
+leftovers.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import logging
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger import schemas as S
-from lakeledger.functions.parsing import drop_date
+from lakeledger.functions.labels import ntz_literal, to_amount
+from lakeledger.functions.parsing import path_date
 from lakeledger.operators import quality, silver
-from lakeledger.operators.dimensions import broadcast_if_bounded
-from lakeledger.operators.gold import load_fx_rates
 from lakeledger.operators import validation as V
-from lakeledger.plans.consolidate import fact_from_silver
-from lakeledger.sources import storage
+from lakeledger.operators.gold import finish_fact, load_fx_rates
+from lakeledger.sources import runs, storage
 
 log = logging.getLogger(__name__)
 
+JOB = "merge"
+BUCKETS = 16
+# Versions of a bucket that are written in turn, so that readers of the last two are left alone.
+BUCKET_VERSIONS = 3
+RECORDS_SCHEMA = (
+    "transaction_id string, sale struct<file_name: string, line_no: bigint, store_id: string, amount: double, currency: string>, "
+    "created_at timestamp_ntz, completed_at timestamp_ntz, is_refunded int, processed_at timestamp_ntz, bucket int, slot int"
+)
+EVENTS_SCHEMA = "transaction_id string, status string, date timestamp_ntz, file_name string, line_no bigint"
+CHECKS = ("unique_transaction_id", "not_null_transaction_id", "amount_usd_at_least_0_01")
 
-def drop_dates(sales_feed: DataFrame, status_feed: DataFrame) -> list[_dt.date | None]:
-    """The distinct drop dates of both feeds in order, with None last if any file has no date in its path."""
-    dates = (
-        sales_feed.select(drop_date(F.col("file_name"), "pos/").alias("d"))
-        .unionByName(status_feed.select(drop_date(F.col("file_name"), "status/").alias("d")))
-        .distinct()
-        .collect()
+
+def _records(spark: SparkSession, root: str, state: dict, buckets: set[int] | None = None) -> DataFrame | None:
+    """The records of all or some buckets, or None if those have none yet."""
+    base = f"{root.rstrip('/')}/records"
+    folders = [f"{base}/bucket={b}/slot={s}" for b, s in state["records"].items() if buckets is None or int(b) in buckets]
+    return spark.read.option("basePath", base).schema(RECORDS_SCHEMA).parquet(*folders).drop("slot") if folders else None
+
+
+def _merges(spark: SparkSession, root: str, table: str, schema: str, state: dict) -> DataFrame:
+    """The rows that all counted merges added to ``table``."""
+    return spark.read.schema(schema).parquet(*[f"{root.rstrip('/')}/{table}/merge={n}" for n in range(1, state["merges"] + 1)])
+
+
+def _bucket(state: dict):
+    return F.pmod(F.xxhash64("transaction_id"), F.lit(state["buckets"])).cast("int")
+
+
+def _news(sales_lines: DataFrame, events: DataFrame, run_time: _dt.datetime) -> DataFrame:
+    """What new lines say of each id: their first valid sale and their milestones."""
+    sale = F.struct("file_name", "line_no", "store_id", "amount", "currency")
+    status, date = F.col("status"), F.col("date")
+    sales = V.valid_sales(sales_lines).groupBy("transaction_id").agg(F.min(sale).alias("sale"))
+    seen = events.groupBy("transaction_id").agg(
+        F.min(F.when(status == "CREATED", date)).alias("created_at"),
+        F.max(F.when(status == "COMPLETED", date)).alias("completed_at"),
+        F.max(F.when(status == "REFUNDED", 1).otherwise(0)).alias("is_refunded"),
     )
-    return sorted((r.d for r in dates), key=lambda day: (day is None, day or _dt.date.min))
+    return sales.join(seen, "transaction_id", "full").withColumn("processed_at", ntz_literal(run_time))
+
+
+def merge_lines(
+    spark: SparkSession,
+    state_root: str,
+    sales_lines: DataFrame,
+    status_lines: DataFrame,
+    run_time: _dt.datetime,
+    buckets: int = BUCKETS,
+) -> tuple[dict, set[int]]:
+    """Write the merge of new lines (headers dropped) and return the state it leads to, and its buckets.
 
+    The new state counts only once ``storage.write_pointer`` has stored it.
+    """
+    base = state_root.rstrip("/")
+    state = storage.read_pointer(spark, base) or {"merges": 0, "buckets": buckets, "records": {}, "failures": {}}
+    merge = state["merges"] + 1
+    V.status_events(status_lines).write.mode("overwrite").parquet(f"{base}/events/merge={merge}")
+    events = spark.read.parquet(f"{base}/events/merge={merge}")
+    news = fresh = _news(sales_lines, events, run_time).withColumn("bucket", _bucket(state)).persist()
+    touched = {row.bucket for row in news.select("bucket").distinct().collect()}
+    after = {**state, "merges": merge, "records": dict(state["records"])}
+    for b in touched:
+        after["records"][str(b)] = (state["records"].get(str(b), -1) + 1) % BUCKET_VERSIONS
+    known = _records(spark, base, state, touched)
+    if known:
+        news = news.unionByName(known)
+    merged = news.groupBy("bucket", "transaction_id").agg(
+        F.min("sale").alias("sale"),
+        F.min("created_at").alias("created_at"),
+        F.max("completed_at").alias("completed_at"),
+        F.max("is_refunded").alias("is_refunded"),
+        F.max("processed_at").alias("processed_at"),
+    )
+    if touched:
+        # Values that differ from merge to merge are joined as data: as literals, they would have Spark compile each merge anew.
+        slots = F.broadcast(spark.createDataFrame([(b, after["records"][str(b)]) for b in sorted(touched)], "bucket int, slot int"))
+        versions = merged.join(slots, "bucket").repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        versions.partitionBy("bucket", "slot").parquet(f"{base}/records")
+    fresh.unpersist()
+    return after, touched
 
-def _batch(feed: DataFrame, prefix: str, day: _dt.date | None) -> DataFrame:
-    """The lines of the files dropped on ``day``; each file is in exactly one batch."""
-    return feed.filter(drop_date(F.col("file_name"), prefix).eqNullSafe(F.lit(day).cast("date")))
 
+def _fact(records: DataFrame, rates: DataFrame, build_time: _dt.datetime, batch_id: str) -> DataFrame:
+    active = F.col("completed_at").isNotNull() & (F.col("is_refunded") == 0)
+    rows = records.filter(F.col("sale").isNotNull()).select(
+        "transaction_id",
+        F.col("sale.store_id").alias("store_id"),
+        to_amount(F.col("sale.amount")).alias("amount"),
+        F.col("sale.currency").alias("currency"),
+        F.col("processed_at").alias("pipeline_processed_at"),
+        F.lit(batch_id).alias("batch_id"),
+        F.coalesce(active, F.lit(False)).alias("is_active_transaction"),
+        "created_at",
+        "completed_at",
+        "is_refunded",
+    )
+    return finish_fact(rows, rates, build_time, rates_checked=True)
 
-def _state(spark: SparkSession, root: str, names: tuple[str, ...] = ("sales", "events")) -> dict[str, DataFrame] | None:
-    version = storage.published_version(spark, root)
-    if version is None:
-        return None
-    return {name: spark.read.parquet(f"{root.rstrip('/')}/{name}/version={version}") for name in names}
+
+def _state(spark: SparkSession, state_root: str) -> dict:
+    state = storage.read_pointer(spark, state_root)
+    if state is None or not state["records"]:
+        raise FileNotFoundError(f"nothing merged under {state_root}")
+    return state
+
+
+def read_fact(
+    spark: SparkSession, state_root: str, build_time: _dt.datetime = S.PINNED_CLOCK, batch_id: str = S.DEFAULT_BATCH_ID
+) -> DataFrame:
+    """The fact as the last counted merge left it, with the rates of that merge."""
+    state = _state(spark, state_root)
+    rates = spark.createDataFrame([(currency, rate and Decimal(rate)) for currency, rate in state["rates"]], S.RATES_SCHEMA)
+    return _fact(_records(spark, state_root, state), F.broadcast(rates), build_time, batch_id).select(*S.FACT_COLUMNS)
+
+
+def read_silver(spark: SparkSession, state_root: str, batch_id: str = S.DEFAULT_BATCH_ID) -> DataFrame:
+    """The merged state as nested Silver records; only here is a history gathered into one row."""
+    state = _state(spark, state_root)
+    sales = _records(spark, state_root, state).filter(F.col("sale").isNotNull()).select("transaction_id", "sale.*", "processed_at")
+    histories = _merges(spark, state_root, "events", EVENTS_SCHEMA, state).groupBy("transaction_id").agg(*silver._history_aggregates())
+    return silver.nest_records(sales, histories, F.col("processed_at"), batch_id)
+
+
+def _gate(fact: DataFrame, state: dict, checked: set[int]) -> list[dict]:
+    """Check the buckets whose rows changed, and add up the failures of all; an id lies in one bucket only."""
+    per_id = fact.groupBy(_bucket(state).alias("bucket"), "transaction_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("amount_usd") < F.lit(quality.MIN_AMOUNT_USD).cast(S.USD_TYPE)).alias("low")
+    )
+    missing = F.col("transaction_id").isNull()
+    found = per_id.groupBy("bucket").agg(F.count_if(~missing & (F.col("rows") > 1)), F.coalesce(F.sum(F.when(missing, F.col("rows"))), F.lit(0)), F.sum("low")).collect()
+    state["failures"] = {b: f for b, f in state["failures"].items() if int(b) not in checked} | {str(row[0]): list(row[1:]) for row in found}
+    totals = [sum(failures[n] for failures in state["failures"].values()) for n in range(len(CHECKS))]
+    return [{"check_name": name, "failures": total, "passed": total == 0} for name, total in zip(CHECKS, totals)]
 
 
 def merge_batch(
@@ -61,49 +173,69 @@ def merge_batch(
     state_root: str,
     sales_lines: DataFrame,
     status_lines: DataFrame,
-    rates: DataFrame,
+    rates: DataFrame | list,
     run_time: _dt.datetime,
     build_time: _dt.datetime,
     batch_id: str = S.DEFAULT_BATCH_ID,
     fail_on_gate: bool = True,
-    rates_checked: bool = False,
+    label: str | None = None,
+    files: DataFrame | None = None,
+    all_new: bool = False,
 ) -> DataFrame:
-    """Merge one batch of feed lines (headers dropped) into the state at ``state_root``.
+    """Merge the lines (headers dropped) of files that were not merged before; returns the fact.
+
+    A caller that knows the lines' ``files``, or that ``all_new`` of them were never merged, saves a pass.
 
-    Returns the newly published fact. The gate report is logged; with ``fail_on_gate``
-    a failing check raises and publishes nothing.
+    The quality gate covers the whole fact, but checks only rewritten buckets anew, unless the rates
+    changed. Its findings are recorded; with ``fail_on_gate`` a failing check raises, and the former
+    state stays. ``rates`` is the rate table, or its rows as ``rate_rows`` gives them.
     """
-    previous = _state(spark, state_root)
-    new_sales = V.valid_sales(sales_lines).select("transaction_id", "store_id", "amount", "currency", "file_name", "line_no")
-    new_events = V.status_events(status_lines).select("transaction_id", "status", "date", "file_name", "line_no")
-    if previous is not None:
-        new_sales = new_sales.unionByName(previous["sales"])
-        new_events = new_events.unionByName(previous["events"])
-    sales = silver.first_sale_per_transaction(new_sales).drop("duplicate_count")
-    events = new_events.dropDuplicates(["file_name", "line_no"])
-
-    version = storage.new_version()
     base = state_root.rstrip("/")
-    storage.stage_version(sales, f"{base}/sales", version)
-    storage.stage_version(events, f"{base}/events", version)
-    sales = spark.read.parquet(f"{base}/sales/version={version}")
-    events = spark.read.parquet(f"{base}/events/version={version}")
-
-    histories = events.groupBy("transaction_id").agg(*silver._history_aggregates())
-    records = silver.nest_records(sales, histories, run_time, batch_id)
-    storage.stage_version(records, f"{base}/silver", version)
-    fact = fact_from_silver(spark.read.parquet(f"{base}/silver/version={version}"), rates, build_time, rates_checked)
-    storage.stage_version(fact, f"{base}/fact", version)
-    staged = spark.read.parquet(f"{base}/fact/version={version}")
-
-    report = quality.fact_quality_report(staged).collect()
-    failed = [r.check_name for r in report if not r.passed]
+    state = storage.read_pointer(spark, base)
+    rates = rates if isinstance(rates, list) else rate_rows(rates)
+    if files is None:
+        files = sales_lines.select("file_name").unionByName(status_lines.select("file_name")).distinct()
+    if state and not all_new:
+        merged = _merges(spark, base, "files", "file_name string", state)
+        files, sales_lines, status_lines = (lines.join(merged, "file_name", "left_anti") for lines in (files, sales_lines, status_lines))
+    files.write.mode("overwrite").parquet(f"{base}/files/merge={state['merges'] + 1 if state else 1}")
+    after, touched = merge_lines(spark, base, sales_lines, status_lines, run_time)
+    after["rates"] = rates
+    checked = touched if state and state.get("rates") == rates else {int(b) for b in after["records"]}
+    records = _records(spark, base, after, checked)
+    priced = F.broadcast(spark.createDataFrame([(currency, rate and Decimal(rate)) for currency, rate in rates], S.RATES_SCHEMA))
+    report = _gate(_fact(records, priced, build_time, batch_id), after, checked) if records else []
+    failed = [check["check_name"] for check in report if not check["passed"]]
+    runs.record_run(spark, base, JOB, label or batch_id, "failed" if failed else "published", report)
     if failed:
-        log.warning("quality checks failed after merging version %s: %s", version, failed)
+        log.warning("quality checks failed after merge %s: %s", after["merges"], failed)
         if fail_on_gate:
-            raise quality.QualityGateError(f"fact quality checks failed: {', '.join(failed)}", report, staged)
-    storage.publish_version(spark, state_root, version)
-    return staged
+            raise quality.QualityGateError(f"fact quality checks failed: {', '.join(failed)}", report)
+    storage.write_pointer(spark, base, after)
+    return read_fact(spark, base, build_time, batch_id)
+
+
+def rate_rows(rates: DataFrame, most: int = 10_000) -> list:
+    """The rate table as a list to keep with the state; it has a row per currency, and more than ``most`` are refused."""
+    rows = load_fx_rates(rates).limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"more than {most} exchange rates")
+    return sorted(([row.currency, None if row.rate_to_usd is None else str(row.rate_to_usd)] for row in rows), key=repr)
+
+
+def pending_files(spark: SparkSession, sales_feed: DataFrame, status_feed: DataFrame, state_root: str) -> DataFrame:
+    """The feed files that were not merged yet, with their drop dates: ``file_name, day``."""
+    files = sales_feed.select("file_name").unionByName(status_feed.select("file_name")).distinct()
+    state = storage.read_pointer(spark, state_root)
+    if state:
+        files = files.join(_merges(spark, state_root, "files", "file_name string", state), "file_name", "left_anti")
+    return files.withColumn("day", path_date(F.col("file_name")))
+
+
+def dropped_on(feed: DataFrame, day: _dt.date | None) -> DataFrame:
+    """The lines of the files dropped on ``day``, headers left out; each file has one day."""
+    wanted = F.broadcast(feed.sparkSession.createDataFrame([(day,)], "day date"))
+    return V.feed_lines(feed).join(wanted, path_date(F.col("file_name")).eqNullSafe(F.col("day")), "left_semi")
 
 
 def incremental_consolidation(
@@ -117,22 +249,16 @@ def incremental_consolidation(
     batch_id: str = S.DEFAULT_BATCH_ID,
     fail_on_gate: bool = True,
 ) -> DataFrame:
-    """Apply every drop-date batch of the feeds in order and return the final fact."""
-    rates = broadcast_if_bounded(load_fx_rates(rates))
-    fact = None
-    for day in drop_dates(sales_feed, status_feed):
-        fact = merge_batch(
-            spark,
-            state_root,
-            V.feed_lines(_batch(sales_feed, "pos/", day)),
-            V.feed_lines(_batch(status_feed, "status/", day)),
-            rates,
-            run_time,
-            build_time,
-            batch_id,
-            fail_on_gate,
-            rates_checked=True,
+    """Merge all feed files that the state lacks, one drop date after another, and return the fact."""
+    rates = rate_rows(rates)
+    pending = pending_files(spark, sales_feed, status_feed, state_root).persist()
+    days = sorted((row.day for row in pending.select("day").distinct().collect()), key=lambda day: (day is None, day or _dt.date.min))
+    state = storage.read_pointer(spark, state_root)
+    merged = {row[0] for row in _merges(spark, state_root, "files", "file_name string", state).select(path_date(F.col("file_name"))).distinct().collect()} if state else set()
+    for day in days:
+        merge_batch(
+            spark, state_root, dropped_on(sales_feed, day), dropped_on(status_feed, day), rates, run_time, build_time, batch_id, fail_on_gate,
+            label=str(day), files=pending.join(F.broadcast(spark.createDataFrame([(day,)], "d date")), F.col("day").eqNullSafe(F.col("d")), "left_semi").select("file_name"), all_new=day not in merged,
         )
-    if fact is None:
-        raise ValueError("the feeds hold no files to merge")
-    return fact
+    pending.unpersist()
+    return read_fact(spark, state_root, build_time, batch_id)

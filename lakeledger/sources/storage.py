@@ -73,6 +73,14 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small text file from the driver."""
+    fs, target, _ = _hadoop_fs(spark, path)
+    out = fs.create(target, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
 def read_pointer(spark: SparkSession, root: str) -> dict | None:
     """What the pointer file under ``root`` says, or None if nothing has been published there."""
     fs, path, jvm = _hadoop_fs(spark, f"{root.rstrip('/')}/{_POINTER}")
@@ -88,10 +96,9 @@ def read_pointer(spark: SparkSession, root: str) -> dict | None:
 def write_pointer(spark: SparkSession, root: str, content: dict) -> None:
     """Replace the pointer file under ``root``: written aside first and renamed, so readers see the old or the new one."""
     base = root.rstrip("/")
-    fs, aside, jvm = _hadoop_fs(spark, f"{base}/.{_POINTER}.{uuid.uuid4().hex}")
-    out = fs.create(aside, True)
-    out.write(bytearray(json.dumps(content).encode("utf-8")))
-    out.close()
+    written = f"{base}/.{_POINTER}.{uuid.uuid4().hex}"
+    write_text(spark, written, json.dumps(content))
+    fs, aside, jvm = _hadoop_fs(spark, written)
     rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
@@ -152,11 +159,11 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{version}")
 
 
-def read_text_lines(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
     """Read raw text files as ``(file_name, line_no, line)`` with exact 1-based line numbers.
 
-    ``file_name`` is the path relative to ``path``, of all files at any depth whose name ends in
-    ``suffix``. Only a line feed ends a line; blank lines count.
+    All files at any depth under ``path`` are read; ``file_name`` is their path below ``relative_to``,
+    by default below ``path`` itself. Only a line feed ends a line; blank lines count.
 
     Each input split is read in order, so within a split ``monotonically_increasing_id``
     grows by one per line. A small per-split aggregate gives each split its first id and
@@ -166,11 +173,11 @@ def read_text_lines(spark: SparkSession, path: str, suffix: str = "") -> DataFra
     touches line 1 (the header, which the jobs skip). Input files must not change while the
     job runs: the scan is read twice and must split the same way both times.
     """
-    fs, root, _ = _hadoop_fs(spark, path)
+    fs, root, _ = _hadoop_fs(spark, relative_to or path)
     prefix = fs.makeQualified(root).toUri().getPath().rstrip("/") + "/"
     # File paths come as URIs, in which a plus sign stands for itself.
     full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    raw = spark.read.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}").select(
+    raw = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.substr(full, F.locate(prefix, full) + F.lit(len(prefix))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_id"),

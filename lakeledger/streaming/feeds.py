@@ -11,19 +11,23 @@ left off without losing or repeating lines.
   watermark, because a late line must still count in its own hour however late it is;
   the state holds one row per (hour, status), which grows with the calendar, not with
   the data.
-* ``start_silver`` – Silver records kept in the state store per transaction id; each
-  trigger replaces the Silver output with the current records.
+* ``start_silver`` – the merged state of ``plans.incremental``; each trigger rewrites only the
+  buckets of the transactions it brings news of.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeledger import schemas as S
 from lakeledger.operators import validation as V
+from lakeledger.plans.incremental import merge_lines
 from lakeledger.plans.reports import hour_of
+from lakeledger.sources import storage
 
 
 def feed_stream(
@@ -88,80 +92,34 @@ def start_hourly_status_counts(
     return _run(writer.start(), available_now)
 
 
-def silver_records(sales_stream: DataFrame, status_stream: DataFrame) -> DataFrame:
-    """Silver records as a streaming aggregate over both feeds, keyed by transaction id.
-
-    Sales and dated status events are tagged into one stream and aggregated per id: the
-    winning sale is the smallest ``(file_name, line_no)``, the history collects every
-    event whichever side arrives first, and ``processed_at`` is the (UTC) time of the
-    trigger that last touched the id.
-    """
-    sale = F.struct("file_name", "line_no", "store_id", "amount", "currency")
-    sales = V.valid_sales(V.feed_lines(sales_stream)).select(
-        "transaction_id", sale.alias("_sale"), F.lit(None).cast("struct<date:timestamp_ntz,status:string>").alias("_event")
-    )
-    events = V.status_events(V.feed_lines(status_stream)).select(
-        "transaction_id",
-        F.lit(None).cast(sales.schema["_sale"].dataType).alias("_sale"),
-        F.struct("date", "status").alias("_event"),
-    )
-    touched = F.convert_timezone(None, F.lit("UTC"), F.current_timestamp().cast("timestamp_ntz"))
-    grouped = (
-        sales.unionByName(events)
-        .withColumn("_touched", touched)
-        .groupBy("transaction_id")
-        .agg(
-            F.min("_sale").alias("_w"),
-            F.collect_list("_event").alias("_events"),
-            F.bool_or(F.col("_event.status") == "COMPLETED").alias("_completed"),
-            F.bool_or(F.col("_event.status") == "REFUNDED").alias("_refunded"),
-            F.max("_touched").alias("_processed_at"),
-        )
-    )
-    return grouped
-
-
-def _nest(grouped: DataFrame, batch_id: str) -> DataFrame:
-    history = F.transform(
-        F.array_sort(F.col("_events")), lambda e: F.struct(e["status"].alias("status"), e["date"].alias("date"))
-    )
-    is_active = F.coalesce(F.col("_completed") & ~F.coalesce(F.col("_refunded"), F.lit(False)), F.lit(False))
-    return grouped.filter(F.col("_w").isNotNull()).select(
-        F.col("transaction_id").alias("id"),
-        F.col("_w.store_id").alias("store"),
-        F.struct(F.col("_w.amount").alias("raw_amount"), F.col("_w.currency").alias("currency")).alias("financials"),
-        history.cast(S.SILVER_SCHEMA["status_history"].dataType).alias("status_history"),
-        F.struct(
-            F.col("_processed_at").alias("processed_at"),
-            F.lit(batch_id).alias("batch_id"),
-            is_active.alias("is_active"),
-        ).alias("metadata"),
-    )
-
-
 def start_silver(
     sales_stream: DataFrame,
     status_stream: DataFrame,
-    out_path: str,
+    state_root: str,
     checkpoint: str,
-    batch_id: str = S.DEFAULT_BATCH_ID,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep Silver at ``out_path`` up to date from both feed streams.
+    """Keep the merged state at ``state_root`` up to date from both feed streams.
 
-    The per-id state lives in the streaming state store (use the RocksDB provider for
-    large state); every trigger writes the current records, replacing the previous ones,
-    so replaying a trigger after a failure writes the same output again.
+    Each trigger merges its lines and rewrites only the buckets of the ids they name; lines may come
+    in any order. ``plans.incremental.read_silver`` reads the state as Silver records. A trigger that
+    is replayed after a stop changes nothing, as the state knows the last one it took from the
+    checkpoint. ``processed_at`` is the UTC time of the last trigger that touched a record.
     """
-
-    def write(batch: DataFrame, _batch_no: int) -> None:
-        _nest(batch, batch_id).write.mode("overwrite").parquet(out_path)
-
-    writer = (
-        silver_records(sales_stream, status_stream)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-    )
+    both = sales_stream.select(F.lit("sales").alias("source"), "*").unionByName(status_stream.select(F.lit("status").alias("source"), "*"))
+
+    def merge(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        state = storage.read_pointer(spark, state_root)
+        if state and state.get("streams", {}).get(checkpoint, -1) >= number:
+            return
+        batch.persist()
+        sales, status = (V.feed_lines(batch.filter(F.col("source") == source)) for source in ("sales", "status"))
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        after, _ = merge_lines(spark, state_root, sales, status, now)
+        storage.write_pointer(spark, state_root, {**after, "streams": {**after.get("streams", {}), checkpoint: number}})
+        batch.unpersist()
+
+    writer = both.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return _run(writer.start(), available_now)

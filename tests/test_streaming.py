@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakeledger import jobs
 from lakeledger.operators import validation as V
 from lakeledger.plans import reports as R
+from lakeledger.plans.incremental import read_silver
 from lakeledger.sources import storage
 from lakeledger.streaming import feeds as STREAM
 
@@ -66,7 +67,7 @@ def test_streams_match_batch_after_restarts(spark, small_dir, arrivals):
     batch_hourly = R.hourly_status_volume(V.status_events(status_lines)).drop("transactions")
     assert _rows(spark.read.parquet(f"{out}/hourly").select("hour", "status_name", "events")) == _rows(batch_hourly)
 
-    streamed = spark.read.parquet(f"{out}/silver")
+    streamed = read_silver(spark, f"{out}/silver")
     batch = jobs.build_silver(spark, small_dir)
     cols = ["id", "store", "financials", "status_history", "metadata.batch_id", "metadata.is_active"]
     assert _rows(streamed.select(*cols)) == _rows(batch.select(*cols))
