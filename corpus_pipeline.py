@@ -30,15 +30,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return kept.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
+def with_row_key(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents, written with a key of their own per row, and the key's name: ids may be missing or repeated."""
+    key, path = f"row_{uuid.uuid4().hex}", work_dir(spark, f"keyed-{uuid.uuid4().hex}")
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), key
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep the first row of each group of near copies.
 
-    Of rows that repeat an id one stays; rows without an id all stay.
+    Only texts decide: unlike documents that share an id all stay, and so do those without an id.
     """
-    groups = simhash.near_duplicates(docs, shingle=3, most_bits=2)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    alone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return docs.withColumn("alone", alone).join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "alone"]).select(docs.columns)
+    keyed, key = with_row_key(spark, docs)
+    groups = simhash.near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"), shingle=3, most_bits=2)
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(key))
+    return keyed.join(first, key, "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,13 +56,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring each source near its share of all words; documents of which the mix takes nothing go.
 
-    A passage that the mix takes more than once is repeated in its document's text. Rows are
-    written with a key of their own first, for ids may be missing or repeated.
+    A passage that the mix takes more than once is repeated in its document's text.
     """
-    key, pieces = (f"{name}_{uuid.uuid4().hex}" for name in ("row", "pieces"))
-    path = work_dir(spark, f"keyed-{uuid.uuid4().hex}")
-    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
-    keyed = spark.read.parquet(path)
+    keyed, key = with_row_key(spark, docs)
+    pieces = f"pieces_{uuid.uuid4().hex}"
     taken = mixing.mix_sources(keyed, source_weights, row_key=key).where(F.col("taken") > 0).select(key, F.col("pieces").alias(pieces))
     mixed = keyed.join(taken, key).withColumn("text", mixing.taken_text(F.col("text"), F.col(pieces)))
     return mixed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
