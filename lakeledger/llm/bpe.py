@@ -18,11 +18,15 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lakeledger.llm.texts import TOKEN_SLICE_BYTES, ChunkEncoder, Recent, binary_rows, slices
 
 # The split pattern of byte-level BPE vocabularies of this kind.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Later blocks have letters that Unicode added after the tokenizers library was built; it splits texts with such characters itself.
+FIRST_NEW = "\u0530"
+SPLITTER = ByteLevel(add_prefix_space=False)
 END = -1
 # How many words, and pairs of tokens, a worker remembers.
 REMEMBERED = 150_000
@@ -140,7 +144,7 @@ class BytePairModel:
         split = []
         for text in texts:
             runs = self.split_special.split(text) if self.split_special else [text]
-            split.append([piece for run in runs for piece in ([run] if run in self.special else WORDS.findall(run))])
+            split.append([piece for run in runs for piece in ([run] if run in self.special else split_pieces(run))])
         encoded = {piece: self.words.get(piece) for pieces in split for piece in pieces}
         encoded |= {text: array("I", [number]).tobytes() for text, number in self.special.items()}
         words = sorted(piece.encode() for piece, ids in encoded.items() if ids is None)
@@ -161,6 +165,13 @@ class BytePairModel:
         return pa.array([str(whole[a:b], "utf-8", "replace") for a, b in zip(cuts, cuts[1:])], pa.string())
 
 
+def split_pieces(text: str) -> list[str]:
+    """The pieces that the tokenizers library would encode one by one."""
+    if text.isascii() or max(text) < FIRST_NEW:
+        return WORDS.findall(text)
+    return [text[start:end] for _, (start, end) in SPLITTER.pre_tokenize_str(text)]
+
+
 @lru_cache(maxsize=2)
 def model(definition: str) -> BytePairModel:
     """The worker's model; it keeps what earlier tasks encoded."""

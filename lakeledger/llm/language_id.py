@@ -16,15 +16,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeledger.llm.texts import slices, split_words
 
 UNDETERMINED = "und"
-LONGEST_PIECE = 8
 # Runs of more letters are scored in parts, so that probabilities stay within a double's range.
 LONGEST_WORD = 24
+LETTERS = regex.compile(r" ?\p{L}[\p{L}\p{M}]*| ?\p{M}[\p{L}\p{M}]*")
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -34,12 +35,12 @@ def vocabulary_pieces(rank_file: str) -> list[str]:
     with open(rank_file, "rb") as file:
         for line in file:
             text = base64.b64decode(line.split()[0]).decode("utf-8", "ignore").lower()
-            if text.removeprefix(" ").isalpha() and len(text) <= LONGEST_PIECE:
+            if LETTERS.fullmatch(text):
                 pieces.add(text)
     return sorted(pieces)
 
 
-def piece_hashes(letters: np.ndarray, most: int = LONGEST_PIECE):
+def piece_hashes(letters: np.ndarray, most: int):
     """For each length, a hash of the letters from each place on."""
     value = np.zeros(len(letters), np.uint64)
     for length in range(1, most + 1):
@@ -62,8 +63,9 @@ class Lattice:
         self.starts, self.lengths = ends - lengths, lengths
         room = np.repeat(ends, lengths) - np.arange(len(letters))
         # The row after the vocabulary is that of an unknown letter; the last row holds zeros.
-        self.pieces = np.full((LONGEST_PIECE + 1, len(letters)), len(index) + 1, np.int32)
-        for length, value in piece_hashes(letters):
+        self.longest = min(index.name, int(lengths.max(initial=0)))
+        self.pieces = np.full((self.longest + 1, len(letters)), len(index) + 1, np.int32)
+        for length, value in piece_hashes(letters, self.longest):
             inside = np.flatnonzero(room[: len(value)] >= length)
             found = index.get_indexer(value[inside])
             self.pieces[length, inside] = np.where(found >= 0, found, len(index) + (length > 1))
@@ -75,7 +77,7 @@ class Lattice:
         total[0] = 1
         for step in range(1, len(self.reach)):
             live = self.reach[step]
-            for length in range(1, min(step, LONGEST_PIECE) + 1):
+            for length in range(1, min(step, self.longest) + 1):
                 total[step, :live] += total[step - length, :live] * probability[self.pieces[length, self.starts[:live] + step - length]]
         return total
 
@@ -84,7 +86,7 @@ class Lattice:
         total = np.zeros((len(self.reach), len(self.starts), probability.shape[1]))
         total[self.lengths, np.arange(len(self.starts))] = 1
         for step in range(len(self.reach) - 2, -1, -1):
-            for length in range(1, min(LONGEST_PIECE, len(self.reach) - 1 - step) + 1):
+            for length in range(1, min(self.longest, len(self.reach) - 1 - step) + 1):
                 live = self.reach[step + length]
                 total[step, :live] += total[step + length, :live] * probability[self.pieces[length, self.starts[:live] + step]]
         return total
@@ -108,8 +110,8 @@ class LanguageModel:
 
 
 def hashed_vocabulary(pieces: list[str]) -> pd.Index:
-    """The pieces' hashes as a lookup table."""
-    return pd.Index([int([*piece_hashes(np.frombuffer(piece.encode("utf-32-le"), np.uint32).astype(np.uint64))][-1][1][0]) for piece in pieces], dtype="uint64")
+    """The pieces' hashes as a lookup table, named by the length of the longest piece."""
+    return pd.Index([int([*piece_hashes(np.frombuffer(piece.encode("utf-32-le"), np.uint32).astype(np.uint64), len(piece))][-1][1][0]) for piece in pieces], dtype="uint64", name=max(map(len, pieces), default=1))
 
 
 def letter_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
@@ -162,7 +164,7 @@ def train(labelled: DataFrame, pieces: list[str], docs_per_language: int = 1500,
                         before, after = lattice.forward(own)[:, :, 0], lattice.backward(own)[:, :, 0]
                         weight = batch.column("n").to_numpy()[some][lattice.order] / after[0]
                         for step in range(len(lattice.reach) - 1):
-                            for length in range(1, min(LONGEST_PIECE, len(lattice.reach) - 1 - step) + 1):
+                            for length in range(1, min(lattice.longest, len(lattice.reach) - 1 - step) + 1):
                                 live = lattice.reach[step + length]
                                 piece = lattice.pieces[length, lattice.starts[:live] + step]
                                 share = before[step, :live] * own[piece, 0] * after[step + length, :live] * weight[:live]

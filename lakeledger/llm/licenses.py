@@ -107,7 +107,8 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     ``least_cosine``. Long passages count for more, for many licences begin with the same words;
     ``licensed_by`` is the path of the file itself or of the directory whose licence it takes. Equal
     cosines go to the name that sorts first. Without any licence, and for rows without a path, the
-    columns are null. Rows of the same path share what is found in any of them.
+    columns are null. Rows of the same path share what is found in any of them. Former columns of
+    these names are replaced, all others are kept as they are.
     """
     spark = files.sparkSession
     known = spark.createDataFrame([(number, name, text) for number, (name, text) in enumerate(templates)], "template int, name string, body string")
@@ -140,6 +141,14 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     above = directories.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size(steps)))).withColumn("above", F.array_join(F.slice(steps, 1, F.col("depth")), "/"))
     inherited = above.join(licensed, "above").groupBy("directory").agg(F.max(F.struct("depth", "above", "given")).alias("nearest"))
 
-    others = [column for column in files.columns if column != "text"]
-    result = files.select(*others, directory.alias("directory")).join(own, "path", "left").join(inherited, "directory", "left")
-    return result.select(*others, "own_license", "cosine", F.coalesce("own_license", "nearest.given").alias("license"), F.when(F.col("own_license").isNotNull(), F.col("path")).otherwise(F.col("nearest.above")).alias("licensed_by"))
+    found = {
+        "own_license": F.col("own_license"),
+        "cosine": F.col("cosine"),
+        "license": F.coalesce("own_license", "nearest.given"),
+        "licensed_by": F.when(F.col("own_license").isNotNull(), F.col("path")).otherwise(F.col("nearest.above")),
+    }
+    # All other columns travel in one, so that their names can't clash with those used here.
+    others = [column for column in files.columns if column not in ("text", *found)]
+    result = files.select(F.struct(*[F.col(f"`{column}`") for column in others]).alias("others"), "path", directory.alias("directory"))
+    result = result.join(own, "path", "left").join(inherited, "directory", "left")
+    return result.select(*[F.col("others").getField(column).alias(column) for column in others], *[value.alias(name) for name, value in found.items()])

@@ -125,7 +125,14 @@ class Page:
             self.drop_named(named, doubts)
 
     def drop_named(self, named: list[bool], doubts: list[bool]) -> None:
-        """Drop what its names speak against, from the inside out, unless it holds most of the points still left."""
+        """Drop what its names speak against, from the inside out, unless it holds most of the points still left.
+
+        On a page that marks its article, such an element stays only if it holds that, too.
+        """
+        marked = [tag in ARTICLES for tag in self.tags]
+        any_article = any(marked)
+        for at in range(len(self.tags) - 1, 0, -1):
+            marked[self.parents[at]] |= marked[at]
         worth = [points(text, in_links) for _, text, in_links in self.blocks]
         left, held, gone = sum(worth), [0.0] * len(self.tags), [False] * len(self.tags)
         kept = []
@@ -136,7 +143,7 @@ class Page:
                 held[block[0]] += value
                 kept.append(block)
         for at in range(len(self.tags) - 1, 0, -1):
-            if named[at] and 2 * held[at] <= left + 1e-9:
+            if named[at] and (2 * held[at] <= left + 1e-9 or (any_article and not marked[at])):
                 left -= held[at]
                 gone[at] = True
             else:

@@ -56,6 +56,19 @@ def test_language_of_held_out_texts(docs):
     assert silent and all((row.lang_pred, row.score) == ("und", 0.0) for row in silent)
 
 
+def test_long_pieces_and_marks_take_part(tmp_path):
+    import base64
+
+    tokens = [" internationalisation", "क\u094dष", " \u093eक", "ab1", "a b", "\u093e"]
+    (tmp_path / "ranks").write_text("".join(f"{base64.b64encode(token.encode()).decode()} {rank}\n" for rank, token in enumerate(tokens)))
+    pieces = language_id.vocabulary_pieces(str(tmp_path / "ranks"))
+    assert set(pieces) == {" internationalisation", "क\u094dष", " \u093eक", "\u093e"}
+    index = language_id.hashed_vocabulary(pieces)
+    probability = np.full((len(index) + 2, 1), 1e-9)
+    probability[index.get_indexer(language_id.hashed_vocabulary([" internationalisation"]))] = 0.5
+    assert np.exp(language_id.Lattice(["internationalisation"], index).log_scores(probability))[0, 0] == pytest.approx(0.5)
+
+
 def test_segmentations_add_up():
     probability = np.array([[0.3], [0.2], [0.1], [0.25], [0.0], [0.0]])  # " a", "b", "ab", " ab", unknown, none
     lattice = language_id.Lattice(["ab", "a", "abb"], language_id.hashed_vocabulary([" a", "b", "ab", " ab"]))
@@ -256,3 +269,39 @@ def test_pipeline(spark, docs, tmp_path, empty):
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert (len(found) == 0) if empty else (100 < len(found) < docs.count())
     assert all(row.n_tokens > 0 for row in found)
+
+
+def test_characters_newer_than_the_tokenizer(spark):
+    from tokenizers import Tokenizer
+
+    draw = random.Random(8)
+    odd = [chr(code) for code in (0x558, 0x58B, 0x88F, 0xC5C, 0xA7CF, 0x31350, 0x1E4D0, 0x300, 0x660)]
+    texts = ["".join(draw.choices(["a", "'s", " ", "1", "\n", "é", *odd], k=30)) for _ in range(300)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    library = Tokenizer.from_file(TOKENIZER)
+    got = {row.doc_id: np.frombuffer(row.token_ids, "<u4").tolist() for row in bpe.encode_and_decode(rows, TOKENIZER).collect()}
+    assert got == {number: library.encode(text, add_special_tokens=False).ids for number, text in enumerate(texts)}
+
+
+def test_adverts_beside_a_short_article():
+    advert = "<div class='ad'>" + "<p>Buy now, pay later, win a prize, and tell all your friends about it.</p>" * 9 + "</div>"
+    assert Page(f"<html><body><article><p>Short news.</p></article>{advert}</body></html>").text() == "Short news."
+    assert Page(f"<html><body><article><p>Short news.</p>{advert}</article></body></html>").text() == "Short news."
+    wrapped = "<div class='content with-sidebar'><article><p>The news of the day, in full length, is here.</p></article></div>"
+    assert Page(f"<html><body>{wrapped}</body></html>").text() == "The news of the day, in full length, is here."
+
+
+def test_licences_beside_any_other_columns(spark):
+    names = ("directory", "nearest", "own_license", "cosine", "above", "a.b")
+    row = ("x/LICENSE", "Released under the MIT License.", *names)
+    files = spark.createDataFrame([row, ("x/code.py", "pass", *names)], ["path", "text", *names])
+    got = {found["path"]: found.asDict() for found in licenses.scan_licenses(files).collect()}
+    assert {found["license"] for found in got.values()} == {"MIT"} and got["x/code.py"]["directory"] == "directory" and got["x/code.py"]["a.b"] == "a.b"
+
+
+def test_unlike_documents_of_one_id_all_stay(spark):
+    texts = made_up_texts(seed=9, count=10)[:3]
+    rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[2]), (2, texts[0])]
+    docs = spark.createDataFrame([(key, text, "aa", "s", 1) for key, text in rows], SCHEMA)
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert sorted(row.text for row in kept.collect()) == sorted(texts) and kept.columns == docs.columns
