@@ -139,7 +139,7 @@ def audit_sources(docs: DataFrame, least_docs: int = 10, top_terms: int = 10) ->
                 one, two = np.nonzero(sums)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(one), pa.string()), pa.array(one, pa.int32()), pa.array(two, pa.int32()), pa.array(sums[one, two])], ["lang", "number", "other", "value"])
 
-    corrections = paths.repartitionByRange("lang", "path").sortWithinPartitions("lang", "path").mapInArrow(correct, "lang string, number int, other int, value long")
+    corrections = paths.sortWithinPartitions("lang", "path").mapInArrow(correct, "lang string, number int, other int, value long")
     corrections = corrections.groupBy("lang", "number", "other").agg(F.sum("value").alias("correction"))
     nothing = share(F.lit(0), F.col("total"), F.greatest("terms", F.lit(1)))
     one = F.broadcast(listed.select("lang", "source", "number", "terms", nothing.alias("p")))
