@@ -23,6 +23,8 @@ from lakeledger.operators import validation as V
 from lakeledger.plans import consolidate as C
 from lakeledger.plans import history as H
 from lakeledger.plans import incremental as INC
+from lakeledger.plans import insights as I
+from lakeledger.plans import replay as RP
 from lakeledger.plans import reports as R
 from lakeledger.plans import statistics as ST
 from lakeledger.plans import warehouse as W
@@ -417,6 +419,44 @@ def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.revenue_reconciliation(sales, consolidated_fact(spark, tables_dir), _rates(spark, tables_dir))
 
 
+def replay_daily_runs(
+    spark: SparkSession,
+    tables_dir: str,
+    out_root: str | None = None,
+    run_time: _dt.datetime = S.PINNED_CLOCK,
+    build_time: _dt.datetime = S.PINNED_CLOCK,
+) -> DataFrame:
+    """Run the daily job for each drop date in turn; what each run's checks found and which fact readers then saw."""
+    root = out_root or _output(spark, tables_dir, "replay")
+    return RP.replay_daily_runs(spark, *_feeds(spark, tables_dir), _rates(spark, tables_dir), root, run_time, build_time)
+
+
+# Questions beyond the fact
+
+
+def explain_missing_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions with statuses but no sale: where their sales line was rejected, or that none arrived."""
+    return I.explain_missing_sales(*_lines(spark, tables_dir))
+
+
+def refund_timing_curve(spark: SparkSession, tables_dir: str, as_of: _dt.datetime | None = None) -> DataFrame:
+    """Share of completed sales refunded within so many days, as known at ``as_of``."""
+    sales, status = _lines(spark, tables_dir)
+    return I.refund_timing_curve(V.valid_sales(sales), V.status_events(status), as_of)
+
+
+def store_record_at_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each sale, its store's earlier sales, completions and refunds as known when it was created."""
+    sales, status = _lines(spark, tables_dir)
+    return I.store_record_at_sale(V.valid_sales(sales), V.status_events(status))
+
+
+def product_revenue_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net dollars per product, and how much of all revenue the best sellers make up."""
+    sales, status = _lines(spark, tables_dir)
+    return I.product_revenue_concentration(sales, V.status_events(status), _rates(spark, tables_dir))
+
+
 # Reports over the consolidated fact and Silver
 
 

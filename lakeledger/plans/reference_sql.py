@@ -183,3 +183,60 @@ SELECT d.transaction_id, d.currency, d.amount, d.med AS median_amount, d.d / m.m
 FROM dev d JOIN mad m USING (currency)
 WHERE m.mad > 0 AND d.d > 10 * m.mad
 """
+
+EXPLAIN_MISSING_SALES_SQL = f"""{_WITH},
+refused AS (SELECT f[1] AS owner, file_name, line_no, reason FROM sales_checked WHERE reason IS NOT NULL)
+SELECT transaction_id, count(*) AS status_lines, bool_or(status_name = 'COMPLETED') AS completed,
+    (SELECT count(*) FROM refused WHERE owner = transaction_id) AS rejected_lines,
+    (SELECT arg_min(reason, (file_name, line_no)) FROM refused WHERE owner = transaction_id) AS reason,
+    (SELECT arg_min(file_name, (file_name, line_no)) FROM refused WHERE owner = transaction_id) AS file_name,
+    (SELECT arg_min(line_no, (file_name, line_no)) FROM refused WHERE owner = transaction_id) AS line_no
+FROM valid_logs WHERE transaction_id NOT IN (SELECT transaction_id FROM valid_sales) GROUP BY transaction_id
+"""
+
+# Every sale is compared with the bounds of every day.
+REFUND_TIMING_CURVE_SQL = f"""{_WITH},
+completions AS (SELECT id, min(e.date) AS start FROM (SELECT id, unnest(status_history) AS e FROM silver) WHERE e.status = 'COMPLETED' GROUP BY id),
+refunds AS (
+    SELECT c.id, min(e.date) AS refund FROM completions c JOIN (SELECT id, unnest(status_history) AS e FROM silver) h ON h.id = c.id
+    WHERE e.status = 'REFUNDED' AND e.date >= start GROUP BY c.id
+),
+known AS (SELECT max(e.date) AS as_of FROM (SELECT unnest(status_history) AS e FROM silver)),
+bounds AS (
+    SELECT day, start + to_hours(24 * day) AS opens, start + to_hours(24 * (day + 1)) AS closes, refund
+    FROM completions LEFT JOIN refunds USING (id), range(0, 400) days(day)
+),
+counted AS (
+    SELECT day, count(*) AS at_risk, count(*) FILTER (WHERE refund < closes) AS refunded
+    FROM bounds, known WHERE closes <= as_of AND (refund IS NULL OR refund >= opens) GROUP BY day
+)
+SELECT * FROM (
+    SELECT CAST(day AS INTEGER) AS day, at_risk, refunded, 1 - product(1 - refunded / at_risk) OVER (ORDER BY day) AS refunded_share FROM counted
+) WHERE refunded > 0
+"""
+
+STORE_RECORD_AT_SALE_SQL = f"""{_WITH},
+dated AS (
+    SELECT id, store, list_min([e.date FOR e IN status_history IF e.status = 'CREATED']) AS created,
+        list_min([e.date FOR e IN status_history IF e.status = 'COMPLETED']) AS completed,
+        list_min([e.date FOR e IN status_history IF e.status = 'REFUNDED']) AS refunded
+    FROM silver
+)
+SELECT s.id AS transaction_id, s.store AS store_id, s.created AS created_at, count(o.id) AS earlier_sales,
+    count(*) FILTER (WHERE o.completed < s.created) AS earlier_completed, count(*) FILTER (WHERE o.refunded < s.created) AS earlier_refunded,
+    max(o.created) AS previous_sale_at, CAST(s.refunded IS NOT NULL AS INTEGER) AS is_refunded
+FROM dated s LEFT JOIN dated o ON o.store = s.store AND o.created < s.created
+WHERE s.created IS NOT NULL GROUP BY s.id, s.store, s.created, s.refunded
+"""
+
+PRODUCT_REVENUE_CONCENTRATION_SQL = f"""{_WITH},
+products AS (
+    SELECT c.f[3] AS sku, count(DISTINCT fact.transaction_id) AS transactions, count(DISTINCT fact.store_id) AS stores,
+        CAST(sum(coalesce(net_revenue_usd, 0)) AS DECIMAL(38,6)) AS net_usd
+    FROM fact JOIN winners w USING (transaction_id) JOIN sales_checked c ON c.file_name = w.file_name AND c.line_no = w.line_no
+    GROUP BY 1
+)
+SELECT sku, transactions, stores, net_usd, rank() OVER (ORDER BY net_usd DESC) AS revenue_rank,
+    CAST(sum(net_usd) OVER (ORDER BY net_usd DESC) AS DOUBLE) / nullif(CAST(sum(net_usd) OVER () AS DOUBLE), 0) AS running_share
+FROM products
+"""

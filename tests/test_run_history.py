@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from lakeledger import jobs
 from lakeledger import schemas as S
+from lakeledger.operators import quality
 from lakeledger.operators import validation as V
 from lakeledger.plans import consolidate as C
 from lakeledger.plans import history as H
+from lakeledger.plans import replay as RP
 from lakeledger.plans import reports as R
 from lakeledger.plans import warehouse as W
 from lakeledger.sources import runs, storage
@@ -89,6 +91,33 @@ def test_restatements_equal_daily_reruns(spark, facts):
     assert all(r.days_after == (None if r.day is None else (r.run_date - r.day).days) for r in got)
 
 
+@pytest.mark.parametrize("prices", [RATES, [("PEN", "4"), ("CLP", "9000")], [("PEN", "4"), ("CLP", "800")]])
+def test_replay_equals_daily_reruns(spark, prices):
+    """The first prices list a currency twice, the second make an amount too small, the third pass every check."""
+    prices, root = rates(spark, prices), tempfile.mkdtemp(prefix="replay-")
+    want, readable, published = set(), None, None
+    for day in DAYS:
+        fact = C.consolidated_fact(*tables(spark, day), prices, CLOCK, CLOCK).persist()
+        checks = quality.fact_quality_report(fact).collect()
+        passed = all(check.passed for check in checks)
+        readable, published = (day, Counter(map(tuple, fact.collect()))) if passed else (readable, published)
+        want |= {(day, check.check_name, check.failures, check.passed, fact.count(), passed, readable) for check in checks}
+    for _ in range(2):
+        got = RP.replay_daily_runs(spark, *tables(spark), prices, root, CLOCK, CLOCK).collect()
+        assert len(got) == 3 * len(DAYS)
+        assert {(str(r.run_date), *r[1:6], r.readable_run and str(r.readable_run)) for r in got} == want
+    assert Counter(map(tuple, storage.read_published(spark, f"{root}/fact").collect())) == published
+    recorded = runs.read_runs(spark, root)
+    assert recorded.count() == len(got) and recorded.filter("status = 'failed'").count() == sum(not r.published for r in got)
+
+
+def test_replay_without_a_sale_fails_before_its_checks(spark):
+    logs = feed(spark, "status/2026-06-20/l.csv", STATUS_HEADER, ["A,CREATED,2026-06-20T10:00:00Z"])
+    sales = feed(spark, "pos/2026-06-21/a.csv", SALES_HEADER, ["A,S1,K,100,PEN"])
+    got = RP.replay_daily_runs(spark, sales, logs, rates(spark, RATES), tempfile.mkdtemp(prefix="replay-"), CLOCK, CLOCK).collect()
+    assert [tuple(r[2:6]) for r in got] == [(None, False, 0, False)] * 3 + [(0, True, 1, True)] * 3
+
+
 def test_every_valid_line_has_one_outcome(spark, facts):
     sales, _ = tables(spark)
     got = {(r.currency, r.outcome): (r.lines, r.amount and float(r.amount), r.amount_usd and float(r.amount_usd)) for r in H.revenue_reconciliation(V.feed_lines(sales), facts[DAYS[-1]], rates(spark, RATES)).collect()}
