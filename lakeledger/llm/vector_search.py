@@ -2,8 +2,8 @@
 
 A vector is cut into equal segments. From the segments' means and deviations follows a lower
 bound of the distance between two vectors, and so an upper bound of their inner product. The
-bounds are computed for one segment, then for more and shorter ones; candidates that cannot
-reach a query's best scores drop out, and exact products are computed for the rest.
+bounds are computed for one segment, then for more and shorter ones. For each query, candidates that
+cannot reach its best scores so far drop out, and exact products are computed for the rest.
 """
 
 from __future__ import annotations
@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = 2048
-SEGMENTS = (1, 4, 16)
+SEGMENTS = (1, 4, 16, 32)
+# Blocks of queries whose best scores a task remembers; forgetting some costs time, not results.
+REMEMBERED = 64
+NO_SCORE = -(2**63)
 
 
 def statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -35,27 +38,41 @@ def products(queries: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.clip(exact, -(2**63), 2**63 - 1).astype(np.int64)
 
 
-def best_of_block(query_ids, queries, ids, vectors, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query row, id and score of at least each query's ``k`` best vectors of a block, ties included."""
-    rows = np.arange(len(ids))
-    least = np.full(len(queries), -np.inf)
+def candidates(query: np.ndarray, query_statistics, vectors: np.ndarray, vector_statistics, rows: np.ndarray, slack: np.ndarray, best: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Those ``rows`` that can reach the query's ``best`` scores, with their exact scores, and the new best.
+
+    Coarse bounds drop rows first. What is left is taken in order of the finest bound, so that the best
+    scores soon rule out the rest.
+    """
+    bound = np.full(len(rows), np.inf)
+    for own, others in zip(query_statistics, vector_statistics):
+        rows = rows[~(bound < best[0])]
+        bound = others[rows] @ own + slack[rows]
+        bound[np.isnan(bound)] = np.inf  # such vectors are too large to rule out
+    order = np.argsort(-bound)
+    rows, bound, scores, done, step = rows[order], bound[order], [], 0, 8 * len(best)
+    while done < len(rows) and not bound[done] < best[0]:
+        scores.append(products(query[None], vectors[rows[done : done + step]])[0])
+        best = np.sort(np.concatenate([best, scores[-1]]))[-len(best) :]
+        done, step = done + step, 2 * step
+    return rows[:done], np.concatenate([np.zeros(0, np.int64), *scores]), best
+
+
+def best_of_block(query_ids, queries, ids, vectors, best: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query row, id and score of every vector of a block that is among its query's best so far, ties included.
+
+    ``best`` holds each query's best scores of earlier blocks in ascending order, and is brought up to date.
+    """
+    found = []
     with np.errstate(over="ignore", invalid="ignore"):
-        slack = 1e-9 * np.sqrt((queries**2).sum(axis=1))[:, None] * np.sqrt((vectors**2).sum(axis=1))[None, :] + 1e-6
-        for segments in SEGMENTS:
-            bound = statistics(queries, segments) @ statistics(vectors[rows], segments).T + slack[:, rows]
-            if len(rows) > k:
-                likely = np.argpartition(-bound, k, axis=1)[:, : k + 1]  # one more than k, for a query may find itself
-                for row, some in enumerate(rows[likely]):
-                    scores = products(queries[row : row + 1], vectors[some])[0][ids[some] != query_ids[row]]
-                    least[row] = max(least[row], np.sort(scores)[-k] if len(scores) >= k else -np.inf)
-            rows = rows[~(bound < least[:, None]).all(axis=0)]
-    scores = products(queries, vectors[rows])
-    others = ids[rows][None, :] != query_ids[:, None]
-    if len(rows) > k:
-        best = np.partition(np.where(others, scores, -(2**63)), -k, axis=1)[:, -k]
-        others &= scores >= best[:, None]
-    row, place = np.nonzero(others)
-    return row, ids[rows][place], scores[row, place]
+        of_queries, of_vectors = ([statistics(side, segments) for segments in SEGMENTS] for side in (queries, vectors))
+        lengths = 1e-9 * np.sqrt((vectors**2).sum(axis=1))
+        for row, query in enumerate(queries):
+            rows, slack = np.flatnonzero(ids != query_ids[row]), lengths * np.sqrt((query**2).sum()) + 1e-6
+            rows, scores, best[row] = candidates(query, [level[row] for level in of_queries], vectors, of_vectors, rows, slack, best[row])
+            good = scores >= best[row, 0]
+            found.append((np.full(good.sum(), row), ids[rows][good], scores[good]))
+    return tuple(np.concatenate(column) for column in zip(*found))
 
 
 def search(vectors: DataFrame, is_query, k: int = 5, scale: int = 256) -> DataFrame:
@@ -88,11 +105,15 @@ def search(vectors: DataFrame, is_query, k: int = 5, scale: int = 256) -> DataFr
                     yield pa.RecordBatch.from_pydict({"size": pa.array([size], pa.int32()), "ids": [ids[own[some]].astype("<i8").tobytes()], "vectors": [table[some].tobytes()]})
 
     def compare(batches):
+        known: dict[tuple, np.ndarray] = {}
         for batch in batches:
             for query_size, query_ids, queries, size, ids, others in zip(*(column.to_pylist() for column in batch.columns)):
                 if size == query_size and size:
+                    if (query_size, query_ids) not in known and len(known) >= REMEMBERED:
+                        known.clear()
+                    best = known.setdefault((query_size, query_ids), np.full((len(query_ids) // 8, k), NO_SCORE))
                     query_ids, ids = np.frombuffer(query_ids, "<i8"), np.frombuffer(ids, "<i8")
-                    row, found, scores = best_of_block(query_ids, np.frombuffer(queries).reshape(-1, size), ids, np.frombuffer(others).reshape(-1, size), k)
+                    row, found, scores = best_of_block(query_ids, np.frombuffer(queries).reshape(-1, size), ids, np.frombuffer(others).reshape(-1, size), best)
                     yield pa.RecordBatch.from_arrays([pa.array(query_ids[row]), pa.array(found), pa.array(scores)], ["query_id", "vec_id", "score"])
 
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").where(F.col("vec_id").isNotNull())
