@@ -84,7 +84,8 @@ def mix_sources(docs: DataFrame, weigh, most_repeats: int = 3, seed: int = 7, ro
     the number of sources. The mix is as large as the corpus.
 
     Returns for every row ``doc_id, size, source_size, target, taken`` and ``pieces``: runs of
-    words with ``first`` (from 0), ``words`` and ``times`` (0 to ``most_repeats``). A null text
+    words with ``first`` (from 0), ``words``, ``times`` (0 to ``most_repeats``) and ``shards``, the
+    output shards that drew them, one entry for each time. A null text
     has size 0, takes part with nothing and gets 0. Null ids and repeated rows count as
     rows of their own. The same input gives the same mix. A column ``row_key`` of ``docs``, if
     named, is returned too, so that each row finds its own pieces whatever its id.
@@ -116,16 +117,17 @@ def mix_sources(docs: DataFrame, weigh, most_repeats: int = 3, seed: int = 7, ro
 
     def fill(batches):
         for batch in batches:
-            for number, size, first, count in zip(*(batch.column(name).to_pylist() for name in ("number", "blocks", "first", "count"))):
+            for shard, number, size, first, count in zip(*(column.to_pylist() for column in batch.columns)):
                 slot = first + np.arange(count)
                 turn = slot // size
                 block = np.concatenate([permute(slot[turn == one] % size, size, seed * 1_000_003 + number * 101 + int(one)) for one in np.unique(turn)])
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(count, number, np.int32)), pa.array(block)], ["number", "block"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(count, shard, np.int32)), pa.array(np.full(count, number, np.int32)), pa.array(block)], ["shard", "number", "block"])
 
     runs = spark.createDataFrame(drawn, "shard int, number int, blocks long, first long, count long")
     runs = runs.withColumn("skip", F.explode(F.sequence(F.lit(0).cast("long"), F.col("count") - 1, F.lit(SLOTS_AT_ONCE).cast("long"))))
-    runs = runs.select("number", "blocks", (F.col("first") + F.col("skip")).alias("first"), F.least(F.col("count") - F.col("skip"), F.lit(SLOTS_AT_ONCE)).alias("count"))
-    uses = runs.repartition("number", "first").mapInArrow(fill, "number int, block long").groupBy("number", "block").agg(F.count("*").alias("times"))
+    runs = runs.select("shard", "number", "blocks", (F.col("first") + F.col("skip")).alias("first"), F.least(F.col("count") - F.col("skip"), F.lit(SLOTS_AT_ONCE)).alias("count"))
+    uses = runs.repartition("number", "first").mapInArrow(fill, "shard int, number int, block long")
+    uses = uses.groupBy("number", "block").agg(F.count("*").alias("times"), F.sort_array(F.collect_list("shard")).alias("shards"))
 
     packed = Window.partitionBy("number", "chunk").orderBy("order", "doc_id", "size")
     lined = placed.withColumn("place", F.row_number().over(packed)).withColumn("start", F.sum("size").over(packed.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
@@ -136,7 +138,7 @@ def mix_sources(docs: DataFrame, weigh, most_repeats: int = 3, seed: int = 7, ro
         *key, "number", "chunk", "place", "doc_id", "size", "source_size", "target",
         (F.col("first_block") + F.col("own")).alias("block"), first.alias("first"), (F.least((F.col("own") + 1) * BLOCK_WORDS - F.col("start"), F.col("size")) - first).alias("words"),
     )
-    piece = F.struct("first", "words", F.coalesce("times", F.lit(0)).alias("times"))
+    piece = F.struct("first", "words", F.coalesce("times", F.lit(0)).alias("times"), F.coalesce("shards", F.array().cast("array<int>")).alias("shards"))
     return (
         parts.join(uses.hint("merge"), ["number", "block"], "left")  # uses has a row per block, which Spark cannot foresee
         .groupBy(*key, "number", "chunk", "place", "doc_id", "size", "source_size", "target")
@@ -156,3 +158,24 @@ def taken_text(text, pieces, most_repeats: int = 3):
         return F.array_join(F.filter(F.array(*rounds), lambda part: part != ""), "\n")
 
     return let(F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), taken)
+
+
+def shard_texts(docs: DataFrame, weigh, row_key: str, most_repeats: int = 3, seed: int = 7) -> DataFrame:
+    """The contents of every output shard: ``shard, source, doc_id, first, text``, a row per run of words drawn.
+
+    All shards hold the same number of blocks, give or take one; how many come from each source is what
+    the shard drew. ``row_key`` names a column of ``docs`` that is different in every row. Write the
+    result partitioned by ``shard`` to train on one shard after another.
+    """
+    drawn = mix_sources(docs, weigh, most_repeats, seed, row_key).where(F.col("taken") > 0).select(row_key, "pieces")
+
+    def runs(words):
+        def texts(piece):
+            text = F.array_join(F.slice(words, (piece["first"] + 1).cast("int"), piece["words"].cast("int")), "")
+            return F.transform(piece["shards"], lambda shard: F.struct(shard.alias("shard"), piece["first"].alias("first"), text.alias("text")))
+
+        return F.flatten(F.transform("pieces", texts))
+
+    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+    found = docs.select(row_key, "doc_id", "source", "text").join(drawn, row_key).select("doc_id", "source", F.explode(let(words, runs)).alias("run"))
+    return found.select("run.shard", "source", "doc_id", "run.first", "run.text")

@@ -227,6 +227,28 @@ def test_mix_comes_near_its_targets(docs):
     assert sorted(mixing.permute(np.arange(1000), 1000, 5)) == list(range(1000))
 
 
+def test_shards_hold_what_they_drew(spark):
+    """Each shard has its own draw of the sources, all shards are of one size, and together they are the mix."""
+    rows = [(n % 50, " ".join(f"d{n}w{place}" for place in range(640)), "aa", f"s{n % 3}", 0) for n in range(90)] + [(None, None, None, None, 0), (1, "", "aa", "s1", 0)]
+    docs = spark.createDataFrame(rows, SCHEMA).coalesce(1).withColumn("key", F.monotonically_increasing_id()).cache()
+    weigh = lambda sources: [n + 1 for n in range(len(sources))]
+    held, texts = Counter(), Counter()
+    for row in mixing.shard_texts(docs, weigh, "key").collect():
+        words = row.text.split()
+        assert words[0].endswith(f"w{row.first}")
+        held[row.shard, row.source] += len(words)
+        texts.update(words)
+    sizes = Counter()
+    for (shard, _), words in held.items():
+        sizes[shard] += words
+    assert len(sizes) == mixing.SHARDS and max(sizes.values()) - min(sizes.values()) <= mixing.BLOCK_WORDS
+    blocks = np.array([sum(held[shard, source] for shard in sizes) for source in ("s0", "s1", "s2")]) // mixing.BLOCK_WORDS
+    drawn = mixing.draw_shards(np.append(blocks, 0), mixing.SHARDS, 7)
+    assert {key: words // mixing.BLOCK_WORDS for key, words in held.items()} == {(shard, f"s{number}"): count for (shard, number), count in np.ndenumerate(drawn) if count}
+    taken = {row.key: row.taken for row in mixing.mix_sources(docs, weigh, row_key="key").collect()}
+    assert sum(taken.values()) == sum(texts.values()) and max(texts.values()) <= 3
+
+
 def test_encoding_equals_the_library(docs):
     from tokenizers import Tokenizer
 
@@ -255,6 +277,20 @@ def test_vector_search(spark):
     assert [tuple(row) for row in vector_search.search(rows, F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect()] == want
 
 
+def test_bounds_rule_vectors_out(monkeypatch):
+    """Exact products are made for few vectors, and the best are among them, also with scores from an earlier block."""
+    draw, made = np.random.default_rng(5), []
+    centres = draw.normal(size=(20, 64))
+    vectors = np.floor(256 * (centres[np.arange(1000) % 20] + draw.normal(size=(1000, 64)) / 4))
+    exact = vector_search.products
+    monkeypatch.setattr(vector_search, "products", lambda one, others: made.append(len(others)) or exact(one, others))
+    ids, best = np.arange(1000), np.full((10, 5), vector_search.NO_SCORE)
+    found = [vector_search.best_of_block(ids[:10], vectors[:10], ids[part], vectors[part], best) for part in (slice(0, 500), slice(500, 1000))]
+    assert sum(made) < 0.2 * 10 * 1000
+    got = [sorted((-score, other) for part in found for row, other, score in zip(*part) if row == query)[:5] for query in range(10)]
+    assert got == [sorted((-int(vectors[query] @ vectors[other]), other) for other in ids if other != query)[:5] for query in range(10)]
+
+
 def test_mixing_stage_keeps_rows_without_or_with_repeated_ids_apart(spark):
     rows = [(None if n % 2 else 7, " ".join(f"r{n}w{place}" for place in range(50 + n)), "aa", "s1", 0) for n in range(20)]
     mixed = [row.text.split() for row in corpus_pipeline.mix_by_weight(spark, spark.createDataFrame(rows, SCHEMA), "").collect()]
