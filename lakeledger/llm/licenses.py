@@ -78,9 +78,6 @@ HOLDER = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)\s+(?:\(c\)|©|<?year|\d{
 # Where a comment ends and something else begins on the next line.
 COMMENT_END = r"(?m)^[^\S\n]*(?:#|//|--|;|%)[^\n]*\n(?![^\S\n]*(?:#|//|--|;|%))|\*/|-->|\"\"\""
 BLANK_LINES = r"\n[^\p{L}\p{N}]*\n"
-# A notice inside other text is looked for in up to so many lines, and a header in up to so many paragraphs.
-MOST_LINES = 4
-MOST_PARAGRAPHS = 6
 
 
 def terms(text: Column) -> Column:
@@ -88,18 +85,25 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
 
 
-def runs(parts: Column, most: int, before: int = 0) -> Column:
-    """All runs of one to ``most`` adjoining parts that begin at, or up to ``before`` ahead of, a part that speaks of a licence."""
+def runs(parts: Column, most: int | None, before: int = 0) -> Column:
+    """All runs of one to ``most`` (None: any number of) adjoining parts that begin at, or up to ``before`` ahead of, a part that speaks of a licence."""
 
     def around(parts):
         places = F.filter(F.sequence(F.lit(1), F.size(parts)), lambda place: F.element_at(parts, place).rlike(SPEAKS_OF_LICENSE))
         starts = F.array_distinct(F.flatten(F.transform(places, lambda place: F.array(*[F.greatest(place - step, F.lit(1)) for step in range(before + 1)]))))
-        return F.flatten(F.transform(starts, lambda start: F.array(*[F.array_join(F.slice(parts, start, F.lit(count)), "\n") for count in range(1, most + 1)])))
+        counts = (lambda start: F.sequence(F.lit(1), F.size(parts) - start + 1)) if most is None else (lambda start: F.sequence(F.lit(1), F.lit(most)))
+        return F.flatten(F.transform(starts, lambda start: F.transform(counts(start), lambda count: F.array_join(F.slice(parts, start, count), "\n"))))
 
     return let(parts, around)
 
 
-def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least_cosine: float = 0.7) -> DataFrame:
+def scan_licenses(
+    files: DataFrame,
+    templates: list[tuple[str, str]] = TEMPLATES,
+    least_cosine: float = 0.7,
+    most_lines: int | None = 4,
+    most_paragraphs: int | None = 6,
+) -> DataFrame:
     """Add ``own_license, cosine, license, licensed_by`` to every file, and leave its text out.
 
     ``files`` has ``path``, with ``/`` between directories, and ``text``; whole texts are read.
@@ -109,6 +113,10 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     cosines go to the name that sorts first. Without any licence, and for rows without a path, the
     columns are null. Rows of the same path share what is found in any of them. Former columns of
     these names are replaced, all others are kept as they are.
+
+    A notice inside other text is looked for in up to ``most_lines`` adjoining lines, and a header in up
+    to ``most_paragraphs`` paragraphs. None lifts a limit: notices of any layout are then found, at a cost
+    that grows with the square of a long file's lines.
     """
     spark = files.sparkSession
     known = spark.createDataFrame([(number, name, text) for number, (name, text) in enumerate(templates)], "template int, name string, body string")
@@ -122,7 +130,7 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
 
     name = F.element_at(F.split("path", "/"), -1)
     paragraphs = F.split(F.regexp_replace(F.regexp_replace("text", HOLDER, ""), COMMENT_END, "$0\n\n"), BLANK_LINES)
-    parts = F.concat(runs(F.split("text", "\n"), MOST_LINES, before=1), runs(paragraphs, MOST_PARAGRAPHS))
+    parts = F.concat(runs(F.split("text", "\n"), most_lines, before=1), runs(paragraphs, most_paragraphs))
     passages = F.when(name.rlike(LICENSE_FILE), F.concat(parts, F.array("text"))).otherwise(parts)
     found = files.where(F.col("path").isNotNull() & F.col("text").rlike(SPEAKS_OF_LICENSE)).select("path", F.explode(F.array_distinct(passages)).alias("passage"))
     # Passages are dealt out once, by a key of their own; all sums over their terms then stay in their task.

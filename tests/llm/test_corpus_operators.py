@@ -215,6 +215,14 @@ values = [json.loads(line) for line in sys.stdin if line.strip()]
     assert len(found) == len(rows) and not wrong
 
 
+def test_notices_over_any_number_of_lines(spark):
+    """A notice with a word per line, in the midst of code, takes an unlimited search."""
+    notice = "Permission is hereby\n" + "\n".join("granted, free of charge, to any person obtaining a copy of this software and associated documentation files".split())
+    code = "\n".join(f"int value{n} = other{n};" for n in range(40))
+    files = spark.createDataFrame([("a/code.c", f"{code}\n{notice}\n{code}")], "path string, text string")
+    assert [row.license for most in (4, None) for row in licenses.scan_licenses(files, most_lines=most).collect()] == [None, "MIT"]
+
+
 def test_mix_comes_near_its_targets(docs):
     mixed = mixing.mix_sources(docs, lambda sources: [n + 1 for n in range(len(sources))]).drop("pieces").collect()
     assert sorted(mixed) == sorted(mixing.mix_sources(docs, lambda sources: [n + 1 for n in range(len(sources))]).drop("pieces").collect())
