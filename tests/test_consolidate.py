@@ -113,3 +113,32 @@ def test_a_run_that_breaks_is_recorded(spark):
         _run(spark, root, ["no sale"])
     (run,) = runs.read_runs(spark, root).collect()
     assert (run.status, run.check_name) == ("failed", None) and "not ready" in run.error
+
+
+def test_a_rerun_beside_a_running_daily_job_disturbs_neither(spark, small_dir, monkeypatch):
+    real, others = storage.write_rejects, []
+
+    def meanwhile(rejects, path):
+        if not others:
+            others.append(None)
+            others.append(_rows(jobs.rerun_consolidation(spark, small_dir)))
+        real(rejects, path)
+
+    monkeypatch.setattr(storage, "write_rejects", meanwhile)
+    assert _rows(jobs.consolidate_daily(spark, small_dir)) == others[1]
+
+
+def test_runs_keep_their_checked_lines_apart_and_leave_none(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="daily-beside-")
+    real, seen = storage.write_rejects, []
+
+    def meanwhile(rejects, path):
+        seen.append({os.path.dirname(os.path.dirname(name)) for name in rejects.inputFiles()})
+        if len(seen) == 1:
+            _run(spark, root, GOOD_SALES)
+        real(rejects, path)
+
+    monkeypatch.setattr(storage, "write_rejects", meanwhile)
+    assert _run(spark, root, GOOD_SALES).count() == 2
+    (first,), (second,) = seen
+    assert first != second and not any(os.path.exists(folder.removeprefix("file://")) for folder in (first, second))
