@@ -71,3 +71,19 @@ def test_general_fact_shuffles_each_side_once_for_pooled_milestones(spark, small
 def test_feed_filters_reach_the_scan(spark, small_dir):
     plan = jobs.validate_sales_lines(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(line_no), Not(EqualTo(line_no,1))]" in plan
+
+
+def test_text_lines_are_numbered_without_a_shuffle_of_the_lines(spark):
+    folder = tempfile.mkdtemp(prefix="lines-in-place-")
+    for name in ("a.csv", "b+c.csv"):
+        with open(os.path.join(folder, name), "w") as out:
+            out.write("head\nfirst\n\nlast\n")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = storage.read_text_lines(spark, folder)
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+        found = {(r.file_name, r.line_no): r.line for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found == {(name, n + 1): line for name in ("a.csv", "b+c.csv") for n, line in enumerate(["head", "first", "", "last"])}
