@@ -113,12 +113,10 @@ def start_silver(
         state = storage.read_pointer(spark, state_root)
         if state and state.get("streams", {}).get(checkpoint, -1) >= number:
             return
-        batch.persist()
         sales, status = (V.feed_lines(batch.filter(F.col("source") == source)) for source in ("sales", "status"))
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         after, _ = merge_lines(spark, state_root, sales, status, now)
         storage.write_pointer(spark, state_root, {**after, "streams": {**after.get("streams", {}), checkpoint: number}})
-        batch.unpersist()
 
     writer = both.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -16,6 +16,7 @@ from lakeledger.sources import storage
 from lakeledger.streaming import feeds as STREAM
 
 from .conftest import norm
+from .helpers import sales, status
 
 
 def _drop_dates(feed):
@@ -88,3 +89,18 @@ def test_streams_read_tables_of_several_files(spark, small_dir):
         spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{tables}/{name}.parquet")
     assert jobs.stream_quarantine(spark, tables).count() == jobs.quarantine_rejects(spark, small_dir).count()
     assert jobs.stream_silver_build(spark, tables).count() == jobs.build_silver(spark, small_dir).count()
+
+
+def test_a_trigger_does_not_keep_its_lines_in_memory(spark, monkeypatch):
+    root, seen, merge = tempfile.mkdtemp(prefix="stream-uncached-"), [], STREAM.merge_lines
+    sales(spark, ["A,S,K,10,PEN"]).write.parquet(f"{root}/sales")
+    status(spark, ["A,CREATED,2026-06-20T10:00:00Z"]).write.parquet(f"{root}/status")
+
+    def watched(session, state_root, sales_lines, status_lines, run_time):
+        seen.extend(lines._jdf.queryExecution().withCachedData().toString() for lines in (sales_lines, status_lines))
+        return merge(session, state_root, sales_lines, status_lines, run_time)
+
+    monkeypatch.setattr(STREAM, "merge_lines", watched)
+    STREAM.start_silver(STREAM.feed_stream(spark, f"{root}/sales"), STREAM.feed_stream(spark, f"{root}/status"), f"{root}/silver", f"{root}/checkpoint")
+    assert len(seen) == 2 and not any("InMemoryRelation" in plan for plan in seen)
+    assert [(r.id, len(r.status_history)) for r in read_silver(spark, f"{root}/silver").collect()] == [("A", 1)]
