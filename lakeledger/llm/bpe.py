@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from lakeledger.llm.texts import TOKEN_SLICE_BYTES, ChunkEncoder, Recent, binary_rows, slices
+from lakeledger.llm.texts import ChunkEncoder, Recent, binary_rows, release_memory, slices
 
 # The split pattern of byte-level BPE vocabularies of this kind.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -59,11 +59,17 @@ class BytePairModel:
         self.read, self.endings, self.steps = [b""], [[]], {}
         self.sizes = {number: len(value) for number, value in self.bytes_of.items()}
         self.follows: dict[int, bool] = {}
-        self.words = Recent(REMEMBERED)
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         table = [self.bytes_of.get(number, b"") for number in range(max(self.bytes_of) + 1)]
         self.table = pa.array(table, pa.large_binary())
         self.encoder = ChunkEncoder(self.encode, next(iter(self.special), "\0"))
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop what was remembered of the texts; the vocabulary stays."""
+        self.words = Recent(REMEMBERED)
+        self.follows.clear()
+        self.encoder.forget()
 
     def merge(self, value: bytes) -> list[int]:
         """Encode one short byte string by merging pairs in rank order."""
@@ -174,7 +180,7 @@ def split_pieces(text: str) -> list[str]:
 
 @lru_cache(maxsize=2)
 def model(definition: str) -> BytePairModel:
-    """The worker's model; it keeps what earlier tasks encoded."""
+    """The worker's model, built once for all its tasks."""
     return BytePairModel(definition)
 
 
@@ -191,9 +197,15 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_column: str = "do
     def encode(batches):
         gc.disable()  # nothing here makes cycles, and looking for them takes longer than the work
         own = model(definition.value)
-        for batch in slices(batches, "text", TOKEN_SLICE_BYTES // 2):  # the decoded texts take room too
-            offsets, ids = own.encoder(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), binary_rows(ids, offsets), own.decode(ids, offsets)], ["id", "token_ids", "decoded"])
+        try:
+            for batch in slices(batches, "text"):
+                offsets, ids = own.encoder(batch.column("text"))
+                yield pa.RecordBatch.from_arrays([batch.column("id"), binary_rows(ids, offsets), own.decode(ids, offsets)], ["id", "token_ids", "decoded"])
+        finally:
+            batch = offsets = ids = None
+            own.forget()
+            gc.enable()
+            release_memory()
 
     kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))

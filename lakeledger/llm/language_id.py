@@ -20,11 +20,13 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeledger.llm.texts import slices, split_words
+from lakeledger.llm.texts import release_memory, slices, split_words
 
 UNDETERMINED = "und"
 # Runs of more letters are scored in parts, so that probabilities stay within a double's range.
 LONGEST_WORD = 24
+# How many words are cut up at once; each takes up to a few kilobytes.
+LATTICE_WORDS = 5_000
 LETTERS = regex.compile(r" ?\p{L}[\p{L}\p{M}]*| ?\p{M}[\p{L}\p{M}]*")
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -158,7 +160,7 @@ def train(labelled: DataFrame, pieces: list[str], docs_per_language: int = 1500,
                 lang = np.searchsorted(languages, np.array(batch.column("lang").to_pylist(), dtype=str)) if batch.num_rows else np.array([], int)
                 for one in np.unique(lang):
                     rows = np.flatnonzero(lang == one)
-                    for some in np.array_split(rows, len(rows) // 20_000 + 1):
+                    for some in np.array_split(rows, len(rows) // LATTICE_WORDS + 1):
                         lattice = Lattice(batch.column("word").take(pa.array(some)).to_pylist(), index)
                         own = probability[:, [one]]
                         before, after = lattice.forward(own)[:, :, 0], lattice.backward(own)[:, :, 0]
@@ -203,7 +205,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -
                 known.clear()
                 table = table[:0]
             new = [word for word in distinct if word not in known]
-            fresh = [Lattice(new[start : start + 20_000], model.index).log_scores(model.probability) for start in range(0, len(new), 20_000)]
+            fresh = [Lattice(new[start : start + LATTICE_WORDS], model.index).log_scores(model.probability) for start in range(0, len(new), LATTICE_WORDS)]
             table = np.concatenate([table, *fresh])
             known.update(zip(new, range(len(known), len(known) + len(new))))
             rows = np.fromiter((known[word] for word in distinct), np.int64, len(distinct))
@@ -219,5 +221,9 @@ def identify(docs: DataFrame, model: LanguageModel, text_column: str = "text") -
             columns = [batch.column(name) for name in kept] + [pa.array(names, pa.string()), pa.array(np.where(spoken, share, 0.0))]
             yield pa.RecordBatch.from_arrays(columns, [*kept, "lang_pred", "score"])
 
+    def predict_and_release(batches):
+        yield from predict(batches)  # what it held is free once it ends
+        release_memory()
+
     schema = docs.select(*[F.col(f"`{name}`") for name in kept], F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-    return docs.select(*[F.col(f"`{name}`") for name in kept]).mapInArrow(predict, schema)
+    return docs.select(*[F.col(f"`{name}`") for name in kept]).mapInArrow(predict_and_release, schema)

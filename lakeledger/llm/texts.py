@@ -7,6 +7,8 @@ worker's memory.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -33,6 +35,15 @@ def slices(batches, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordB
             pa.default_memory_pool().release_unused()
 
 
+def release_memory() -> None:
+    """Return freed memory to the system at a task's end, for Spark keeps the worker for tasks of other kinds."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.pythonapi, "malloc_trim", None)  # only some C libraries hold freed memory back
+    if trim:
+        trim(0)
+
+
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Words between runs of ASCII white space: offsets per text (one more than texts) and all words.
 
@@ -106,6 +117,9 @@ class ChunkEncoder:
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], special: str, remember: int = 700_000):
         self.encode, self.special, self.remember = encode, special, remember
+        self.forget()
+
+    def forget(self) -> None:
         self.chunks, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import random
 import re
@@ -10,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -266,6 +268,20 @@ def test_encoding_equals_the_library(docs):
         assert np.frombuffer(row.token_ids, "<u4").tolist() == ids and row.decoded == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_workers_forget_texts_when_their_task_ends(docs):
+    """Spark gives a worker tasks of other kinds next, which need the memory."""
+    bpe.encode_and_decode(docs, TOKENIZER).collect()
+
+    def remembered(batches):
+        rows = sum(batch.num_rows for batch in batches)
+        models = [one for one in gc.get_objects() if isinstance(one, bpe.BytePairModel)]
+        chunks = sum(len(one.encoder.chunks) + len(one.words.new) + len(one.follows) for one in models)
+        yield pa.RecordBatch.from_pydict({"rows": [rows], "models": [len(models)], "chunks": [chunks], "collects": [gc.isenabled()]})
+
+    found = docs.select("doc_id").repartition(16).mapInArrow(remembered, "rows long, models long, chunks long, collects boolean").collect()
+    assert any(row.models for row in found) and all(row.chunks == 0 and row.collects for row in found)
+
+
 def test_host_rules(spark):
     good, bad = " ".join(f"w{n}" for n in range(60)), "a b c " * 30
     rows = [(n, good if n % 10 else bad, "fine") for n in range(40)] + [(100 + n, bad if n % 10 else good, "poor") for n in range(40)] + [(200, None, None), (201, good, None)]
