@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from lakeledger.llm.texts import ChunkEncoder, Recent, binary_rows, release_memory, slices
+from lakeledger.llm.texts import ChunkEncoder, Recent, binary_rows, id_lists, release_memory, slices
 
 # The split pattern of byte-level BPE vocabularies of this kind.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -62,7 +62,7 @@ class BytePairModel:
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         table = [self.bytes_of.get(number, b"") for number in range(max(self.bytes_of) + 1)]
         self.table = pa.array(table, pa.large_binary())
-        self.encoder = ChunkEncoder(self.encode, next(iter(self.special), "\0"))
+        self.encoder = ChunkEncoder(lambda chunks: id_lists(self.encode(chunks.to_pylist())), next(iter(self.special), "\0"))
         self.forget()
 
     def forget(self) -> None:

@@ -73,7 +73,7 @@ def space_chunks(texts: pa.Array, special: str) -> tuple[np.ndarray, np.ndarray,
     more context; each of them is one chunk.
     """
     texts = pc.fill_null(texts.cast(pa.string()), "")
-    whole = pc.or_(pc.match_substring_regex(texts, r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}] "), pc.match_substring(texts, special))
+    whole = pc.match_substring_regex(texts, rf"[\s\x{{0b}}\x{{1c}}-\x{{1f}}\x{{85}}\p{{Z}}] |\Q{special}\E")
     parts = pc.split_pattern(pc.if_else(whole, "", texts), " ")
     offsets = parts.offsets.to_numpy().astype(np.int64)
     offsets -= offsets[0]
@@ -84,7 +84,7 @@ def space_chunks(texts: pa.Array, special: str) -> tuple[np.ndarray, np.ndarray,
     codes[offsets[:-1]] = len(words) + places
     rows = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
     codes[offsets[rows]] = len(words) + len(opening) + np.arange(len(rows))
-    return offsets, codes, pa.concat_arrays([pc.binary_join_element_wise("", words, " "), words.take(pa.array(opening)), texts.take(pa.array(rows))])
+    return offsets, codes.astype(np.int32), pa.concat_arrays([pc.binary_join_element_wise("", words, " "), words.take(pa.array(opening)), texts.take(pa.array(rows))])
 
 
 class Recent:
@@ -107,15 +107,21 @@ class Recent:
         self.new[key] = value
 
 
+def id_lists(encoded: list[bytes]) -> pa.ListArray:
+    """Runs of little-endian 32-bit integers as one array of lists."""
+    offsets = np.cumsum([0, *map(len, encoded)]) // 4
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<u4")))
+
+
 class ChunkEncoder:
     """Token ids of many texts, encoding each distinct chunk once and remembering short ones.
 
-    ``encode`` maps a list of strings to their ids, each as little-endian 32-bit integers. What is
+    ``encode`` maps an array of strings to a list of ids for each. What is
     remembered lies in Arrow arrays, so known chunks cost no Python work. Beyond ``remember``
     chunks, only those of the latest texts stay.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], special: str, remember: int = 700_000):
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], special: str, remember: int = 700_000):
         self.encode, self.special, self.remember = encode, special, remember
         self.forget()
 
@@ -124,25 +130,30 @@ class ChunkEncoder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Offsets per text (one more than texts) and all ids."""
-        offsets, codes, chunks = space_chunks(texts, self.special)
+        return next(self.each([texts]))
+
+    def each(self, arrays: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same for every array; what is remembered is searched once for all of them."""
+        cut = [space_chunks(texts, self.special) for texts in arrays]
+        chunks = pa.concat_arrays([own for _, _, own in cut])
         known = pc.index_in(chunks, value_set=self.chunks)
         missing = known.is_null().to_numpy(zero_copy_only=False)
-        places = np.where(missing, len(self.chunks) + np.cumsum(missing) - 1, known.fill_null(0).to_numpy())
-        new = chunks.filter(pa.array(missing))
-        sizes, joined = [0], []
-        for start in range(0, len(new), 50_000):
-            encoded = self.encode(new.slice(start, 50_000).to_pylist())
-            sizes.extend(map(len, encoded))
-            joined.append(b"".join(encoded))
-        fresh = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes) // 4, pa.int32()), pa.array(np.frombuffer(b"".join(joined), dtype="<u4")))
+        coded = chunks.filter(pa.array(missing)).dictionary_encode()
+        places, new = known.fill_null(0).to_numpy().astype(np.int64), coded.dictionary
+        places[missing] = len(self.chunks) + coded.indices.to_numpy()
+        fresh = pa.concat_arrays([self.ids[:0], *(self.encode(new.slice(start, 50_000)) for start in range(0, len(new), 50_000))])
         every = pa.concat_arrays([self.ids, fresh])
         if len(every) > self.remember:
-            new, fresh = chunks, every.take(pa.array(places))
+            used = pa.array(np.unique(places))
+            new, fresh = pa.concat_arrays([self.chunks, new]).take(used), every.take(used)
             self.chunks, self.ids = self.chunks[:0], self.ids[:0]
         short = pc.less_equal(pc.binary_length(new), 40)
         self.chunks, self.ids = pa.concat_arrays([self.chunks, new.filter(short)]), pa.concat_arrays([self.ids, fresh.filter(short)])
-        ids = every.take(pa.array(places[codes]))
-        return ids.offsets.to_numpy().astype(np.int64)[offsets], ids.flatten().to_numpy()
+        first = 0
+        for offsets, codes, own in cut:
+            ids = every.take(pa.array(places[first:][codes]))
+            first += len(own)
+            yield ids.offsets.to_numpy().astype(np.int64)[offsets], ids.flatten().to_numpy()
 
 
 def binary_rows(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

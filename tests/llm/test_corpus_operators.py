@@ -9,6 +9,7 @@ import re
 import textwrap
 import zlib
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from lakeledger.llm import bpe, host_quality, language_id, licenses, mixing, repeats, simhash, token_files, vector_search
 from lakeledger.llm.main_text import Page, extract_main_text
+from lakeledger.llm.texts import ChunkEncoder
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -158,6 +160,32 @@ def test_token_files_round_trip(spark, docs, tmp_path):
         start += len(ids)
 
 
+def test_only_unusual_chunks_go_through_the_whole_tokenizer():
+    with open(TOKENIZER, encoding="utf-8") as file:
+        tokenizer = token_files.LibraryTokenizer(file.read())
+    library = tokenizer.tokenizer
+    tokenizer.tokenizer = Mock(wraps=library)
+    unusual = ["l'eau", "", " it's", "a\n\nb", "\u4e2d", " x9", "\n"]
+    chunks = [" one", " three.\nFour,", *unusual, "\u00e9t\u00e9...", " 12%\n5", " three.\nFour,"]
+    assert tokenizer(pa.array(chunks)).to_pylist() == [library.encode(chunk, add_special_tokens=False).ids for chunk in chunks]
+    assert tokenizer.tokenizer.encode_batch_fast.call_args.args == (unusual,)
+
+
+@pytest.mark.parametrize("special", ["<|endoftext|>", "\0"])
+def test_chunks_of_several_slices_are_encoded_once(special):
+    with open(TOKENIZER, encoding="utf-8") as file:
+        tokenizer = token_files.LibraryTokenizer(file.read())
+    seen = []
+    encoder = ChunkEncoder(lambda chunks: seen.extend(chunks.to_pylist()) or tokenizer(chunks), special, remember=6)
+    slices = [["One two three.", None, "two  four"], [], ["five two three.", f"a{special} b"], ["One two"]]
+    for _ in range(3):  # more than the encoder remembers
+        seen.clear()
+        for texts, (offsets, ids) in zip(slices, encoder.each([pa.array(texts, pa.string()) for texts in slices]), strict=True):
+            want = [tokenizer.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+            assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == want
+        assert len(seen) == len(set(seen))
+
+
 def test_coder_begins_at_any_checkpoint_and_sees_damage():
     ids = np.random.default_rng(2).zipf(1.3, 700_000) % 5000
     coder = token_files.Coder(token_files.frequency_table(np.bincount(ids)))
