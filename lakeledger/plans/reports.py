status_transition_counts: ordinary ids' events are shuffled once

Symptom: status_transition_counts shuffled about eight times what it read, as every event went through day and id levels that only very busy ids need.
Evidence: over 0.08 GB the plan wrote and read 612 MB of shuffle data each and took 1,025 CPU seconds a GB; the feed's events were dealt out by key, day and id in turn.
Fix: ids with more than a thousandth of the events are found by a frequent-items sketch and still summed day by day; all other events are dealt out once, by id, and meet the sale ids there.
Effect: at 1 GB of input CPU 1582 -> 885 s, shuffle 6.44 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.28 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 571 -> 571 MB; at 6 GB of input CPU 7314 -> 3751 s, shuffle 38.97 -> 6.02 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 13.73 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 705 -> 504 MB; with hot keys, at 1 GB of input CPU 1710 -> 857 s, shuffle 6.44 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.28 GB, longest task 33 -> 19 s, peak JVM execution memory of a task 571 -> 571 MB.

@@ -299,45 +299,62 @@ def late_status_lines(events: DataFrame) -> DataFrame:
 
 # Sums of gaps in microseconds: a wide decimal, so totals over billions of pairs stay exact.
 _MICROS_SUM = "decimal(38,0)"
+# An id with a larger share of the status events than this is spread over several tasks.
+BUSY_SHARE = 0.001
 
 
-def status_transition_counts(sale_ids: DataFrame, events: DataFrame) -> DataFrame:
-    """``status_transition_counts`` of the records the feeds would give, without histories.
+def _busy_ids(events: DataFrame, share: float) -> list[str]:
+    """All ids with more than ``share`` of the events, and perhaps a few others: at most ``1 / share``, however many events there are."""
+    found = events.select("transaction_id").stat.freqItems(["transaction_id"], share).first()[0]
+    return [transaction_id for transaction_id in found if transaction_id is not None]
+
+
+def _with_next(events: DataFrame, *keys: str) -> DataFrame:
+    """Each event with the status and date of the one after it among those with the same ``keys``."""
+    order = Window.partitionBy(*keys).orderBy("date", "status")
+    # Two plain columns: a struct of both would be shuffled beside the columns it is made of.
+    return events.withColumns({"_next_status": F.lead("status").over(order), "_next_date": F.lead("date").over(order)})
+
+
+def _transition(to_status: str, to_date: str, count: Column) -> list[Column]:
+    micros = F.timestamp_diff("MICROSECOND", F.col("date"), F.col(to_date)).cast(_MICROS_SUM)
+    return [F.col("status").alias("from_status"), F.col(to_status).alias("to_status"), count.cast("bigint").alias("_count"), micros.alias("_micros")]
+
+
+def _busy_transitions(events: DataFrame) -> DataFrame:
+    """Transitions of ids with many events, summed per id; no task sorts all events of an id.
 
     Events are counted per ``(id, date, status)``; ``n`` equal events give ``n - 1``
     transitions from the status to itself, zero minutes apart. Other steps are found within
     each id's day, and between the last event of a day and the first of the id's next day
-    with events. So a hot id is spread over its days, and only two events a day meet per id.
-    Transitions are summed per id before they meet the sale ids.
+    with events. So an id is spread over its days, and only two events a day meet per id.
     """
-    keyed = events.groupBy("transaction_id", "date", "status").agg(F.count(F.lit(1)).alias("_n")).withColumn("_day", F.to_date("date"))
-    event = F.struct("date", "status")
-    in_day = Window.partitionBy("transaction_id", "_day").orderBy("date", "status")
-    paired = keyed.withColumn("_next", F.lead(event).over(in_day))
-    days = keyed.groupBy("transaction_id", "_day").agg(F.min(event).alias("_first"), F.max(event).alias("_last"))
-    over_night = days.select("transaction_id", "_last.date", "_last.status", F.lead("_first").over(Window.partitionBy("transaction_id").orderBy("_day")).alias("_next"))
-    steps = paired.select("transaction_id", "date", "status", "_next").unionByName(over_night).filter(F.col("_next").isNotNull())
-    between_keys = steps.select(
-        "transaction_id",
-        F.col("status").alias("from_status"),
-        F.col("_next.status").alias("to_status"),
-        F.lit(1).cast("bigint").alias("_count"),
-        F.timestamp_diff("MICROSECOND", F.col("date"), F.col("_next.date")).cast(_MICROS_SUM).alias("_micros"),
-    )
-    within_keys = paired.filter(F.col("_n") > 1).select(
-        "transaction_id",
-        F.col("status").alias("from_status"),
-        F.col("status").alias("to_status"),
-        (F.col("_n") - 1).alias("_count"),
-        F.lit(0).cast(_MICROS_SUM).alias("_micros"),
-    )
-    per_id = (
-        between_keys.unionByName(within_keys)
+    counted = events.groupBy("transaction_id", "date", "status").agg(F.count(F.lit(1)).alias("_n")).withColumn("_day", F.to_date("date"))
+    is_first = F.row_number().over(Window.partitionBy("transaction_id", "_day").orderBy("date", "status")) == 1
+    in_day = _with_next(counted, "transaction_id", "_day").withColumn("_is_first", is_first)
+    is_last = F.col("_next_status").isNull()
+    ends = in_day.filter(F.col("_is_first") | is_last).withColumn("_is_last", is_last)
+    steps = in_day.filter(~is_last).drop("_is_first").unionByName(_with_next(ends, "transaction_id").filter("_is_last").drop("_is_first", "_is_last"))
+    both = F.array(F.struct(*_transition("_next_status", "_next_date", F.lit(1))), F.struct(*_transition("status", "date", F.col("_n") - 1)))
+    return (
+        steps.select("transaction_id", F.inline(both))
+        .filter(F.col("to_status").isNotNull() & (F.col("_count") > 0))
         .groupBy("transaction_id", "from_status", "to_status")
         .agg(F.sum("_count").alias("_count"), F.sum("_micros").alias("_micros"))
     )
-    kept = per_id.join(sale_ids.select("transaction_id"), "transaction_id", "left_semi")
-    return kept.groupBy("from_status", "to_status").agg(
+
+
+def status_transition_counts(sale_ids: DataFrame, events: DataFrame, busy_share: float = BUSY_SHARE) -> DataFrame:
+    """``status_transition_counts`` of the records the feeds would give, without histories.
+
+    Most ids have a few events. These are shuffled once, by id, and meet the sale ids where they lie.
+    Ids with more than ``busy_share`` of all events are summed apart, so that none fills a task.
+    """
+    is_busy = F.col("transaction_id").isin(_busy_ids(events, busy_share))
+    following = _with_next(events.filter(~is_busy), "transaction_id").filter(F.col("_next_status").isNotNull())
+    steps = following.select("transaction_id", *_transition("_next_status", "_next_date", F.lit(1)))
+    with_sale = [part.join(sale_ids.select("transaction_id"), "transaction_id", "left_semi") for part in (steps, _busy_transitions(events.filter(is_busy)))]
+    return with_sale[0].unionByName(with_sale[1]).groupBy("from_status", "to_status").agg(
         F.sum("_count").alias("transitions"),
         (F.sum("_micros").cast("double") / F.sum("_count") / F.lit(60_000_000.0)).alias("avg_minutes"),
     )

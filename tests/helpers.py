@@ -29,3 +29,24 @@ def rates(spark, pairs: list[tuple[str, str]]):
     from decimal import Decimal
 
     return spark.createDataFrame([(c, Decimal(r)) for c, r in pairs], S.RATES_SCHEMA)
+
+
+def plan_nodes(df):
+    """The nodes of the plan that ran for ``df``, which must have been collected; what a node reuses is left out."""
+    def walk(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from walk(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from walk(node.plan())
+        elif node.nodeName() != "ReusedExchange":
+            yield node
+            for n in range(node.children().size()):
+                yield from walk(node.children().apply(n))
+
+    return list(walk(df._jdf.queryExecution().executedPlan()))
+
+
+def metric_total(df, name: str) -> int:
+    """The sum of one metric over the plan that ran for ``df``."""
+    found = [node.metrics().get(name) for node in plan_nodes(df)]
+    return sum(metric.get().value() for metric in found if metric.isDefined())

@@ -7,6 +7,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeledger import jobs
@@ -15,6 +16,7 @@ from lakeledger.functions.parsing import first_field
 from lakeledger.plans import reports as R
 from lakeledger.plans import statistics as ST
 from lakeledger.sources import storage
+from tests.helpers import metric_total
 
 
 def test_exact_order_statistics_with_a_hot_group(spark):
@@ -36,7 +38,8 @@ def test_exact_order_statistics_with_a_hot_group(spark):
         assert got[g].min_value == values[0] and got[g].max_value == values[-1]
 
 
-def test_transitions_of_a_hot_id(spark):
+@pytest.mark.parametrize("busy_share", [R.BUSY_SHARE, 0.5])
+def test_transitions_of_a_hot_id(spark, busy_share):
     rng = random.Random(5)
     start = dt.datetime(2026, 6, 1)
     rows = [("hot", rng.choice(S.VALID_STATUSES), start + dt.timedelta(minutes=rng.randint(0, 20_000))) for _ in range(3000)]
@@ -51,10 +54,31 @@ def test_transitions_of_a_hot_id(spark):
         for (before, one), (after, other) in zip(history, history[1:]) if key != "k0" else ():
             want[one, other].append((after - before).total_seconds() / 60)
     ids = spark.createDataFrame([(key,) for key in histories if key != "k0"], "transaction_id string")
-    got = {(r.from_status, r.to_status): (r.transitions, round(r.avg_minutes, 6)) for r in R.status_transition_counts(ids, events).collect()}
+    got = {(r.from_status, r.to_status): (r.transitions, round(r.avg_minutes, 6)) for r in R.status_transition_counts(ids, events, busy_share).collect()}
     assert got == {pair: (len(gaps), round(sum(gaps) / len(gaps), 6)) for pair, gaps in want.items()}
 
 
+def test_transitions_shuffle_each_event_once(spark):
+    day = dt.datetime(2026, 6, 1)
+    rows = [(f"k{i}", status, day + dt.timedelta(hours=13 * n)) for i in range(3000) for n, status in enumerate(S.VALID_STATUSES)]
+    events = spark.createDataFrame(rows, "transaction_id string, status string, date timestamp_ntz")
+    ids = events.select("transaction_id").distinct()
+    counts = R.status_transition_counts(ids, events, busy_share=0.1)
+    assert {row.transitions for row in counts.collect()} == {3000}
+    assert metric_total(counts, "shuffleRecordsWritten") < 1.6 * len(rows)
+
+
+def test_transitions_skip_missing_ids_and_keep_repeated_events(spark):
+    day = dt.datetime(2026, 6, 1)
+    rows = [("a", "CREATED", day)] * 3 + [("a", "PENDING", day), (None, "CREATED", day), (None, "PENDING", day), ("b", "CREATED", day)]
+    events = spark.createDataFrame(rows, "transaction_id string, status string, date timestamp_ntz")
+    ids = spark.createDataFrame([("a",), ("b",), (None,)], "transaction_id string")
+    for busy_share in (R.BUSY_SHARE, 1.0):
+        got = {tuple(row) for row in R.status_transition_counts(ids, events, busy_share).collect()}
+        assert got == {("CREATED", "CREATED", 2, 0.0), ("CREATED", "PENDING", 1, 0.0)}
+    assert R.status_transition_counts(ids, events.limit(0)).count() == 0
+
+
 def test_approx_quantiles_within_rank_error(spark, mid_dir):
     fact = jobs.consolidated_fact(spark, mid_dir).filter(F.col("conversion_time_hours").isNotNull())
     values = defaultdict(list)
