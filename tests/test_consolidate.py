@@ -8,7 +8,8 @@ import tempfile
 import pytest
 
 from lakeledger import jobs
-from lakeledger.operators import quality
+from lakeledger import schemas as S
+from lakeledger.operators import quality, silver
 from lakeledger.plans import consolidate as C
 from lakeledger.sources import runs, storage
 
@@ -51,6 +52,20 @@ def test_publish_then_failed_gate_keeps_previous(spark):
     assert _rows(storage.read_published(spark, f"{root}/fact")) == first
 
 
+def test_lines_are_grouped_once_for_silver_and_fact(spark, monkeypatch):
+    # Made up: repeated ids, a sale without statuses, one with only a bad date, and a refund.
+    lines = [*GOOD_SALES, "A,S9,K,7,ARS", "C,,K,9,XXX", "D,S1,K,nan,PEN", ",S1,K,5,PEN"]
+    logs = [*GOOD_LOGS, GOOD_LOGS[0], "C,CREATED,never", "D,COMPLETED,2026-06-20T11:00:00Z", "D,REFUNDED,2026-06-21T11:00:00Z", "Z,CREATED,2026-06-20T10:00:00Z"]
+    feeds = sales(spark, lines), status(spark, logs), rates(spark, RATES)
+    expected = _rows(C.consolidated_fact(*feeds, CLOCK, CLOCK))
+    grouped, first_sale = [], silver.first_sale_per_transaction
+    monkeypatch.setattr(silver, "first_sale_per_transaction", lambda valid: grouped.append(valid) or first_sale(valid))
+    root = tempfile.mkdtemp(prefix="daily-grouped-")
+    assert _rows(C.consolidate(spark, *feeds, root, CLOCK, CLOCK)) == expected
+    assert len(expected) == 4 and len(grouped) == 1
+    assert spark.read.parquet(f"{root}/silver").columns == S.SILVER_SCHEMA.names
+
+
 def test_rerun_after_stopped_attempt(spark):
     root = tempfile.mkdtemp(prefix="daily-rerun-")
     first = _rows(_run(spark, root, GOOD_SALES))
